@@ -52,3 +52,30 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the working folder, for one run's outputs."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Zips the package once per application into the shared working folder and
+    adds it with ``addPyFile``; a no-op when already shipped.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if os.path.isdir(package_dir):
+        base = work_dir(spark)
+        local_base = base[len("file:"):] if base.startswith("file:") else base
+        target = os.path.join(tempfile.mkdtemp(prefix="pkg-", dir=local_base if os.path.isdir(local_base) else None),
+                              "tessera")
+        archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "tessera")
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -4,7 +4,10 @@ import pytest
 
 from support import assert_same_rows
 from tessera.plans import evaluation as ev
+from tessera.plans import images as img
+from tessera.plans import manifests as man
 from tessera.plans import tabular as tab
+from tessera.plans import text as txt
 
 CASES = [
     (ev.evaluate_binary, ev.EVALUATE_BINARY_SQL),
@@ -37,6 +40,26 @@ CASES = [
     (tab.export_formats, tab.EXPORT_FORMATS_SQL),
     (tab.import_tabular, tab.IMPORT_TABULAR_SQL),
     (tab.metrics_store, tab.METRICS_STORE_SQL),
+    (man.primary_label, man.PRIMARY_LABEL_SQL),
+    (man.index_labels, man.INDEX_LABELS_SQL),
+    (man.one_hot_labels, man.ONE_HOT_LABELS_SQL),
+    (man.head_per_file, man.HEAD_PER_FILE_SQL),
+    (man.predefined_split, man.PREDEFINED_SPLIT_SQL),
+    (man.import_class_manifest, man.IMPORT_CLASS_MANIFEST_SQL),
+    (man.import_box_manifest, man.IMPORT_BOX_MANIFEST_SQL),
+    (man.import_mask_manifest, man.IMPORT_MASK_MANIFEST_SQL),
+    (man.load_content, man.LOAD_CONTENT_SQL),
+    (man.assemble_examples, man.ASSEMBLE_EXAMPLES_SQL),
+    (man.write_manifest, man.WRITE_MANIFEST_SQL),
+    (man.mask_vocabulary, man.MASK_VOCABULARY_SQL),
+    (txt.tokenize_text, txt.TOKENIZE_TEXT_SQL),
+    (txt.build_vocabulary, txt.BUILD_VOCABULARY_SQL),
+    (txt.encode_sequences, txt.ENCODE_SEQUENCES_SQL),
+    (img.file_split, img.FILE_SPLIT_SQL),
+    (img.explode_annotators, img.EXPLODE_ANNOTATORS_SQL),
+    (img.stretch_to_uint8, img.STRETCH_TO_UINT8_SQL),
+    (img.classes_to_colors, img.CLASSES_TO_COLORS_SQL),
+    (img.duplicate_masks, img.DUPLICATE_MASKS_SQL),
 ]
 
 
