@@ -30,7 +30,7 @@ def map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: Struct
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    src = df.select(*columns) if columns else df
+    src = df.select(*dict.fromkeys(columns)) if columns else df
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):

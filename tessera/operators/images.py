@@ -361,3 +361,16 @@ def argmax_mask(scores: Column) -> Column:
     """Per-pixel best class (lowest index on ties) of ``array<array<number>>`` scores, as bytes."""
     best = F.transform(scores, lambda s: F.array_position(s, F.array_max(s)).cast("int") - 1)
     return bytes_from_ints(best)
+
+
+def encode_png(df: DataFrame, keep: Sequence[str], pixels_col: str = "pixels",
+               height_col: str = "height", width_col: str = "width") -> DataFrame:
+    """8-bit RGB pixel bytes -> PNG file bytes in ``content``."""
+    keep = list(keep)
+    schema = StructType([df.schema[k] for k in keep] + StructType.fromDDL("content binary").fields)
+
+    def encode(row):
+        arr = np.frombuffer(row[pixels_col], dtype=np.uint8).reshape(row[height_col], row[width_col], 3)
+        yield {**{k: row[k] for k in keep}, "content": png.encode_rgb(arr)}
+
+    return map_rows(df, encode, schema, [*keep, pixels_col, height_col, width_col])

@@ -18,9 +18,11 @@ UNKNOWN_ID = 1
 VOCABULARY_SLOTS = 10000
 SEQUENCE_LENGTH = 250
 
-TOKENS_SQL_EXPRESSION = ("filter(split(translate(translate({col}, '" + UPPER + "', '" + LOWER + "'), '"
-                         + PUNCTUATION.replace("\\", "\\\\").replace("'", "\\'") + "', ''), '\\\\s+'), "
-                         "t -> t != '')")
+def tokens_sql(col: str) -> str:
+    """``tokens`` as Spark SQL text, for SQL transformers stored inside models."""
+    punct = PUNCTUATION.replace("\\", "\\\\").replace("'", "\\'")
+    return (f"filter(split(translate(translate({col}, '{UPPER}', '{LOWER}'), '{punct}', ''), '\\\\s+'), "
+            "t -> t != '')")
 
 
 def tokens(text: Column) -> Column:
