@@ -139,13 +139,18 @@ def softmax_classifier(max_iter: int = 100, reg_param: float = 1e-3) -> Logistic
                               maxIter=max_iter, regParam=reg_param)
 
 
-def text_pipeline(vocabulary: Sequence[str], max_iter: int = 100, reg_param: float = 1e-3,
+def text_pipeline(vocabulary: Sequence[str], max_iter: int = 100, reg_param: float = 1e-2,
                   length: int = SEQUENCE_LENGTH) -> Pipeline:
-    """Raw text -> tokens (first ``length``) -> counts over the fixed vocabulary -> softmax.
+    """Raw text -> tokens (first ``length``) -> token presence over the fixed vocabulary -> softmax.
 
-    The vocabulary is stored in the model, so the saved model scores raw strings.
+    Presence (not counts) without standardisation keeps rare one-off tokens
+    from dominating the weights.  The vocabulary is stored in the model, so
+    the saved model scores raw strings.
     """
     tokens = tokens_sql("text")
     tokenize = SQLTransformer(statement=f"SELECT *, slice({tokens}, 1, {length}) AS tokens FROM __THIS__")
-    counts = CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="tokens", outputCol="features")
-    return Pipeline(stages=[tokenize, counts, softmax_classifier(max_iter, reg_param)])
+    presence = CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="tokens", outputCol="features",
+                                                    binary=True)
+    softmax = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
+                                 maxIter=max_iter, regParam=reg_param, standardization=False)
+    return Pipeline(stages=[tokenize, presence, softmax])
