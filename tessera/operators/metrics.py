@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.ordering import running_totals
+from tessera.session import work_dir
 
 CLASSIFIER_TASKS = ("binary", "multiclass")
 EPS = 1e-15
@@ -94,11 +95,22 @@ def score_counts(rows: DataFrame, group_cols: Sequence[str], score_col: str = "p
 
 
 def cumulative_counts(rows: DataFrame, group_cols: Sequence[str], score_col: str = "p") -> DataFrame:
-    """Per distinct score ``t``: ``pos``, ``neg`` at ``t`` and ``cum_pos``, ``cum_neg`` with score >= t."""
-    counts = score_counts(rows, group_cols, score_col)
+    """Per distinct score ``t``: ``pos``, ``neg`` at ``t`` and ``cum_pos``, ``cum_neg`` with score >= t.
+
+    The per-score counts are checkpointed to the shared folder once: the
+    running totals read them several times (bucket bounds, bucket sums,
+    windows), and without the cut each read would rescan the scored rows.
+    """
+    counts = checkpointed(score_counts(rows, group_cols, score_col))
     return running_totals(counts, group_cols, score_col, ["pos", "neg"], descending=True)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a small aggregate once and cut its lineage (reliable checkpoint in the shared folder)."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def roc_curve(rows: DataFrame, group_cols: Sequence[str] = ("model_id",)) -> DataFrame:
     """Recall and false-positive rate at every distinct score threshold."""
     group_cols = list(group_cols)
@@ -165,28 +177,31 @@ def evaluate_binary(rows: DataFrame, threshold: float = 0.5,
                     group_cols: Sequence[str] = ("model_id",)) -> DataFrame:
     """Precision, recall, accuracy, F1, log loss and ROC area per model.
 
-    Positive prediction means ``p >= threshold``; a zero denominator gives null.
+    Positive prediction means ``p >= threshold``; a zero denominator gives
+    null.  Everything is computed from the per-score counts, so the scored
+    rows are read once.
     """
     group_cols = list(group_cols)
+    cum = cumulative_counts(rows, group_cols)
     pos_pred = F.col("p") >= F.lit(threshold)
     q = F.least(F.greatest(F.col("p"), F.lit(EPS)), F.lit(1 - EPS))
-    loss = F.when(F.col("label") == 1, -F.log(q)).otherwise(-F.log(F.lit(1.0) - q))
-    scalars = rows.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(pos_pred & (F.col("label") == 1)).alias("tp"),
-        F.count_if(pos_pred & (F.col("label") == 0)).alias("fp"),
-        F.count_if(~pos_pred & (F.col("label") == 1)).alias("fn"),
-        F.count_if(~pos_pred & (F.col("label") == 0)).alias("tn"),
-        F.avg(loss).alias("log_loss"))
+    loss = F.col("pos") * -F.log(q) + F.col("neg") * -F.log(F.lit(1.0) - q)
+    out = cum.groupBy(*group_cols).agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("n"),
+        F.sum(F.when(pos_pred, F.col("pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(pos_pred, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~pos_pred, F.col("pos")).otherwise(0)).alias("fn"),
+        F.sum(F.when(~pos_pred, F.col("neg")).otherwise(0)).alias("tn"),
+        (F.sum(loss) / F.sum(F.col("pos") + F.col("neg"))).alias("log_loss"),
+        _auc_expr().alias("roc_auc"))
     prec = F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).cast("double")
     rec = F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")).cast("double")
-    auc = area_under_roc(rows, group_cols).withColumnRenamed("au_roc", "roc_auc")
-    out = scalars.withColumn("precision", prec).withColumn("recall", rec)
+    out = out.withColumn("precision", prec).withColumn("recall", rec)
     out = out.withColumn("accuracy", F.try_divide(F.col("tp") + F.col("tn"), F.col("n")).cast("double"))
     out = out.withColumn("f1_score", F.try_divide(F.lit(2.0) * F.col("precision") * F.col("recall"),
                                                   F.col("precision") + F.col("recall")))
-    out = out.join(auc, group_cols, "left")
-    return out.select(*group_cols, "n", "precision", "recall", "accuracy", "f1_score", "log_loss", "roc_auc")
+    return out.select(*group_cols, F.col("n").cast("bigint").alias("n"), "precision", "recall", "accuracy",
+                      "f1_score", "log_loss", "roc_auc")
 
 
 def evaluate_multiclass(rows: DataFrame, group_cols: Sequence[str] = ("model_id",)) -> DataFrame:
@@ -230,7 +245,7 @@ def confusion_cells(counts: DataFrame, models: DataFrame, tasks: Sequence[str] =
     """Zero-filled confusion matrix from ``(model_id, expected_index, predicted_index, n)`` counts."""
     grid = class_grid(models, tasks)
     cells = grid.join(counts, ["model_id", "expected_index", "predicted_index"], "left")
-    return cells.select("model_id", "expected_index", "expected_label", "predicted_index", "predicted_label",
+    return checkpointed(cells).select("model_id", "expected_index", "expected_label", "predicted_index", "predicted_label",
                         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
@@ -291,8 +306,8 @@ def threshold_sweep(rows: DataFrame, thresholds: Sequence[float] | None = None,
     grid = sorted(float(t) for t in thresholds)
     grid_col = F.array(*[F.lit(t) for t in grid])
     idx = F.size(F.filter(grid_col, lambda t: t <= F.col("p"))) - 1
-    counts = rows.groupBy(*group_cols, idx.alias("_idx")).agg(
-        F.sum("label").alias("_pos"), F.sum(F.lit(1) - F.col("label")).alias("_neg"))
+    counts = checkpointed(rows.groupBy(*group_cols, idx.alias("_idx")).agg(
+        F.sum("label").alias("_pos"), F.sum(F.lit(1) - F.col("label")).alias("_neg")))
     totals = counts.groupBy(*group_cols).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
     spread = counts.where(F.col("_idx") >= 0).select(
         *group_cols, "_pos", "_neg", F.explode(F.sequence(F.lit(0), F.col("_idx"))).alias("_i"))
@@ -358,34 +373,38 @@ def metric_lookup(run_metrics: DataFrame, models: DataFrame, metric: str = "auPr
 # ---------------------------------------------------------------- leaderboard
 
 def model_metric_values(predictions: DataFrame, models: DataFrame) -> DataFrame:
-    """Every supported headline metric of every scored model: ``model_id, metric, value``.
+    """Each scored model's value of its own ``metric_key``: ``model_id, metric, value``.
 
     auRoc and auPrc of multi-class models are macro means one-vs-rest (auRoc
     over classes with positives and negatives, auPrc over classes with
     positives); accuracy uses the first highest score; logLoss is
-    ``-ln(max(p_truth, 1e-15))``; meanAbsoluteError uses ``scores[0]``.
+    ``-ln(max(p_truth, 1e-15))``; meanAbsoluteError uses ``scores[0]``.  Only
+    the metric a model is ranked on is computed, so one-vs-rest expansion is
+    limited to models ranked by a curve.
     """
-    rows = classifier_rows(predictions, models)
+    keyed = models.select("model_id", "task", "class_names", "metric_key")
+    curve_models = keyed.where(F.col("metric_key").isin("auRoc", "auPrc"))
+    rows = classifier_rows(predictions, curve_models)
     ovr = one_vs_rest_rows(rows)
     cum = cumulative_counts(ovr, ["model_id", "class_name"])
     per_class = cum.groupBy("model_id", "class_name").agg(_auc_expr().alias("auRoc"), _ap_expr().alias("auPrc"))
     curves = per_class.groupBy("model_id").agg(F.avg("auRoc").alias("auRoc"), F.avg("auPrc").alias("auPrc"))
+    curves = curves.join(curve_models.select("model_id", "metric_key"), "model_id").select(
+        "model_id", F.col("metric_key").alias("metric"),
+        F.when(F.col("metric_key") == "auRoc", F.col("auRoc")).otherwise(F.col("auPrc")).alias("value"))
+    scalar_models = keyed.where(F.col("metric_key").isin("accuracy", "logLoss"))
+    srows = classifier_rows(predictions, scalar_models).join(
+        scalar_models.select("model_id", "metric_key"), "model_id")
     p_truth = F.try_element_at(F.col("scores"), F.col("truth_index") + 1)
-    scalars = rows.groupBy("model_id").agg(
-        F.avg((F.col("predicted_index") == F.col("truth_index")).cast("double")).alias("accuracy"),
-        F.avg(-F.log(F.greatest(p_truth, F.lit(EPS)))).alias("logLoss"))
-    reg = regression_rows(predictions, models).groupBy("model_id").agg(
-        F.avg(F.abs(F.col("prediction") - F.col("target"))).alias("meanAbsoluteError"))
-    long = [curves.select("model_id", F.lit("auRoc").alias("metric"), F.col("auRoc").alias("value")),
-            curves.select("model_id", F.lit("auPrc").alias("metric"), F.col("auPrc").alias("value")),
-            scalars.select("model_id", F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")),
-            scalars.select("model_id", F.lit("logLoss").alias("metric"), F.col("logLoss").alias("value")),
-            reg.select("model_id", F.lit("meanAbsoluteError").alias("metric"),
-                       F.col("meanAbsoluteError").alias("value"))]
-    out = long[0]
-    for part in long[1:]:
-        out = out.unionByName(part)
-    return out
+    value = F.when(F.col("metric_key") == "accuracy",
+                   (F.col("predicted_index") == F.col("truth_index")).cast("double")).otherwise(
+        -F.log(F.greatest(p_truth, F.lit(EPS))))
+    scalars = srows.groupBy("model_id", F.col("metric_key").alias("metric")).agg(F.avg(value).alias("value"))
+    reg_models = keyed.where(F.col("metric_key") == "meanAbsoluteError")
+    reg = regression_rows(predictions, reg_models).groupBy("model_id").agg(
+        F.lit("meanAbsoluteError").alias("metric"),
+        F.avg(F.abs(F.col("prediction") - F.col("target"))).alias("value"))
+    return curves.unionByName(scalars).unionByName(reg)
 
 
 def model_leaderboard(predictions: DataFrame, models: DataFrame, split: str = "test") -> DataFrame:

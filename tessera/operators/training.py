@@ -98,14 +98,14 @@ def tabular_pipeline(estimator, categorical: Sequence[str], numeric: Sequence[st
 
 def classifier_candidates(n_classes: int, seed: int = 42) -> dict[str, Estimator]:
     """A linear model, a random forest and boosted trees (one-vs-rest beyond two classes)."""
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=seed)
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=seed)
     return {
         "logistic_regression": LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
                                                   regParam=1e-3),
         "random_forest": RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50,
                                                 maxDepth=8, seed=seed),
         "boosted_trees": gbt if n_classes <= 2 else OneVsRest(classifier=gbt, featuresCol="features",
-                                                               labelCol="label"),
+                                                               labelCol="label", parallelism=4),
     }
 
 

@@ -407,15 +407,15 @@ def flower_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TRIAL_SPACE = [
-    ("softmax", 1e-2), ("softmax", 1e-3), ("softmax", 1e-1), ("random_forest", 50),
-    ("softmax", 3e-2), ("random_forest", 100), ("softmax", 3e-3), ("random_forest", 200),
+    ("softmax", 1e-2), ("softmax", 1e-3), ("softmax", 1e-1), ("random_forest", 20),
+    ("softmax", 3e-2), ("random_forest", 40), ("softmax", 3e-3), ("random_forest", 60),
 ]
 
 
 def _trial_estimator(kind: str, param, seed: int = 42):
     if kind == "softmax":
         return tr.softmax_classifier(max_iter=100, reg_param=float(param))
-    return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=int(param), maxDepth=10,
+    return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=int(param), maxDepth=8,
                                   seed=seed)
 
 

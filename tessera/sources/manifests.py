@@ -44,7 +44,7 @@ def read_manifest(spark: SparkSession, pattern: str, schema: StructType = CLASS_
     line lists, far below the 2 GB row limit), which is what makes exact
     per-file line numbers possible.
     """
-    files = spark.read.option("wholetext", "true").text(pattern).select(
+    files = spark.read.text(pattern, wholetext=True).select(
         F.col("_metadata.file_path").alias("manifest_file"), F.col("value"))
     lines = files.select("manifest_file", F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "_line"))
     lines = lines.withColumn("_line", F.regexp_replace("_line", "\r$", ""))

@@ -1,8 +1,11 @@
-"""Each job with a reference SQL statement returns the same rows as DuckDB at sf0.01."""
+"""Each job with a reference SQL statement returns the same rows as DuckDB, on the sf0.01
+tables and on the small tables with nulls, repeated rows and repeated keys."""
+
+import os
 
 import pytest
 
-from support import assert_same_rows
+from support import assert_same_rows, duck_for, tables_root
 from tessera.plans import evaluation as ev
 from tessera.plans import images as img
 from tessera.plans import manifests as man
@@ -63,6 +66,13 @@ CASES = [
 ]
 
 
+_DUCKS = {}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, tables_dir, duck, job, sql):
-    assert_same_rows(job(spark, tables_dir), duck, sql)
+def test_matches_sql(spark, job, sql, folder):
+    tables = os.path.join(tables_root(), folder)
+    if folder not in _DUCKS:
+        _DUCKS[folder] = duck_for(tables)
+    assert_same_rows(job(spark, tables), _DUCKS[folder], sql)
