@@ -7,6 +7,8 @@ store, and scoring with a fixed-weight session model.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +86,7 @@ FROM {source} WHERE table_suffix BETWEEN '20160801' AND '20170630'"""
 
 def query_to_table(spark: SparkSession, tables_dir: str, destination: str = "session_training_features") -> DataFrame:
     """Store the training features query as a named table (or a temporary view when unnamed)."""
-    view = f"web_sessions_{abs(hash(tables_dir)) % 10**8}"
+    view = f"web_sessions_{uuid.uuid4().hex[:8]}"
     _sessions(spark, tables_dir).createOrReplaceTempView(view)
     path = fresh_dir(spark, "tables") + f"/{destination}" if destination else None
     name = tables.query_to_table(spark, TRAINING_FEATURES_QUERY.format(source=view), destination, path)

@@ -8,6 +8,7 @@ saved in MLlib's format under versioned folders.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -236,7 +237,8 @@ def specimen_auto_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     and predict the test specimens with the best one."""
     run_id = new_run_id()
     src = table(spark, tables_dir, "specimens")
-    dataset_path = f"{work_dir(spark)}/datasets/specimens-{abs(hash(tables_dir)) % 10**10}"
+    digest = hashlib.md5(tables_dir.encode()).hexdigest()[:12]
+    dataset_path = f"{work_dir(spark)}/datasets/specimens-{digest}"
     dataset = tables.import_dataset(spark, src, dataset_path, reimport=False)
     rows = specimen_rows(dataset).where(F.col("target").isNotNull())
     candidates = {

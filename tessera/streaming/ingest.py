@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tessera.sources import fs
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -34,8 +36,17 @@ def ingest_session_shards(spark: SparkSession, source_dir: str, table_dir: str,
                           timeout_seconds: float | None = None) -> None:
     """Process every shard file available now, then stop; safe to call again later."""
     stream = session_stream(spark, source_dir, schema, max_files_per_trigger)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    if not fs.exists(spark, checkpoint_dir):
+        # A new checkpoint keeps its dedup state in RocksDB; restarts reuse the provider recorded there.
+        spark.conf.set(key, ROCKSDB_PROVIDER)
     query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
              .partitionBy("table_suffix").outputMode("append").trigger(availableNow=True).start(table_dir))
+    if previous is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, previous)
     query.awaitTermination(timeout_seconds)
     if query.isActive:
         query.stop()
