@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import fraction_label, seeded_unit
@@ -50,16 +50,15 @@ def file_split(df: DataFrame, file_col: str, seed="42", train_fraction: float =
     """Split rows by whole files: files are ordered by seeded hash (ties by name)
     and the first ``floor(train_fraction * n)`` go to training, the rest to test.
 
-    Only the distinct file names are ranked, so the window holds one row per
-    file; the ranked list is joined back to the rows.
+    Only the distinct file names are ranked (with distributed positions, not a
+    single-task window), and the ranked list is joined back to the rows.
     """
     files = df.select(F.col(file_col).alias("_file")).distinct().where(F.col("_file").isNotNull())
     files = files.withColumn("_u", seeded_unit(seed, F.col("_file")))
-    w = Window.orderBy("_u", "_file")
-    ranked = files.select("_file", F.row_number().over(w).alias("_rank"),
-                          F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"))
-    ranked = ranked.select("_file", F.when(F.col("_rank") <= F.floor(F.col("_n") * F.lit(train_fraction)),
-                                           F.lit("training")).otherwise(F.lit("test")).alias(split_col))
+    ranked = global_positions(files, ["_u", "_file"], position_col="_rank")
+    total = files.agg(F.floor(F.count(F.lit(1)) * F.lit(train_fraction)).alias("_n_train"))
+    ranked = attach_row(ranked, total).select(
+        "_file", F.when(F.col("_rank") < F.col("_n_train"), F.lit("training")).otherwise(F.lit("test")).alias(split_col))
     return df.join(ranked, df[file_col] == ranked["_file"], "left").drop("_file")
 
 

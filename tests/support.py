@@ -73,12 +73,41 @@ def _close(a, b) -> bool:
     return a == b
 
 
+_PRIMITIVES = {"LongType": "BIGINT", "IntegerType": "INTEGER", "DoubleType": "DOUBLE", "FloatType": "FLOAT",
+               "StringType": "VARCHAR", "BooleanType": "BOOLEAN", "BinaryType": "BLOB", "DateType": "DATE",
+               "TimestampType": "TIMESTAMP WITH TIME ZONE", "TimestampNTZType": "TIMESTAMP"}
+
+
+def _spark_kind(dt) -> str:
+    name = type(dt).__name__
+    if name == "ArrayType":
+        return _spark_kind(dt.elementType) + "[]"
+    if name == "StructType":
+        return "STRUCT"
+    if name == "MapType":
+        return "MAP"
+    return _PRIMITIVES.get(name, name)
+
+
+def _duck_kind(t: str) -> str:
+    if t.endswith("[]"):
+        return _duck_kind(t[:-2]) + "[]"
+    for prefix in ("STRUCT", "MAP"):
+        if t.startswith(prefix):
+            return prefix
+    return t
+
+
 def assert_same_rows(spark_df, con, sql: str, limit_report: int = 5) -> int:
-    """Compare a Spark result with DuckDB SQL as multisets of rows (floats to 1e-7)."""
-    cur = con.execute(sql)
-    duck_cols = [d[0] for d in cur.description]
-    duck_rows = cur.fetchall()
+    """Compare a Spark result with DuckDB SQL: column names, column types, and rows
+    as multisets (floats to 1e-7)."""
+    rel = con.sql(sql)
+    duck_cols = rel.columns
+    duck_kinds = [_duck_kind(str(t)) for t in rel.types]
+    duck_rows = rel.fetchall()
     assert spark_df.columns == duck_cols, (spark_df.columns, duck_cols)
+    spark_kinds = [_spark_kind(f.dataType) for f in spark_df.schema.fields]
+    assert spark_kinds == duck_kinds, list(zip(spark_df.columns, spark_kinds, duck_kinds))
     got = sorted((tuple(_norm(x) for x in r) for r in spark_df.collect()), key=_key)
     want = sorted((tuple(_norm(x) for x in r) for r in duck_rows), key=_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
