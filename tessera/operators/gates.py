@@ -1,6 +1,6 @@
 """Promotion gates over tables of models.
 
-A gate is a join of candidate metrics to reference values (an incumbent's
+A gate is a join of candidate metrics to the values they must match (an incumbent's
 metric, or fixed minimums) followed by a ``when`` chain, so one job decides
 for every model and family at once.
 """

@@ -204,3 +204,50 @@ WITH n AS (SELECT DISTINCT unnest(list_transform(coalesce(maskAnnotation, segmen
 SELECT class_name, CAST(row_number() OVER (ORDER BY class_name) AS INTEGER) AS class_id FROM n
 WHERE class_name IS NOT NULL
 UNION ALL SELECT 'background', 0"""
+
+
+def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per (item kind, split tag, first label) of the class manifest, with each
+    label's share of its kind and split: a check that splits keep class shares."""
+    from pyspark.sql import Window
+    lines = _class_manifest(spark, tables_dir).select(
+        F.when(F.col("imageGcsUri").isNotNull(), F.lit("image")).otherwise(F.lit("text")).alias("kind"),
+        F.coalesce(F.col("dataItemResourceLabels").getItem("ml_use"), F.lit("untagged")).alias("split"),
+        feat.first_annotation().alias("label"))
+    counts = lines.groupBy("kind", "split", "label").agg(F.count(F.lit(1)).alias("n_lines"))
+    # The window sees one row per label of a split: a bounded class list.
+    total = F.sum("n_lines").over(Window.partitionBy("kind", "split"))
+    return counts.select("kind", "split", "label", "n_lines", (F.col("n_lines") / total).alias("share"))
+
+
+LABEL_BALANCE_SQL = """
+WITH l AS (SELECT CASE WHEN imageGcsUri IS NOT NULL THEN 'image' ELSE 'text' END AS kind,
+                  coalesce(dataItemResourceLabels['ml_use'], 'untagged') AS split,
+                  classificationAnnotations[1].displayName AS label FROM class_manifest),
+c AS (SELECT kind, split, label, COUNT(*) AS n_lines FROM l GROUP BY 1, 2, 3)
+SELECT kind, split, label, CAST(n_lines AS BIGINT) AS n_lines,
+       n_lines / SUM(n_lines) OVER (PARTITION BY kind, split) AS share FROM c"""
+
+
+def box_label_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per box label: lines, valid boxes, images with a valid box, and mean valid box area."""
+    lines = table(spark, tables_dir, "box_manifest").withColumn("reason", mf.box_line_reason())
+    valid = F.col("reason").isNull()
+    area = (F.col("x_max") - F.col("x_min")) * (F.col("y_max") - F.col("y_min"))
+    return lines.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(valid).alias("n_boxes"),
+        F.count_distinct(F.when(valid, F.col("uri"))).alias("n_images"),
+        F.avg(F.when(valid, area)).alias("mean_area"))
+
+
+BOX_LABEL_SUMMARY_SQL = """
+WITH c AS (
+  SELECT *, (label IS NOT NULL AND x_min IS NOT NULL AND y_min IS NOT NULL AND x_max IS NOT NULL AND y_max IS NOT NULL
+             AND x_min BETWEEN 0 AND 1 AND y_min BETWEEN 0 AND 1 AND x_max BETWEEN 0 AND 1 AND y_max BETWEEN 0 AND 1
+             AND x_min <= x_max AND y_min <= y_max) AS valid
+  FROM box_manifest)
+SELECT label, CAST(COUNT(*) AS BIGINT) AS n_lines, CAST(COUNT(*) FILTER (WHERE valid) AS BIGINT) AS n_boxes,
+       CAST(COUNT(DISTINCT uri) FILTER (WHERE valid) AS BIGINT) AS n_images,
+       AVG((x_max - x_min) * (y_max - y_min)) FILTER (WHERE valid) AS mean_area
+FROM c GROUP BY label"""

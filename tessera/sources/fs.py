@@ -26,12 +26,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process wrote itself, e.g. an uncommitted attempt."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names directly under a folder."""
     fs, p = _fs(spark, path)

@@ -55,6 +55,8 @@ CASES = [
     (man.assemble_examples, man.ASSEMBLE_EXAMPLES_SQL),
     (man.write_manifest, man.WRITE_MANIFEST_SQL),
     (man.mask_vocabulary, man.MASK_VOCABULARY_SQL),
+    (man.label_balance, man.LABEL_BALANCE_SQL),
+    (man.box_label_summary, man.BOX_LABEL_SUMMARY_SQL),
     (txt.tokenize_text, txt.TOKENIZE_TEXT_SQL),
     (txt.build_vocabulary, txt.BUILD_VOCABULARY_SQL),
     (txt.encode_sequences, txt.ENCODE_SEQUENCES_SQL),
