@@ -75,6 +75,31 @@ def import_class_manifest(manifest: DataFrame, dataset_labels: dict[str, str]) -
         F.map_concat(own, ds).alias("labels"))
 
 
+CLASS_CSV_SCHEMA = StructType([StructField("split", StringType()), StructField("uri", StringType()),
+                               StructField("label", StringType())])
+
+
+def read_class_csv(spark: SparkSession, pattern: str) -> DataFrame:
+    """Single-label image lines from CSV files ``split,uri,label`` (no header), as
+    manifest lines: file, 1-based line number, URI, annotations and split tag.
+
+    Line numbers come from each file read whole, as for JSON-lines manifests.
+    """
+    files = spark.read.text(pattern, wholetext=True).select(
+        F.col("_metadata.file_path").alias("manifest_file"), F.col("value"))
+    lines = files.select("manifest_file", F.posexplode(F.split("value", "\n")).alias("_pos", "_line"))
+    lines = lines.withColumn("_line", F.regexp_replace("_line", "\r$", "")).where(F.length("_line") > 0)
+    parsed = F.from_csv(F.col("_line"), CLASS_CSV_SCHEMA.simpleString(), {"mode": "FAILFAST"})
+    rows = lines.select("manifest_file", (F.col("_pos") + 1).cast("bigint").alias("line_no"), parsed.alias("_r"))
+    split = F.trim(F.col("_r.split"))
+    return rows.select(
+        "manifest_file", "line_no", F.col("_r.uri").alias("imageGcsUri"), F.lit(None).cast("string").alias("textContent"),
+        F.when(F.col("_r.label").isNotNull(), F.array(F.struct(F.col("_r.label").alias("displayName"))))
+        .alias("classificationAnnotations"),
+        F.when(split.isNotNull() & (split != ""), F.create_map(F.lit("ml_use"), F.lower(split)))
+        .alias("dataItemResourceLabels"))
+
+
 BOX_FIELDS = ["label", "x_min", "y_min", "x_max", "y_max"]
 
 

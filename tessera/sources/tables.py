@@ -101,6 +101,13 @@ def import_dataset(spark: SparkSession, source: DataFrame, path: str, reimport:
     return spark.read.schema(source.schema).parquet(path)
 
 
+def import_files(spark: SparkSession, paths: str | list[str], schema: StructType, path: str,
+                 reimport: bool = False, sep: str = ",", header: bool = True) -> DataFrame:
+    """Make a dataset at ``path`` from CSV files read with a declared schema (see ``import_dataset``)."""
+    source = spark.read.schema(schema).options(**csv_options(sep, header)).option("mode", "FAILFAST").csv(paths)
+    return import_dataset(spark, source, path, reimport)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Write with dynamic partition overwrite: only the partitions present in
     ``df`` are replaced, atomically at job commit."""

@@ -253,3 +253,34 @@ def test_box_lines(spark):
     assert item.split is None and item.n_rejected == 2
     assert [b.label for b in item.boxes] == ["a", "b"]
     assert quarantine.count() == 2
+
+
+def test_relation_takes_one_input(spark):
+    from tessera.sources.catalog import relation
+    spark.range(3).createOrReplaceTempView("three")
+    assert relation(spark, "three").count() == 3
+    assert relation(spark, query="SELECT 1 AS x").count() == 1
+    with pytest.raises(ValueError):
+        relation(spark, "three", "SELECT 1")
+    with pytest.raises(ValueError):
+        relation(spark, "", "")
+    assert relation(spark, default=spark.range(2)).count() == 2
+
+
+def test_class_csv_lines(spark, tmp_path):
+    from tessera.sources.manifests import read_class_csv
+    (tmp_path / "a.csv").write_text("TRAIN,file:/x/1.png,daisy\n,file:/x/2.png,roses\r\ntest,file:/x/3.png,\n")
+    rows = {r.line_no: r for r in read_class_csv(spark, str(tmp_path / "*.csv")).collect()}
+    assert rows[1].dataItemResourceLabels == {"ml_use": "train"}
+    assert rows[2].dataItemResourceLabels is None and rows[2].classificationAnnotations[0].displayName == "roses"
+    assert rows[3].classificationAnnotations is None and rows[3].imageGcsUri == "file:/x/3.png"
+
+
+def test_import_files_once(spark, tmp_path):
+    from tessera.sources.tables import import_files
+    (tmp_path / "in.csv").write_text("id,name\n1,a\n2,b\n")
+    schema = spark.createDataFrame([], "id long, name string").schema
+    target = str(tmp_path / "dataset")
+    import_files(spark, str(tmp_path / "in.csv"), schema, target)
+    again = import_files(spark, str(tmp_path / "in.csv"), schema, target)
+    assert sorted((r.id, r.name) for r in again.collect()) == [(1, "a"), (2, "b")]
