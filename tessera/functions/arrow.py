@@ -19,13 +19,27 @@ from pyspark.sql.types import StructType
 from tessera.session import ship_package
 
 OUTPUT_ROWS_PER_BATCH = 256
+OUTPUT_BYTES_PER_BATCH = 32 << 20
+
+
+def _approx_bytes(row: dict) -> int:
+    size = 0
+    for v in row.values():
+        if isinstance(v, (bytes, bytearray, str)):
+            size += len(v)
+        elif isinstance(v, (list, tuple)):
+            size += 8 * len(v)
+        else:
+            size += 8
+    return size
 
 
 def map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: StructType | str,
-             columns: Sequence[str] | None = None) -> DataFrame:
+             columns: Sequence[str] | None = None, rows_per_batch: int = OUTPUT_ROWS_PER_BATCH) -> DataFrame:
     """Apply ``fn(row_dict) -> iterable of output dicts`` to every row.
 
-    Output batches are cut at ``OUTPUT_ROWS_PER_BATCH`` rows to bound task
+    Output batches are cut at ``rows_per_batch`` rows or about
+    ``OUTPUT_BYTES_PER_BATCH`` bytes, whichever comes first, to bound task
     memory when rows hold pixels.
     """
     if isinstance(schema, str):
@@ -34,14 +48,15 @@ def map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: Struct
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
-        buffer = []
+        buffer, size = [], 0
         for batch in batches:
             for row in batch.to_pylist():
                 for out in fn(row):
                     buffer.append(out)
-                    if len(buffer) >= OUTPUT_ROWS_PER_BATCH:
+                    size += _approx_bytes(out)
+                    if len(buffer) >= rows_per_batch or size >= OUTPUT_BYTES_PER_BATCH:
                         yield pa.RecordBatch.from_pylist(buffer, schema=arrow_schema)
-                        buffer = []
+                        buffer, size = [], 0
         if buffer:
             yield pa.RecordBatch.from_pylist(buffer, schema=arrow_schema)
 

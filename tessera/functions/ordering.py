@@ -23,6 +23,15 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a small table once and cut its lineage with a reliable checkpoint
+    in the shared folder (``spark.checkpoint.dir``), so later branches that read
+    it several times do not recompute it from the large input."""
+    from tessera.session import work_dir
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
                    sum_cols: Sequence[str], descending: bool = True,
                    buckets: int = 256, prefix: str = "cum_") -> DataFrame:

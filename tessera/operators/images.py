@@ -328,7 +328,7 @@ def distinct_colors(masks: DataFrame) -> DataFrame:
         for v, n in zip(values.tolist(), counts.tolist()):
             yield {"path": row["path"], "red": v >> 16, "green": (v >> 8) & 255, "blue": v & 255, "n_pixels": n}
 
-    return map_rows(masks, count, schema, ["path", "height", "width", "pixels"])
+    return map_rows(masks, count, schema, ["path", "height", "width", "pixels"], rows_per_batch=4096)
 
 
 # ---------------------------------------------------------------- comparing class masks
@@ -354,7 +354,7 @@ def pixel_pair_counts(pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
             yield {**{c: row[c] for c in keep}, "expected_index": cell // k, "predicted_index": cell % k,
                    "n": int(cells[cell])}
 
-    return map_rows(pairs, count, schema, [*keep, "truth", "predicted", "n_classes"])
+    return map_rows(pairs, count, schema, [*keep, "truth", "predicted", "n_classes"], rows_per_batch=4096)
 
 
 def argmax_mask(scores: Column) -> Column:

@@ -16,8 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.ordering import running_totals
-from tessera.session import work_dir
+from tessera.functions.ordering import checkpointed, running_totals
 
 CLASSIFIER_TASKS = ("binary", "multiclass")
 EPS = 1e-15
@@ -105,11 +104,6 @@ def cumulative_counts(rows: DataFrame, group_cols: Sequence[str], score_col: str
     return running_totals(counts, group_cols, score_col, ["pos", "neg"], descending=True)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute a small aggregate once and cut its lineage (reliable checkpoint in the shared folder)."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
 
 def roc_curve(rows: DataFrame, group_cols: Sequence[str] = ("model_id",)) -> DataFrame:
     """Recall and false-positive rate at every distinct score threshold."""

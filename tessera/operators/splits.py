@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import fraction_label, seeded_unit
-from tessera.functions.ordering import global_positions
+from tessera.functions.ordering import checkpointed, global_positions
 
 SESSION_RANGES = [
     ("training", "20160801", "20170630"),
@@ -51,14 +51,15 @@ def file_split(df: DataFrame, file_col: str, seed="42", train_fraction: float =
     and the first ``floor(train_fraction * n)`` go to training, the rest to test.
 
     Only the distinct file names are ranked (with distributed positions, not a
-    single-task window), and the ranked list is joined back to the rows.
+    single-task window); the ranked list, one row per file, is checkpointed and
+    joined back to the rows.
     """
     files = df.select(F.col(file_col).alias("_file")).distinct().where(F.col("_file").isNotNull())
     files = files.withColumn("_u", seeded_unit(seed, F.col("_file")))
     ranked = global_positions(files, ["_u", "_file"], position_col="_rank")
     total = files.agg(F.floor(F.count(F.lit(1)) * F.lit(train_fraction)).alias("_n_train"))
-    ranked = attach_row(ranked, total).select(
-        "_file", F.when(F.col("_rank") < F.col("_n_train"), F.lit("training")).otherwise(F.lit("test")).alias(split_col))
+    ranked = checkpointed(attach_row(ranked, total).select(
+        "_file", F.when(F.col("_rank") < F.col("_n_train"), F.lit("training")).otherwise(F.lit("test")).alias(split_col)))
     return df.join(ranked, df[file_col] == ranked["_file"], "left").drop("_file")
 
 

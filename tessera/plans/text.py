@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import seeded_unit
+from tessera.functions.ordering import checkpointed
 from tessera.operators import text as tx
 from tessera.sources.catalog import table
 
@@ -53,7 +54,7 @@ BUILD_VOCABULARY_SQL = "WITH" + _VOCAB + " SELECT token, token_id, CAST(count AS
 
 def encode_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every snippet file as 250 token ids (unknown 1, padding 0)."""
-    vocab = tx.build_vocabulary(training_texts(spark, tables_dir))
+    vocab = checkpointed(tx.build_vocabulary(training_texts(spark, tables_dir)))
     files = table(spark, tables_dir, "text_files").select("path", F.col("content").alias("text"))
     return tx.encode_sequences(files, vocab, "path", "text")
 

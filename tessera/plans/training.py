@@ -635,7 +635,7 @@ def pixel_rows(items: DataFrame, keep) -> DataFrame:
             yield {**base, "pixel": i, "features": feats[i].tolist(), "label": int(labels[i])}
 
     return map_rows(items, explode, schema, [*keep, "height", "width", "pixels", "classes", "mask_height",
-                                             "mask_width"])
+                                             "mask_width"], rows_per_batch=8192)
 
 
 def leaf_items(spark: SparkSession, tables_dir: str):
