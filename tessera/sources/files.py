@@ -54,6 +54,7 @@ def write_files(df: DataFrame, folder: str, name_col: str = "file_name", content
 
 def read_back(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """The files under ``folder`` as ``file_name, length, md5`` computed by Spark from their bytes."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(folder))
     return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
                         F.col("length"), F.md5("content").alias("md5"))
