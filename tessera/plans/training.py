@@ -93,8 +93,12 @@ def session_reports(scored: DataFrame) -> dict[str, DataFrame]:
 
 def session_purchase_model(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
     """Which sessions end in a purchase: fit on training shards, evaluate on the
-    evaluation shards (metrics, confusion, ROC), score the scoring shards."""
-    run_id = new_run_id()
+    evaluation shards (metrics, confusion, ROC), score the scoring shards.
+
+    The run id is derived from the input folder, so a rerun on the same
+    tables replaces the saved model and its report partitions.
+    """
+    run_id = "sessions-" + hashlib.md5(tables_dir.encode()).hexdigest()[:12]
     model = fit_session_model(spark, tables_dir)
     scoring.save_model(spark, model, f"{work_dir(spark)}/models", "session-purchase", run_id, replace=True)
     evaluated = _binary_scored(model, _sessions(spark, tables_dir, EVALUATION))
