@@ -74,9 +74,13 @@ def global_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Seque
     """Add ``position_col``: the 0-based rank of each row within its group in
     ascending ``order_cols`` order.  The order must be total (break ties with a
     unique key); the result does not depend on the input partitioning.
+
+    The range partitioning uses at least as many partitions as the input has
+    (file splits grow with the data), so each sorted partition stays near the
+    size of an input split.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     keys = [*group_cols, *order_cols]
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id())
