@@ -89,57 +89,82 @@ def nearest_index(n: int, out: int) -> np.ndarray:
     return np.minimum(((2 * i + 1) * n) // (2 * out), n - 1)
 
 
-def resize_images(images: DataFrame, height: int = 32, width: int = 32, keep: Sequence[str] = ("path",)) -> DataFrame:
-    """Bilinear resize of decoded images to float pixels (HWC, not rounded)."""
+def per_image(df: DataFrame, fn, schema: StructType, keep: Sequence[str], encoded: bool = False,
+              content_col: str = "content", rows_per_batch: int | None = None) -> DataFrame:
+    """Run ``fn(row, image) -> iterable of output dicts`` once per image.
+
+    ``df`` holds decoded images (``height, width, pixels``) or, with
+    ``encoded=True``, encoded files (``content_col``); then decoding and ``fn``
+    run in the same Python pass, so pixels cross from Python to the JVM once,
+    and files that do not decode are skipped.
+    """
+    keep = list(keep)
+    if encoded:
+        def run(row):
+            img = png.decode_rgb(row[content_col])
+            if img is not None:
+                yield from fn(row, img)
+        cols = [*keep, content_col]
+    else:
+        def run(row):
+            yield from fn(row, _image(row))
+        cols = [*keep, "height", "width", "pixels"]
+    kwargs = {"rows_per_batch": rows_per_batch} if rows_per_batch else {}
+    return map_rows(df, run, schema, cols, **kwargs)
+
+
+def _schema(df: DataFrame, keep: Sequence[str], ddl: str) -> StructType:
+    return StructType([df.schema[k] for k in keep] + StructType.fromDDL(ddl).fields)
+
+
+def resize_images(images: DataFrame, height: int = 32, width: int = 32, keep: Sequence[str] = ("path",),
+                  encoded: bool = False) -> DataFrame:
+    """Bilinear resize to float pixels (HWC, not rounded)."""
     keep = list(keep)
-    schema = StructType([images.schema[k] for k in keep] + StructType.fromDDL("pixels array<float>").fields)
 
-    def resize(row):
-        out = bilinear(_image(row), height, width).astype(np.float32)
+    def resize(row, img):
+        out = bilinear(img, height, width).astype(np.float32)
         yield {**{k: row[k] for k in keep}, "pixels": out.reshape(-1).tolist()}
 
-    return map_rows(images, resize, schema, [*keep, "height", "width", "pixels"])
+    return per_image(images, resize, _schema(images, keep, "pixels array<float>"), keep, encoded)
 
 
-def resize_masks(masks: DataFrame, height: int = 128, width: int = 128, keep: Sequence[str] = ("path",)) -> DataFrame:
-    """Nearest-neighbour resize of decoded masks, so no new colours or classes appear."""
+def resize_masks(masks: DataFrame, height: int = 128, width: int = 128, keep: Sequence[str] = ("path",),
+                 encoded: bool = False) -> DataFrame:
+    """Nearest-neighbour resize of masks, so no new colours or classes appear."""
     keep = list(keep)
-    schema = StructType([masks.schema[k] for k in keep] + StructType.fromDDL(
-        "height int, width int, pixels binary").fields)
 
-    def resize(row):
-        img = _image(row)
+    def resize(row, img):
         out = img[nearest_index(img.shape[0], height)][:, nearest_index(img.shape[1], width)]
         yield {**{k: row[k] for k in keep}, "height": height, "width": width,
                "pixels": np.ascontiguousarray(out).tobytes()}
 
-    return map_rows(masks.select(*keep, "height", "width", "pixels"), resize, schema)
+    return per_image(masks, resize, _schema(masks, keep, "height int, width int, pixels binary"), keep, encoded)
 
 
-def scale_pixels(images: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame:
+def scale_pixels(images: DataFrame, keep: Sequence[str] = ("path",), encoded: bool = False) -> DataFrame:
     """8-bit pixels divided by 255 as floats, same order; height and width kept."""
     keep = list(keep)
-    schema = StructType([images.schema[k] for k in keep] + StructType.fromDDL(
-        "height int, width int, pixels array<float>").fields)
 
-    def scale(row):
-        v = np.frombuffer(row["pixels"], dtype=np.uint8).astype(np.float64) / 255.0
-        yield {**{k: row[k] for k in keep}, "height": row["height"], "width": row["width"],
+    def scale(row, img):
+        v = img.reshape(-1).astype(np.float64) / 255.0
+        yield {**{k: row[k] for k in keep}, "height": int(img.shape[0]), "width": int(img.shape[1]),
                "pixels": v.astype(np.float32).tolist()}
 
-    return map_rows(images.select(*keep, "height", "width", "pixels"), scale, schema)
+    return per_image(images, scale, _schema(images, keep, "height int, width int, pixels array<float>"), keep,
+                     encoded)
 
 
-def to_feature_array(images: DataFrame, height: int, width: int, keep: Sequence[str]) -> DataFrame:
+def to_feature_array(images: DataFrame, height: int, width: int, keep: Sequence[str],
+                     encoded: bool = False) -> DataFrame:
     """Resize to ``height x width`` and scale to [0, 1]: the model input of an image."""
     keep = list(keep)
-    schema = StructType([images.schema[k] for k in keep] + StructType.fromDDL("features array<double>").fields)
 
-    def prep(row):
-        out = bilinear(_image(row), height, width).astype(np.float32).astype(np.float64) / 255.0
+    def prep(row, img):
+        out = bilinear(img, height, width).astype(np.float32).astype(np.float64) / 255.0
         yield {**{k: row[k] for k in keep}, "features": out.reshape(-1).tolist()}
 
-    return map_rows(images.select(*keep, "height", "width", "pixels"), prep, schema)
+    return per_image(images, prep, _schema(images, keep, "features array<double>"), keep, encoded)
 
 
 # ---------------------------------------------------------------- augmentation
@@ -317,18 +342,17 @@ def classes_from_legend(masks: DataFrame, keep: Sequence[str], lut_col: str = "l
     return map_rows(masks, convert, schema, [*keep, "height", "width", "pixels", "colors", lut_col])
 
 
-def distinct_colors(masks: DataFrame) -> DataFrame:
-    """Colours used by each decoded mask with their pixel counts."""
+def distinct_colors(masks: DataFrame, encoded: bool = False) -> DataFrame:
+    """Colours used by each mask with their pixel counts."""
     schema = StructType.fromDDL("path string, red int, green int, blue int, n_pixels bigint")
 
-    def count(row):
-        img = _image(row)
+    def count(row, img):
         packed = (img[:, :, 0].astype(np.int32) << 16) | (img[:, :, 1].astype(np.int32) << 8) | img[:, :, 2]
         values, counts = np.unique(packed, return_counts=True)
         for v, n in zip(values.tolist(), counts.tolist()):
             yield {"path": row["path"], "red": v >> 16, "green": (v >> 8) & 255, "blue": v & 255, "n_pixels": n}
 
-    return map_rows(masks, count, schema, ["path", "height", "width", "pixels"], rows_per_batch=4096)
+    return per_image(masks, count, schema, ["path"], encoded, rows_per_batch=4096)
 
 
 # ---------------------------------------------------------------- comparing class masks

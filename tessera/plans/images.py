@@ -33,28 +33,30 @@ def decode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return images
 
 
+def files_under(spark: SparkSession, tables_dir: str, prefix: str) -> DataFrame:
+    """Encoded image files whose path starts with ``prefix`` (pushed to the scan)."""
+    return table(spark, tables_dir, "image_files").where(F.col("path").startswith(prefix))
+
+
 def resize_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flower photos resized to 32x32 by bilinear interpolation."""
-    images, _ = im.split_decoded(decoded_files(spark, tables_dir, FLOWERS_PREFIX))
-    return im.resize_images(images, 32, 32)
+    """Flower photos that decode, resized to 32x32 by bilinear interpolation (decoded and resized in one pass)."""
+    return im.resize_images(files_under(spark, tables_dir, FLOWERS_PREFIX), 32, 32, encoded=True)
 
 
 def resize_masks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Colour masks resized to 128x128 by nearest neighbour."""
-    masks, _ = im.split_decoded(decoded_files(spark, tables_dir, MASKS_PREFIX))
-    return im.resize_masks(masks, 128, 128).select("path", "pixels")
+    """Colour masks that decode, resized to 128x128 by nearest neighbour."""
+    return im.resize_masks(files_under(spark, tables_dir, MASKS_PREFIX), 128, 128, encoded=True).select(
+        "path", "pixels")
 
 
 def scale_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flower photos as floats in [0, 1]."""
-    images, _ = im.split_decoded(decoded_files(spark, tables_dir, FLOWERS_PREFIX))
-    return im.scale_pixels(images)
+    """Flower photos that decode, as floats in [0, 1]."""
+    return im.scale_pixels(files_under(spark, tables_dir, FLOWERS_PREFIX), encoded=True)
 
 
 def distinct_mask_colors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Colours used by each colour mask, with pixel counts."""
-    masks, _ = im.split_decoded(decoded_files(spark, tables_dir, MASKS_PREFIX))
-    return im.distinct_colors(masks)
+    """Colours used by each colour mask that decodes, with pixel counts."""
+    return im.distinct_colors(files_under(spark, tables_dir, MASKS_PREFIX), encoded=True)
 
 
 # ---------------------------------------------------------------- mask manifest lines

@@ -328,8 +328,7 @@ def flower_items(spark: SparkSession, tables_dir: str, fallback: str = "training
     lines = lines.withColumn("split", F.coalesce(tag, other))
     files = table(spark, tables_dir, "image_files").join(
         lines.select(F.col("uri").alias("path")).distinct(), "path", "left_semi")
-    images, _ = im.split_decoded(im.decode_images(files))
-    prepared = im.to_feature_array(images, IMAGE_SIZE, IMAGE_SIZE, ["path"])
+    prepared = im.to_feature_array(files, IMAGE_SIZE, IMAGE_SIZE, ["path"], encoded=True)
     items = lines.join(prepared, lines.uri == prepared.path).drop("path", "dataItemResourceLabels")
     return materialize(spark, items, "flower-items")
 

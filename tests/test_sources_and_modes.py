@@ -114,3 +114,12 @@ def test_png_files_round_trip_through_spark(spark):
     encoded = im.encode_png(df, ["name"]).select(F.col("name").alias("path"), "content")
     decoded = im.decode_images(encoded).first()
     assert decoded.decoded and decoded.pixels == img.tobytes()
+
+
+def test_fused_decoding_equals_two_steps(spark, tables_dir):
+    from tessera.sources.catalog import table
+    files = table(spark, tables_dir, "image_files").where(F.col("path").startswith("file:/lake/images/flowers/"))
+    images, _ = im.split_decoded(im.decode_images(files))
+    two = {r.path: r.pixels for r in im.resize_images(images, 8, 8).collect()}
+    one = {r.path: r.pixels for r in im.resize_images(files, 8, 8, encoded=True).collect()}
+    assert one == two and len(one) > 0
