@@ -21,7 +21,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.text import SEQUENCE_LENGTH, tokens_sql
+from tessera.operators.text import tokens_sql
 
 
 # ---------------------------------------------------------------- sessions
@@ -139,16 +139,15 @@ def softmax_classifier(max_iter: int = 100, reg_param: float = 1e-3) -> Logistic
                               maxIter=max_iter, regParam=reg_param)
 
 
-def text_pipeline(vocabulary: Sequence[str], max_iter: int = 100, reg_param: float = 1e-2,
-                  length: int = SEQUENCE_LENGTH) -> Pipeline:
-    """Raw text -> tokens (first ``length``) -> token presence over the fixed vocabulary -> softmax.
+def text_pipeline(vocabulary: Sequence[str], max_iter: int = 100, reg_param: float = 1e-2) -> Pipeline:
+    """Raw text -> all tokens -> token presence over the fixed vocabulary -> softmax.
 
     Presence (not counts) without standardisation keeps rare one-off tokens
     from dominating the weights.  The vocabulary is stored in the model, so
     the saved model scores raw strings.
     """
     tokens = tokens_sql("text")
-    tokenize = SQLTransformer(statement=f"SELECT *, slice({tokens}, 1, {length}) AS tokens FROM __THIS__")
+    tokenize = SQLTransformer(statement=f"SELECT *, {tokens} AS tokens FROM __THIS__")
     presence = CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="tokens", outputCol="features",
                                                     binary=True)
     softmax = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",

@@ -1,8 +1,8 @@
 """Dataset manifests: JSON-lines files of items with annotations and labels.
 
-Readers declare their schema; line numbers come from exploding each file's
-lines with their positions, so every row keeps its ``(manifest_file,
-line_no)`` key.
+Readers declare their schema; line numbers are computed from splittable
+reads (block offsets plus positions within blocks), so every row keeps its
+``(manifest_file, line_no)`` key without reading a file in one task.
 """
 
 from __future__ import annotations
@@ -36,22 +36,38 @@ MASK_LINE_SCHEMA = StructType([
 ])
 
 
+def numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Every line of the text files matching ``pattern`` with its file and 1-based line number.
+
+    Files are read splittably.  Each split is one block of consecutive lines
+    of one file inside one task, so a row's index within its block is its
+    increasing id minus the block's first id; lines before the block are a
+    cumulative count over the file's blocks (a table with one row per block).
+    Empty lines are numbered and kept.
+    """
+    from pyspark.sql import Window
+    raw = spark.read.text(pattern).select(
+        F.col("_metadata.file_path").alias("manifest_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    blocks = raw.groupBy("manifest_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = F.coalesce(F.sum("_n").over(Window.partitionBy("manifest_file").orderBy("_block")
+                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blocks = blocks.select("manifest_file", "_block", "_first", before.alias("_before"))
+    out = raw.join(F.broadcast(blocks), ["manifest_file", "_block"])
+    return out.select("manifest_file", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
+                      "line")
+
+
 def read_manifest(spark: SparkSession, pattern: str, schema: StructType = CLASS_LINE_SCHEMA) -> DataFrame:
     """Read every JSON-lines file matching ``pattern`` into one table.
 
     Output: ``manifest_file``, 1-based ``line_no`` and the declared fields.  A
-    malformed line fails the read.  Each file is one task (manifests are
-    line lists, far below the 2 GB row limit), which is what makes exact
-    per-file line numbers possible.
+    malformed line fails the read; empty lines are skipped.
     """
-    files = spark.read.text(pattern, wholetext=True).select(
-        F.col("_metadata.file_path").alias("manifest_file"), F.col("value"))
-    lines = files.select("manifest_file", F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "_line"))
-    lines = lines.withColumn("_line", F.regexp_replace("_line", "\r$", ""))
-    lines = lines.where(F.length("_line") > 0)
-    parsed = F.from_json(F.col("_line"), schema, {"mode": "FAILFAST"})
-    return lines.select("manifest_file", (F.col("_pos") + 1).cast("bigint").alias("line_no"),
-                        parsed.alias("_r")).select("manifest_file", "line_no", "_r.*")
+    lines = numbered_lines(spark, pattern).where(F.length("line") > 0)
+    parsed = F.from_json(F.col("line"), schema, {"mode": "FAILFAST"})
+    return lines.select("manifest_file", "line_no", parsed.alias("_r")).select("manifest_file", "line_no", "_r.*")
 
 
 def write_manifest(df: DataFrame, path: str) -> str:
@@ -81,16 +97,10 @@ CLASS_CSV_SCHEMA = StructType([StructField("split", StringType()), StructField("
 
 def read_class_csv(spark: SparkSession, pattern: str) -> DataFrame:
     """Single-label image lines from CSV files ``split,uri,label`` (no header), as
-    manifest lines: file, 1-based line number, URI, annotations and split tag.
-
-    Line numbers come from each file read whole, as for JSON-lines manifests.
-    """
-    files = spark.read.text(pattern, wholetext=True).select(
-        F.col("_metadata.file_path").alias("manifest_file"), F.col("value"))
-    lines = files.select("manifest_file", F.posexplode(F.split("value", "\n")).alias("_pos", "_line"))
-    lines = lines.withColumn("_line", F.regexp_replace("_line", "\r$", "")).where(F.length("_line") > 0)
-    parsed = F.from_csv(F.col("_line"), CLASS_CSV_SCHEMA.simpleString(), {"mode": "FAILFAST"})
-    rows = lines.select("manifest_file", (F.col("_pos") + 1).cast("bigint").alias("line_no"), parsed.alias("_r"))
+    manifest lines: file, 1-based line number, URI, annotations and split tag."""
+    lines = numbered_lines(spark, pattern).where(F.length("line") > 0)
+    parsed = F.from_csv(F.col("line"), CLASS_CSV_SCHEMA.simpleString(), {"mode": "FAILFAST"})
+    rows = lines.select("manifest_file", "line_no", parsed.alias("_r"))
     split = F.trim(F.col("_r.split"))
     return rows.select(
         "manifest_file", "line_no", F.col("_r.uri").alias("imageGcsUri"), F.lit(None).cast("string").alias("textContent"),

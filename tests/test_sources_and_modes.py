@@ -123,3 +123,20 @@ def test_fused_decoding_equals_two_steps(spark, tables_dir):
     two = {r.path: r.pixels for r in im.resize_images(images, 8, 8).collect()}
     one = {r.path: r.pixels for r in im.resize_images(files, 8, 8, encoded=True).collect()}
     assert one == two and len(one) > 0
+
+
+def test_line_numbers_across_many_splits(spark, tmp_path):
+    from tessera.sources.manifests import numbered_lines
+    want = {}
+    for f in range(3):
+        lines = [f"file{f}-line{i}-" + "x" * (i * 7 % 50) for i in range(1, 300)]
+        lines[10] = ""
+        (tmp_path / f"m{f}.txt").write_text("\n".join(lines) + "\n")
+        want.update({(f"m{f}.txt", i + 1): line for i, line in enumerate(lines)})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = numbered_lines(spark, str(tmp_path / "*.txt")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert {(r.manifest_file.split("/")[-1], r.line_no): r.line for r in rows} == want
