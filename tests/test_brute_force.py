@@ -203,3 +203,54 @@ def test_flower_items_split_by_tag(spark, tables_dir, rows):
     for it in items:
         assert it.split == (tags[(it.manifest_file, it.line_no)] or "training")
         assert len(it.features) == 32 * 32 * 3 and 0.0 <= min(it.features) and max(it.features) <= 1.0
+
+
+def _palette(k):
+    return ((37 * k) % 256, (91 * k) % 256, (53 * k) % 256) if 0 <= k <= 13 else (0, 0, 0)
+
+
+def test_raster_dataset_round_trip(spark, tables_dir, rows):
+    import glob
+    import json
+    import os
+
+    from tessera.plans.datasets import raster_to_mask_dataset
+    out = {r.name: r for r in raster_to_mask_dataset(spark, tables_dir).collect()}
+    patches = rows("SELECT * FROM raster_patches")
+    shards = sorted({p["shard"] for p in patches}, key=lambda s: (_u("42:" + s), s))
+    train = set(shards[:math.floor(0.8 * len(shards))])
+    assert len(out) == 2 * len(patches)
+    folder = None
+    for p in patches:
+        planes = np.stack([np.array(p[c], dtype=np.float32) for c in ("R", "G", "B")], axis=1)
+        lo, hi = float(planes.min()), float(planes.max())
+        stretched = (np.zeros(planes.shape, np.int64) if hi == lo
+                     else np.floor(255.0 * (planes.astype(np.float64) - lo) / (hi - lo)).astype(np.int64))
+        base = p["shard"].split("/")[-1].replace(".tfrecord.gz", "")
+        for a in (1, 2):
+            name = f"{base}-{p['record_index']}-{a}"
+            r = out[name]
+            assert r.split == ("training" if p["shard"] in train else "test")
+            labels = [int(v) for v in p[f"label_{a}"]]
+            assert r.classes == sorted({k for k in labels if 1 <= k <= 13})
+            folder = r.image_uri[len("file:"):].rsplit("/", 1)[0] if r.image_uri.startswith("file:") else None
+            image = png.decode_rgb(open(r.image_uri.replace("file:", "", 1), "rb").read())
+            assert image.reshape(-1).tolist() == stretched.reshape(-1).tolist()
+            mask = png.decode_rgb(open(r.mask_uri.replace("file:", "", 1), "rb").read())
+            assert [tuple(px) for px in mask.reshape(-1, 3).tolist()] == [_palette(k) for k in labels]
+    manifest = [json.loads(line) for f in glob.glob(os.path.join(folder, "manifest", "*.json"))
+                for line in open(f) if line.strip()]
+    assert len(manifest) == len(out)
+    assert all(m["dataItemResourceLabels"]["ml_use"] in ("training", "test") for m in manifest)
+
+
+def test_write_image_files_copies_bytes(spark, tables_dir, rows):
+    from tessera.plans.datasets import write_image_files
+    sources = _files(rows)
+    got = write_image_files(spark, tables_dir).collect()
+    assert got
+    for r in got:
+        data = sources[r.source_path]
+        assert r.length == len(data) and r.md5 == hashlib.md5(data).hexdigest()
+        stem = r.file_name.replace("_mask.png", "").replace(".png", "")
+        assert stem in r.source_path or r.file_name.endswith("_mask.png")
