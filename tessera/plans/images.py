@@ -271,6 +271,26 @@ def build_mask_annotations(spark: SparkSession, tables_dir: str, out_prefix: str
     return im.build_mask_annotations(raster_examples(spark, tables_dir), out_prefix)
 
 
+BUILD_MASK_ANNOTATIONS_SQL = """
+WITH s AS (SELECT DISTINCT shard FROM raster_patches),
+r AS (SELECT shard, row_number() OVER (ORDER BY (('0x' || substr(md5('42:' || shard), 1, 8))::BIGINT / 4294967296.0),
+                                         shard) AS rk, COUNT(*) OVER () AS n FROM s),
+e AS (SELECT p.shard, p.record_index, t.a, CASE WHEN t.a = 1 THEN p.label_1 ELSE p.label_2 END AS plane,
+             CASE WHEN r.rk <= floor(0.8 * r.n) THEN 'training' ELSE 'test' END AS split
+      FROM raster_patches p JOIN r ON p.shard = r.shard, range(1, 3) t(a)),
+n AS (SELECT *, regexp_replace(regexp_extract(shard, '[^/]+$'), '\\.tfrecord\\.gz$', '') || '-' || record_index
+                || '-' || a AS name FROM e)
+SELECT name, '""" + RASTER_OUT + """/' || name || '.png' AS image_uri,
+       '""" + RASTER_OUT + """/' || name || '_mask.png' AS mask_uri,
+       MAP {'ml_use': split} AS labels,
+       list_transform(list_sort(list_distinct(list_filter(list_transform(plane, lambda v: CAST(trunc(v) AS INTEGER)),
+                                                          lambda k: k BETWEEN 1 AND 13))),
+                      lambda k: {'displayName': 'class_' || k,
+                                 'color': {'red': ((k * 37) % 256) / 255.0, 'green': ((k * 91) % 256) / 255.0,
+                                           'blue': ((k * 53) % 256) / 255.0}}) AS legend
+FROM n"""
+
+
 def duplicate_masks(spark: SparkSession, tables_dir: str, mode: str = "report") -> DataFrame:
     """Raster examples with identical masks (report mode)."""
     return im.duplicate_masks(im.explode_annotators(_patches(spark, tables_dir)), mode)

@@ -65,6 +65,7 @@ CASES = [
     (img.stretch_to_uint8, img.STRETCH_TO_UINT8_SQL),
     (img.classes_to_colors, img.CLASSES_TO_COLORS_SQL),
     (img.duplicate_masks, img.DUPLICATE_MASKS_SQL),
+    (img.build_mask_annotations, img.BUILD_MASK_ANNOTATIONS_SQL),
 ]
 
 
