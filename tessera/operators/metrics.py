@@ -147,21 +147,22 @@ def area_under_pr(predictions: DataFrame, models: DataFrame) -> DataFrame:
     return average_precision(ovr, ["model_id", "class_name"])
 
 
-def area_under_roc_binned(rows: DataFrame, bins: int = 10000,
+def area_under_roc_binned(rows: DataFrame, bins: int = 1 << 20,
                           group_cols: Sequence[str] = ("model_id",)) -> DataFrame:
     """Approximate ROC area from score histograms, for very large inputs.
 
     Scores in [0, 1] fall into ``bins`` equal-width bins (others are clamped
     to the edge bins); rows are counted per bin with a partial aggregate and
     the area is computed over the bins, with ties inside a bin counted half.
-    The error is bounded by the share of positive-negative pairs that share a
-    bin, which is small for any non-degenerate score distribution.
+    The error is bounded by the share of positive-negative pairs with
+    different scores that share a bin; with 2^20 bins only scores closer than
+    about 1e-6 can merge, while equal scores are ties in the exact area too.
+    The bin table is bounded by ``bins`` rows per model whatever the input size.
     """
     b = F.least(F.greatest(F.floor(F.col("p") * F.lit(bins)), F.lit(0)), F.lit(bins - 1)).cast("double")
     binned = rows.withColumn("p", F.when(F.isnan("p"), F.lit(float(bins))).otherwise(b))
-    # The bin table is bounded by bins per model, so a single window per model is fine.
-    counts = score_counts(binned, list(group_cols))
-    cum = running_totals(counts, list(group_cols), "p", ["pos", "neg"], descending=True, buckets=16)
+    counts = checkpointed(score_counts(binned, list(group_cols)))
+    cum = running_totals(counts, list(group_cols), "p", ["pos", "neg"], descending=True)
     return cum.groupBy(*group_cols).agg(_auc_expr().alias("au_roc"))
 
 

@@ -284,3 +284,13 @@ def test_import_files_once(spark, tmp_path):
     import_files(spark, str(tmp_path / "in.csv"), schema, target)
     again = import_files(spark, str(tmp_path / "in.csv"), schema, target)
     assert sorted((r.id, r.name) for r in again.collect()) == [(1, "a"), (2, "b")]
+
+
+def test_binned_area_on_clustered_scores(spark):
+    rng = np.random.default_rng(1)
+    labels = rng.integers(0, 2, 3000)
+    scores = 0.5 + (labels * 0.3 + rng.random(3000)) * 1e-4
+    rows = _binary(spark, labels.tolist(), scores.tolist())
+    exact = M.area_under_roc(rows).first().au_roc
+    approx = M.area_under_roc_binned(rows).first().au_roc
+    assert abs(approx - exact) / exact < 0.02
