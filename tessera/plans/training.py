@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.functions.arrow import map_rows
-from tessera.functions.binary import bytes_from_ints
 from tessera.functions.hashing import fraction_label, seeded_unit
 from tessera.operators import features as feat
 from tessera.operators import images as im
@@ -594,7 +593,8 @@ def snippet_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- pixels
 
-PIXEL_FEATURES = 14
+PIXEL_FEATURES = 12
+FEATURE_STEP = 16
 
 
 def _box_mean(channel: np.ndarray, radius: int) -> np.ndarray:
@@ -608,37 +608,95 @@ def _box_mean(channel: np.ndarray, radius: int) -> np.ndarray:
 
 
 def pixel_features(img: np.ndarray) -> np.ndarray:
-    """Per pixel: RGB, 3x3 and 7x7 neighbourhood means, position, and brightness-normalised colour."""
+    """Per pixel: RGB, 3x3 and 7x7 neighbourhood means and brightness-normalised colour,
+    quantised to steps of 1/16.
+
+    Quantising makes pixels of similar colour share one feature vector, so the
+    weighted training table is bounded by the number of distinct vectors rather
+    than growing with the number of pixels.
+    """
     v = img.astype(np.float64) / 255.0
     h, w = v.shape[:2]
     near = np.stack([_box_mean(v[:, :, c], 1) for c in range(3)], axis=2)
     wide = np.stack([_box_mean(v[:, :, c], 3) for c in range(3)], axis=2)
-    yy, xx = np.meshgrid(np.arange(h) / max(h - 1, 1), np.arange(w) / max(w - 1, 1), indexing="ij")
-    total = v.sum(axis=2, keepdims=True) + 1e-6
-    chroma = v / total
-    return np.concatenate([v, near, wide, yy[..., None], xx[..., None], chroma], axis=2).reshape(h * w, -1)
+    chroma = v / (v.sum(axis=2, keepdims=True) + 1e-6)
+    feats = np.concatenate([v, near, wide, chroma], axis=2).reshape(h * w, -1)
+    return np.round(feats * FEATURE_STEP) / FEATURE_STEP
+
+
+def _mask_for(row, img) -> np.ndarray:
+    mask = np.frombuffer(row["classes"], np.uint8).reshape(row["mask_height"], row["mask_width"])
+    if mask.shape != img.shape[:2]:
+        mask = mask[im.nearest_index(mask.shape[0], img.shape[0])][:, im.nearest_index(mask.shape[1], img.shape[1])]
+    return mask
+
+
+def _image_cols():
+    return ["height", "width", "pixels", "classes", "mask_height", "mask_width"]
+
+
+def pixel_feature_counts(items: DataFrame) -> DataFrame:
+    """Weighted training rows: each image emits its distinct (feature vector, class)
+    pairs with pixel counts, and Spark sums them across images.  Flat regions
+    collapse to a few rows, so the table stays far smaller than the pixels."""
+    schema = StructType.fromDDL("features array<double>, label int, weight bigint")
+
+    def count(row):
+        img = np.frombuffer(row["pixels"], np.uint8).reshape(row["height"], row["width"], 3)
+        table = np.concatenate([pixel_features(img), _mask_for(row, img).reshape(-1, 1)], axis=1)
+        unique, counts = np.unique(table, axis=0, return_counts=True)
+        for vec, n in zip(unique.tolist(), counts.tolist()):
+            yield {"features": vec[:-1], "label": int(vec[-1]), "weight": int(n)}
 
+    per_image = map_rows(items, count, schema, _image_cols(), rows_per_batch=8192)
+    return per_image.groupBy("features", "label").agg(F.sum("weight").alias("weight"))
 
-def pixel_rows(items: DataFrame, keep) -> DataFrame:
-    """One row per pixel: ``keep`` columns, pixel index, features and class (masks resized to the image)."""
+
+def fit_pixel_model(weighted: DataFrame, n_classes: int) -> PipelineModel:
+    """Multinomial logistic regression over weighted pixel feature rows."""
+    rows = tr.with_vector(weighted).select(
+        "features", tr.nominal_label("label", n_classes).alias("label"), F.col("weight").cast("double"))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", family="multinomial",
+                            maxIter=100, regParam=1e-4)
+    return Pipeline(stages=[lr]).fit(rows)
+
+
+def _linear_parts(model: PipelineModel):
+    lr = model.stages[-1]
+    return lr.coefficientMatrix.toArray(), lr.interceptVector.toArray()
+
+
+def segment_images(items: DataFrame, model: PipelineModel, keep) -> DataFrame:
+    """Predicted class mask per image, computed in the image's task from the model's
+    coefficients (a classes x features matrix), without one row per pixel."""
+    weights, bias = _linear_parts(model)
     keep = list(keep)
-    schema = StructType([items.schema[k] for k in keep] + StructType.fromDDL(
-        "pixel int, features array<double>, label int").fields)
+    schema = StructType([items.schema[k] for k in keep] + StructType.fromDDL("classes binary").fields)
+
+    def predict(row):
+        img = np.frombuffer(row["pixels"], np.uint8).reshape(row["height"], row["width"], 3)
+        logits = pixel_features(img) @ weights.T + bias
+        yield {**{k: row[k] for k in keep}, "classes": np.argmax(logits, axis=1).astype(np.uint8).tobytes()}
+
+    return map_rows(items, predict, schema, [*keep, "height", "width", "pixels"])
+
+
+def segmentation_counts(items: DataFrame, model: PipelineModel, n_classes: int) -> DataFrame:
+    """Pooled (true class, predicted class) pixel counts over the items, per image in the task."""
+    weights, bias = _linear_parts(model)
+    schema = StructType.fromDDL("expected_index int, predicted_index int, n bigint")
 
-    def explode(row):
+    def count(row):
         img = np.frombuffer(row["pixels"], np.uint8).reshape(row["height"], row["width"], 3)
-        mask = np.frombuffer(row["classes"], np.uint8).reshape(row["mask_height"], row["mask_width"])
-        if mask.shape != img.shape[:2]:
-            mask = mask[im.nearest_index(mask.shape[0], img.shape[0])][:, im.nearest_index(mask.shape[1],
-                                                                                           img.shape[1])]
-        feats = pixel_features(img)
-        labels = mask.reshape(-1)
-        base = {k: row[k] for k in keep}
-        for i in range(feats.shape[0]):
-            yield {**base, "pixel": i, "features": feats[i].tolist(), "label": int(labels[i])}
+        pred = np.argmax(pixel_features(img) @ weights.T + bias, axis=1)
+        truth = _mask_for(row, img).reshape(-1).astype(np.int64)
+        ok = truth < n_classes
+        cells = np.bincount(truth[ok] * n_classes + pred[ok], minlength=n_classes * n_classes)
+        for cell in np.nonzero(cells)[0].tolist():
+            yield {"expected_index": cell // n_classes, "predicted_index": cell % n_classes, "n": int(cells[cell])}
 
-    return map_rows(items, explode, schema, [*keep, "height", "width", "pixels", "classes", "mask_height",
-                                             "mask_width"], rows_per_batch=8192)
+    per_image = map_rows(items, count, schema, _image_cols(), rows_per_batch=4096)
+    return per_image.groupBy("expected_index", "predicted_index").agg(F.sum("n").alias("n"))
 
 
 def leaf_items(spark: SparkSession, tables_dir: str):
@@ -670,14 +728,10 @@ def train_pixel_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-pixel classifier of leaf photos; a predicted class mask for every test item."""
     items, vocab, _ = leaf_items(spark, tables_dir)
     n_classes = vocab.agg(F.max("class_id")).first()[0] + 1
-    keys = ["image_uri", "height", "width"]
-    pixels = materialize(spark, pixel_rows(items, [*keys, "split"]), "leaf-pixels")
-    model = fit_pixel_model(pixels.where(F.col("split") == "training"), n_classes)
+    weighted = materialize(spark, pixel_feature_counts(items.where(F.col("split") == "training")), "leaf-pixels")
+    model = fit_pixel_model(weighted, n_classes)
     scoring.save_model(spark, model, f"{work_dir(spark)}/models", "leaves-pixels", new_run_id(), True)
-    scored = model.transform(tr.with_vector(pixels.where(F.col("split") == "test")))
-    masks = scored.groupBy(*keys).agg(F.sort_array(F.collect_list(
-        F.struct("pixel", F.col("prediction").cast("int").alias("c")))).alias("_p"))
-    return masks.select(*keys, bytes_from_ints(F.transform("_p", lambda x: x["c"])).alias("classes"))
+    return segment_images(items.where(F.col("split") == "test"), model, ["image_uri", "height", "width"])
 
 
 def leaf_segmentation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -685,11 +739,10 @@ def leaf_segmentation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_id = new_run_id()
     items, vocab, rejected = leaf_items(spark, tables_dir)
     n_classes = vocab.agg(F.max("class_id")).first()[0] + 1
-    pixels = materialize(spark, pixel_rows(items, ["image_uri", "split"]), "leaf-pixels")
-    model = fit_pixel_model(pixels.where(F.col("split") == "training"), n_classes)
-    scored = model.transform(tr.with_vector(pixels.where(F.col("split") == "test")))
-    counts = scored.groupBy(F.lit("leaves").alias("model_id"), F.col("label").alias("expected_index"),
-                            F.col("prediction").cast("int").alias("predicted_index")).agg(F.count(F.lit(1)).alias("n"))
+    weighted = materialize(spark, pixel_feature_counts(items.where(F.col("split") == "training")), "leaf-pixels")
+    model = fit_pixel_model(weighted, n_classes)
+    counts = segmentation_counts(items.where(F.col("split") == "test"), model, n_classes).withColumn(
+        "model_id", F.lit("leaves"))
     names = vocab.orderBy("class_id").select("class_name").collect()
     models = spark.createDataFrame([("leaves", "segmentation", [r["class_name"] for r in names])],
                                    "model_id string, task string, class_names array<string>")
@@ -704,4 +757,5 @@ def leaf_segmentation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "history": tr.history_rows(spark, tr.objective_history(model)),
         "test_metrics": accuracy,
         "rejected": rejected})
+    scoring.save_model(spark, model, f"{work_dir(spark)}/models", "leaves-segmentation", run_id, True)
     return per_class.select("class_name", "precision", "recall", "f1_score", "support")

@@ -115,3 +115,21 @@ def test_gated_jobs_return_one_decision(spark, tables_dir, job):
     assert len(rows) == 1
     r = rows[0].asDict()
     assert r.get("promoted", r.get("exported")) == r["passed"]
+
+
+def test_in_task_segmentation_matches_model_transform(spark, tables_dir):
+    import numpy as np
+    from pyspark.ml.functions import array_to_vector
+
+    items, vocab, _ = T.leaf_items(spark, tables_dir)
+    n_classes = vocab.agg(F.max("class_id")).first()[0] + 1
+    model = T.fit_pixel_model(T.pixel_feature_counts(items.where(F.col("split") == "training")), n_classes)
+    one = items.where(F.col("split") == "test").orderBy("image_uri").limit(1)
+    masks = T.segment_images(one, model, ["image_uri", "height", "width"]).first()
+    row = one.first()
+    img = np.frombuffer(row.pixels, np.uint8).reshape(row.height, row.width, 3)
+    feats = spark.createDataFrame([(i, f) for i, f in enumerate(T.pixel_features(img).tolist())],
+                                  "pixel int, features array<double>")
+    pred = model.transform(feats.withColumn("features", array_to_vector("features"))).orderBy("pixel")
+    want = bytes(int(r.prediction) for r in pred.select("prediction").collect())
+    assert bytes(masks.classes) == want
