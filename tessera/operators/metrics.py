@@ -339,14 +339,14 @@ def final_metrics(run_metrics: DataFrame) -> DataFrame:
     """Last value of every metric series of every run.
 
     History rows (with an epoch) take the value at the largest epoch;
-    evaluation rows take the value at the largest evaluation number.  Copies
-    collapse first; the chosen value is returned even when null or NaN.
+    evaluation rows take the value at the largest evaluation number.  The
+    chosen value is returned even when null or NaN.  Rows equal in (run,
+    metric, epoch, evaluation number) are identical copies, so picking by the
+    order key counts each once without a separate de-duplication shuffle.
     """
-    keys = ["run_id", "metric", "epoch", "evaluation_no"]
-    rows = run_metrics.dropDuplicates(keys)
     kind = F.when(F.col("epoch").isNotNull(), F.lit("history")).otherwise(F.lit("evaluation"))
     order = F.when(F.col("epoch").isNotNull(), F.col("epoch")).otherwise(F.col("evaluation_no"))
-    rows = rows.withColumn("kind", kind).withColumn("_order", order)
+    rows = run_metrics.withColumn("kind", kind).withColumn("_order", order)
     picked = rows.groupBy("run_id", "kind", "metric").agg(
         F.max_by(F.struct("model_id", "epoch", "value"), F.col("_order")).alias("_row"))
     return picked.select("run_id", "kind", "metric", F.col("_row.model_id").alias("model_id"),

@@ -423,6 +423,30 @@ def _trial_estimator(kind: str, param, seed: int = 42):
                                   seed=seed)
 
 
+def trial_schedule(budget: int):
+    """The first ``budget`` (kind, parameter) trials, cycling through the trial space."""
+    return [TRIAL_SPACE[i % len(TRIAL_SPACE)] for i in range(budget)]
+
+
+def multi_label_trial(train: DataFrame, valid: DataFrame, kind: str, param):
+    """One binary model per class (positive when the class is among the item's
+    annotations); returns the models and their one-vs-rest validation rows."""
+    models, parts = [], []
+    for name in feat.FLOWER_CLASSES:
+        positive = F.array_contains("all_labels", name).cast("int")
+        rows = tr.with_vector(train.withColumn("label_index", positive).select("label_index", "features"))
+        rows = rows.select("features", tr.nominal_label("label_index", 2).alias("label"))
+        model = Pipeline(stages=[_trial_estimator(kind, param)]).fit(rows)
+        scored = tr.positive_probability(model.transform(tr.with_vector(valid)), "p")
+        parts.append(scored.select(F.lit("trial").alias("model_id"), F.lit(name).alias("class_name"),
+                                   positive.alias("label"), "p"))
+        models.append(model)
+    ovr = parts[0]
+    for part in parts[1:]:
+        ovr = ovr.unionByName(part)
+    return models, ovr
+
+
 def auto_image_classifier(spark: SparkSession, tables_dir: str, budget: int = 8, early_stopping: bool = False,
                           patience: int = 3, multi_label: bool = False) -> DataFrame:
     """Budgeted search over image classifiers ranked by validation auPrc.
@@ -434,37 +458,21 @@ def auto_image_classifier(spark: SparkSession, tables_dir: str, budget: int = 8,
     run_id = new_run_id()
     items = flower_items(spark, tables_dir, fallback="fractions")
     if multi_label:
-        manifest = table(spark, tables_dir, "class_manifest").select(
-            "manifest_file", "line_no", F.transform("classificationAnnotations",
-                                                    lambda a: a["displayName"]).alias("all_labels"))
-        items = items.join(manifest, ["manifest_file", "line_no"])
+        annotations = table(spark, tables_dir, "class_manifest").select(
+            "manifest_file", "line_no",
+            F.transform("classificationAnnotations", lambda a: a["displayName"]).alias("all_labels"))
+        items = items.join(annotations, ["manifest_file", "line_no"])
     train = items.where(F.col("split") == "training")
     valid = items.where(F.col("split") == "validation")
     trials, best, since = [], None, 0
-    for trial, (kind, param) in enumerate(TRIAL_SPACE[:budget] if budget <= len(TRIAL_SPACE)
-                                          else [TRIAL_SPACE[i % len(TRIAL_SPACE)] for i in range(budget)]):
+    for trial, (kind, param) in enumerate(trial_schedule(budget)):
         if multi_label:
-            models = []
-            for k, name in enumerate(feat.FLOWER_CLASSES):
-                rows = train.withColumn("label_index", F.array_contains("all_labels", name).cast("int"))
-                est = _trial_estimator(kind, param)
-                models.append(Pipeline(stages=[est]).fit(tr.with_vector(rows.select("label_index", "features"))
-                                                         .select("features", tr.nominal_label("label_index", 2)
-                                                                 .alias("label"))))
-            parts = []
-            for k, (name, m) in enumerate(zip(feat.FLOWER_CLASSES, models)):
-                s = tr.positive_probability(m.transform(tr.with_vector(valid)), "p")
-                parts.append(s.select(F.lit("trial").alias("model_id"), F.lit(name).alias("class_name"),
-                                      F.array_contains("all_labels", name).cast("int").alias("label"), "p"))
-            ovr = parts[0]
-            for p in parts[1:]:
-                ovr = ovr.unionByName(p)
-            model = models
+            model, ovr = multi_label_trial(train, valid, kind, param)
         else:
             model = fit_image_classifier(train, _trial_estimator(kind, param))
             ovr = image_curve_rows(score_images(model, valid), "trial")
-        au_prc = macro_areas(ovr).first()
-        score = float(au_prc["au_prc"]) if au_prc and au_prc["au_prc"] is not None else float("nan")
+        row = macro_areas(ovr).first()
+        score = float(row["au_prc"]) if row and row["au_prc"] is not None else float("nan")
         trials.append((trial, kind, score, model))
         if best is None or (not np.isnan(score) and (np.isnan(best[2]) or score > best[2])):
             best, since = trials[-1], 0
@@ -472,13 +480,13 @@ def auto_image_classifier(spark: SparkSession, tables_dir: str, budget: int = 8,
             since += 1
         if early_stopping and since >= patience:
             break
-    chosen = best[0]
-    if not multi_label:
-        scoring.save_model(spark, best[3], f"{work_dir(spark)}/models", "flowers-auto", run_id, True)
+    models_root = f"{work_dir(spark)}/models"
+    if multi_label:
+        for name, model in zip(feat.FLOWER_CLASSES, best[3]):
+            scoring.save_model(spark, model, f"{models_root}/flowers-auto-{run_id}", name, 1, True)
     else:
-        for name, m in zip(feat.FLOWER_CLASSES, best[3]):
-            scoring.save_model(spark, m, f"{work_dir(spark)}/models/flowers-auto-{run_id}", name, 1, True)
-    return spark.createDataFrame([(t, k, s, t == chosen) for t, k, s, _ in trials],
+        scoring.save_model(spark, best[3], models_root, "flowers-auto", run_id, True)
+    return spark.createDataFrame([(t, k, s, t == best[0]) for t, k, s, _ in trials],
                                  "trial int, model_kind string, validation_au_prc double, chosen boolean")
 
 
