@@ -24,12 +24,18 @@ _LOCAL_BITS = 33
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute a small table once and cut its lineage with a reliable checkpoint
-    in the shared folder (``spark.checkpoint.dir``), so later branches that read
-    it several times do not recompute it from the large input."""
-    from tessera.session import work_dir
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute a table once and cut its lineage by writing it to a fresh folder under
+    the shared ``spark.checkpoint.dir`` and reading it back.
+
+    Later branches that read it several times then scan the written files
+    instead of recomputing it from the large input.  One write job computes
+    the table once (an eager ``checkpoint()`` of an unpersisted plan would
+    compute it twice).
+    """
+    from tessera.session import fresh_dir
+    path = fresh_dir(df.sparkSession, "cut")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
