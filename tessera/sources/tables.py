@@ -63,9 +63,17 @@ def export_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True,
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",", header: bool = True) -> DataFrame:
-    """Read files written by ``export_csv`` with a declared schema."""
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, sep: str = ",",
+             header: bool = True) -> DataFrame:
+    """Read files written by ``export_csv`` with a declared schema.
+
+    An unquoted empty field is null and a quoted one (``""``) is the empty
+    string.  The parser reports both as "" unless the null marker differs, so
+    reading uses a NUL character as the null marker: unquoted empty fields
+    come back as that marker and then as null, quoted ones as "".
+    """
     opts = csv_options(sep, header)
+    opts["nullValue"] = "\u0000"
     opts["emptyValue"] = ""
     return spark.read.schema(schema).options(**opts).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
 
@@ -104,8 +112,7 @@ def import_dataset(spark: SparkSession, source: DataFrame, path: str, reimport:
 def import_files(spark: SparkSession, paths: str | list[str], schema: StructType, path: str,
                  reimport: bool = False, sep: str = ",", header: bool = True) -> DataFrame:
     """Make a dataset at ``path`` from CSV files read with a declared schema (see ``import_dataset``)."""
-    source = spark.read.schema(schema).options(**csv_options(sep, header)).option("mode", "FAILFAST").csv(paths)
-    return import_dataset(spark, source, path, reimport)
+    return import_dataset(spark, read_csv(spark, paths, schema, sep, header), path, reimport)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:

@@ -140,3 +140,40 @@ def test_line_numbers_across_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert {(r.manifest_file.split("/")[-1], r.line_no): r.line for r in rows} == want
+
+
+def test_query_to_table_names_and_views(spark, tmp_path):
+    from tessera.sources.tables import query_to_table
+    view = query_to_table(spark, "SELECT 1 AS x")
+    assert spark.table(view).first().x == 1 and spark.catalog.tableExists(view)
+    name = query_to_table(spark, "SELECT 2 AS x", "stored_result", str(tmp_path / "stored"))
+    query_to_table(spark, "SELECT 3 AS x", "stored_result", str(tmp_path / "stored"))
+    assert [r.x for r in spark.table(name).collect()] == [3]
+
+
+def test_predict_table_destination(spark, tmp_path):
+    from tessera.operators.scoring import LinearScorer, predict_table
+    model = LinearScorer(intercept=0.0, expressions=["x"], weights=[1.0])
+    df = spark.createDataFrame([(1, 0.0), (2, 2.0)], "id int, x double")
+    none = predict_table(model, df, ["id"], 0.5, destination="")
+    assert {r.id: r.predicted_label for r in none.collect()} == {1: 1, 2: 1}
+    assert {r.id: r.predicted_label for r in predict_table(model, df, ["id"], 0.8).collect()} == {1: 0, 2: 1}
+    stored = predict_table(model, df, ["id"], 0.0, "scored_rows", str(tmp_path / "scored"))
+    assert stored.count() == 2 and spark.catalog.tableExists("scored_rows")
+
+
+def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
+    from tessera.sources.tables import export_csv, read_csv
+    # Made-up rows with delimiters, quotes, line breaks, spaces, empty text and nulls.
+    rows = [(1, 'a,b', ' lead', 'say "hi"'), (2, "line\nbreak", "", None), (3, None, "trail ", "x")]
+    df = spark.createDataFrame(rows, "id int, a string, b string, c string")
+    back = read_csv(spark, export_csv(df, str(tmp_path / "out")), df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_import_files_keeps_empty_text(spark, tmp_path):
+    from tessera.sources.tables import import_files
+    (tmp_path / "in.csv").write_text('id,name\n1,""\n2,\n')
+    schema = spark.createDataFrame([], "id long, name string").schema
+    rows = import_files(spark, str(tmp_path / "in.csv"), schema, str(tmp_path / "ds")).collect()
+    assert sorted((r.id, r.name) for r in rows) == [(1, ""), (2, None)]
