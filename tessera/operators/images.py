@@ -55,6 +55,14 @@ def decode_images(files: DataFrame, path_col: str = "path", content_col: str = "
     return map_rows(files, decode, schema, list(dict.fromkeys([*keep, path_col, content_col])))
 
 
+def decodable(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
+    """``path, decoded``: whether each file decodes, without returning its pixels."""
+    def check(row):
+        yield {"path": row[path_col], "decoded": png.decode_rgb(row[content_col]) is not None}
+
+    return map_rows(files, check, "path string, decoded boolean", [path_col, content_col], rows_per_batch=4096)
+
+
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(images, rejected)`` from ``decode_images`` output."""
     return decoded.where(F.col("decoded")).drop("decoded"), decoded.where(~F.col("decoded")).select("path")

@@ -321,7 +321,7 @@ def validate_class_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("imageGcsUri", "textContent").alias("uri"))
     image_paths = table(spark, tables_dir, "image_files").join(
         lines.select(F.col("imageGcsUri").alias("path")).distinct(), "path", "left_semi")
-    decoded = im.decode_images(image_paths).select("path", "decoded")
+    decoded = im.decodable(image_paths)
     texts = table(spark, tables_dir, "text_files").select("path", F.lit(True).alias("decoded"))
     files = decoded.unionByName(texts)
     firsts = lines.where(F.col("uri").isNotNull()).groupBy("uri").agg(
