@@ -1,11 +1,11 @@
 """Minimal PNG decoding to 8-bit RGB and encoding from RGB, with NumPy.
 
 Used per row inside Arrow-batched Spark tasks.  Decoding follows the PNG
-specification for non-interlaced images of every colour type: grey, RGB,
-palette, grey+alpha and RGBA, at bit depths 1-16.  Grey ``g`` becomes
-``(g, g, g)``, alpha is dropped without blending, 16-bit samples keep their
-high byte.  Truncated or corrupt files (bad chunk CRC, missing data or end
-chunk, failed inflate) decode to ``None``.  Interlaced files are not decoded.
+specification for every colour type (grey, RGB, palette, grey+alpha, RGBA) at
+bit depths 1-16, plain or Adam7-interlaced.  Grey ``g`` becomes ``(g, g, g)``,
+alpha is dropped without blending, 16-bit samples keep their high byte.
+Truncated or corrupt files (bad chunk CRC, missing data or end chunk, failed
+inflate) decode to ``None``.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# Adam7 passes: (first column, first row, column step, row step).
+_ADAM7 = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
 
 
 def _chunks(data: bytes):
@@ -72,6 +74,28 @@ def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
     return out
 
 
+def _samples(raw: np.ndarray, width: int, height: int, depth: int, channels: int, ctype: int):
+    """Unfiltered samples (height, width, channels) of one image or interlace pass, and
+    the number of bytes it used; ``(None, 0)`` when the data is short."""
+    bits = channels * depth
+    stride = (width * bits + 7) // 8
+    need = height * (stride + 1)
+    if raw.size < need:
+        return None, 0
+    plane = _unfilter(raw[:need].reshape(height, stride + 1), max(1, bits // 8))
+    if depth == 16:
+        return plane.reshape(height, width, channels * 2)[:, :, 0::2], need
+    if depth == 8:
+        return plane.reshape(height, width, channels), need
+    per_byte = 8 // depth
+    unpacked = np.unpackbits(plane, axis=1).reshape(height, stride * per_byte, depth)
+    weights = (1 << np.arange(depth - 1, -1, -1)).astype(np.uint8)
+    values = (unpacked * weights).sum(axis=2)[:, :width].astype(np.uint8)
+    if ctype == 0:
+        values = (values.astype(np.int32) * 255 // ((1 << depth) - 1)).astype(np.uint8)
+    return values.reshape(height, width, 1), need
+
+
 def decode_rgb(data: bytes | None) -> np.ndarray | None:
     """PNG bytes -> ``uint8`` array of shape (height, width, 3), or ``None``."""
     if not data or bytes(data[:8]) != SIGNATURE:
@@ -94,28 +118,26 @@ def decode_rgb(data: bytes | None) -> np.ndarray | None:
         if header is None or not idat or not ended:
             return None
         width, height, depth, ctype, _comp, _filt, interlace = header
-        if interlace != 0 or ctype not in _CHANNELS or width == 0 or height == 0:
+        if interlace not in (0, 1) or ctype not in _CHANNELS or width == 0 or height == 0:
             return None
         channels = _CHANNELS[ctype]
-        bits = channels * depth
-        stride = (width * bits + 7) // 8
         raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
-        need = height * (stride + 1)
-        if raw.size < need:
-            return None
-        plane = _unfilter(raw[:need].reshape(height, stride + 1), max(1, bits // 8))
-        if depth == 16:
-            samples = plane.reshape(height, width, channels * 2)[:, :, 0::2]
-        elif depth == 8:
-            samples = plane.reshape(height, width, channels)
+        if interlace == 0:
+            samples, used = _samples(raw, width, height, depth, channels, ctype)
         else:
-            per_byte = 8 // depth
-            unpacked = np.unpackbits(plane, axis=1).reshape(height, stride * per_byte, depth)
-            weights = (1 << np.arange(depth - 1, -1, -1)).astype(np.uint8)
-            values = (unpacked * weights).sum(axis=2)[:, :width].astype(np.uint8)
-            if ctype == 0:
-                values = (values.astype(np.int32) * 255 // ((1 << depth) - 1)).astype(np.uint8)
-            samples = values.reshape(height, width, 1)
+            samples = np.zeros((height, width, channels), dtype=np.uint8)
+            used = 0
+            for x0, y0, dx, dy in _ADAM7:
+                pw, ph = (width - x0 + dx - 1) // dx, (height - y0 + dy - 1) // dy
+                if pw <= 0 or ph <= 0:
+                    continue
+                part, n = _samples(raw[used:], pw, ph, depth, channels, ctype)
+                if part is None:
+                    return None
+                samples[y0::dy, x0::dx] = part
+                used += n
+        if samples is None:
+            return None
         if ctype == 3:
             if palette is None or samples.max(initial=0) >= len(palette):
                 return None

@@ -294,3 +294,29 @@ def test_binned_area_on_clustered_scores(spark):
     exact = M.area_under_roc(rows).first().au_roc
     approx = M.area_under_roc_binned(rows).first().au_roc
     assert abs(approx - exact) / exact < 0.02
+
+
+# Made-up interlaced PNGs, built pass by pass, to check Adam7 decoding.
+def _interlaced_png(img: np.ndarray) -> bytes:
+    passes = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+    out = bytearray()
+    for x0, y0, dx, dy in passes:
+        sub = img[y0::dy, x0::dx]
+        if sub.size == 0:
+            continue
+        for row in sub:
+            out.append(0)
+            out += row.tobytes()
+
+    def chunk(k, b):
+        return struct.pack(">I", len(b)) + k + b + struct.pack(">I", zlib.crc32(k + b) & 0xFFFFFFFF)
+
+    hdr = struct.pack(">IIBBBBB", img.shape[1], img.shape[0], 8, 2, 0, 0, 1)
+    return png.SIGNATURE + chunk(b"IHDR", hdr) + chunk(b"IDAT", zlib.compress(bytes(out))) + chunk(b"IEND", b"")
+
+
+@pytest.mark.parametrize("shape", [(9, 11), (5, 7), (1, 1), (2, 3)])
+def test_interlaced_png(shape):
+    rng = np.random.default_rng(7)
+    img = rng.integers(0, 256, (*shape, 3), dtype=np.uint8)
+    assert np.array_equal(png.decode_rgb(_interlaced_png(img)), img)
