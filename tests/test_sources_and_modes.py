@@ -177,3 +177,28 @@ def test_import_files_keeps_empty_text(spark, tmp_path):
     schema = spark.createDataFrame([], "id long, name string").schema
     rows = import_files(spark, str(tmp_path / "in.csv"), schema, str(tmp_path / "ds")).collect()
     assert sorted((r.id, r.name) for r in rows) == [(1, ""), (2, None)]
+
+
+def test_strict_modes_fail(spark, tables_dir):
+    from tessera.operators.features import index_labels
+    from tessera.operators.images import mask_vocabulary
+    from tessera.operators.metrics import metric_lookup
+    from tessera.plans.images import colors_to_classes
+    from tessera.sources.catalog import table
+    manifest = table(spark, tables_dir, "class_manifest")
+    indexed, rejected = index_labels(manifest)
+    assert rejected.count() > 0 and indexed.count() + rejected.count() == manifest.count()
+    with pytest.raises(Exception):
+        index_labels(manifest, strict=True)[0].collect()
+    with pytest.raises(Exception):
+        metric_lookup(table(spark, tables_dir, "run_metrics"), table(spark, tables_dir, "models"),
+                      "noSuchMetric", strict=True).collect()
+    lenient = colors_to_classes(spark, tables_dir)
+    assert lenient.count() > 0
+    names = {r.class_name for r in table(spark, tables_dir, "mask_manifest").select(
+        F.explode(F.transform(F.coalesce("maskAnnotation", "segmentationAnnotation")["annotationSpecColors"],
+                              lambda e: e["displayName"])).alias("class_name")).collect()}
+    training = {r.class_name for r in mask_vocabulary(table(spark, tables_dir, "mask_manifest")).collect()}
+    if names - training:
+        with pytest.raises(ValueError):
+            colors_to_classes(spark, tables_dir, strict=True)
