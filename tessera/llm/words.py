@@ -52,7 +52,8 @@ def _long(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words, np.array([len(words)])
 
 
-def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all characters of the texts, and start, end and row of every word."""
     ends = np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     codes = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
     values = _folded()[codes]
@@ -64,10 +65,34 @@ def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     cuts = ends[:-1][(ends[:-1] > 0) & (ends[:-1] < len(codes))]
     cuts = np.unique(cuts[inside[cuts] & inside[cuts + 1]])
     starts, stops = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([stops, cuts]))
-    rows = np.searchsorted(ends, starts, side="right")
+    return values, starts, stops, np.searchsorted(ends, starts, side="right")
+
+
+def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    values, starts, stops, rows = _spans(texts)
     return span_hashes(values, starts, stops), np.bincount(rows, minlength=len(texts))
 
 
+def term_hashes(texts: pa.Array, prefixes: tuple[int, ...], known: np.ndarray | None = None
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of every word, and of the first letters of every word longer than each prefix length.
+
+    ``known`` is a table over the hashes' leading bits; terms whose entry is false are left out.
+    """
+    found, owners, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    for part in text_slices(texts):
+        values, starts, stops, rows = _spans(part)
+        for size in (None, *prefixes):
+            long = slice(None) if size is None else stops - starts > size
+            ends = stops[long] if size is None else starts[long] + size
+            terms = span_hashes(values, starts[long], ends)
+            keep = slice(None) if known is None else known[terms >> np.uint64(65 - len(known).bit_length())]
+            found.append(terms[keep])
+            owners.append(rows[long][keep] + at)
+        at += len(part)
+    return np.concatenate(found), np.concatenate(owners)
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` words of one or more texts laid end to end."""
     n = len(words) - size + 1
