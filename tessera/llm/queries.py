@@ -6,10 +6,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.llm.decontamination import benchmark_overlap
 from tessera.llm.exact_dedup import exact_duplicates
+from tessera.llm.html_text import main_texts
 from tessera.llm.mixing import mix_sources
+from tessera.llm.near_dedup import near_duplicates
 from tessera.llm.token_files import token_file_index
+from tessera.llm.toxicity import THRESHOLD, toxicity_scores
 from tessera.llm.warc import archive_pages
 
 END_ID = 2
@@ -42,3 +47,33 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to WARC archives and list the records read back."""
     return archive_pages(spark, table(spark, tables_dir, "pages")).drop("payload")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates of each document, and which one of each class stays."""
+    return near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, and which items."""
+    return benchmark_overlap(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return main_texts(table(spark, tables_dir, "pages"))
+
+
+HELD_OUT = F.expr("crc32(cast(doc_id as string)) % 3 = 1")
+
+
+def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labels that models may learn from; a third of all keys is held out for measuring them."""
+    return table(spark, tables_dir, "labels").where(~HELD_OUT)
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, with the labelled examples behind it."""
+    scores = toxicity_scores(table(spark, tables_dir, "documents"), training_labels(spark, tables_dir))
+    return scores.select("doc_id", HELD_OUT.alias("held_out"), "score",
+                         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "evidence")
