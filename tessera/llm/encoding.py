@@ -23,7 +23,8 @@ from tessera.llm.hashing import BASES, mix, span_hashes
 
 SPACE, LETTER, NUMBER, OTHER = 0, 1, 2, 3
 SLICE_BYTES = 1 << 20
-CACHE_ENTRIES = 3_000_000
+CACHE_ENTRIES = 2_000_000
+JOINED_PRETOKENS = 20_000
 _WORD_GAP = re.compile(r"[^\W\d_] [^\W\d_]")
 
 
@@ -104,21 +105,34 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.keys, self.checks = np.empty(0, np.uint64), np.empty(0, np.uint64)
-        self.starts, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.starts, self.lengths = np.empty(0, np.int32), np.empty(0, np.int32)
         self.flat = np.empty(0, np.uint32)
 
     def _learn(self, keys, checks, pretokens) -> None:
         """Encode new pre-tokens (keys ascending) with the library and merge them into the sorted cache."""
-        ids = [e.ids for e in self.tokenizer.encode_batch(pretokens, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        starts = len(self.flat) + np.cumsum(lengths) - lengths
-        self.flat = np.concatenate([self.flat, np.fromiter((x for e in ids for x in e), np.uint32, int(lengths.sum()))])
+        spaced = np.array([p[0] == " " and not p.isspace() for p in pretokens])
+        order = np.concatenate([np.flatnonzero(spaced), np.flatnonzero(~spaced)])
+        parts = [self._joined([pretokens[i] for i in order[at:min(at + JOINED_PRETOKENS, int(spaced.sum()))]])
+                 for at in range(0, int(spaced.sum()), JOINED_PRETOKENS)]
+        parts.append(self._plain([pretokens[i] for i in order[int(spaced.sum()):]]))
+        lengths, starts = np.empty(len(order), np.int32), np.empty(len(order), np.int32)
+        lengths[order] = np.concatenate([n for _, n in parts])
+        starts[order] = len(self.flat) + np.cumsum(lengths[order]) - lengths[order]
+        self.flat = np.concatenate([self.flat, *(ids for ids, _ in parts)])
         at = np.searchsorted(self.keys, keys)
         self.keys = np.insert(self.keys, at, keys)
         self.checks = np.insert(self.checks, at, checks)
         self.starts = np.insert(self.starts, at, starts)
         self.lengths = np.insert(self.lengths, at, lengths)
 
+    def _joined(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and lengths of pre-tokens that begin with a space, encoded as one text: that space keeps them apart."""
+        found = self.tokenizer.encode("".join(pretokens), add_special_tokens=False)
+        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(pretokens))
+        if len(counts) != len(pretokens) or not counts.all():
+            return self._plain(pretokens)
+        return np.array(found.ids, np.uint32), counts
+
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))

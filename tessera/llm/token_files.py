@@ -30,6 +30,8 @@ from tessera.sources.files import write_files
 
 MAGIC = b"TOK1"
 FILE_IDS = 4_000_000
+#: Documents encoded at a time, which bounds a task's memory for ids.
+ROWS = 1000
 #: Lengths in bytes of the four ranks behind every control byte.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
@@ -82,7 +84,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int | None =
     def run(batches):
         enc = encoder(tokenizer_path)
         width = "<u2" if max(enc.tokenizer.get_vocab_size(), end_id or 0) <= 1 << 16 else "<u4"
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
             ids, counts = enc.encode(batch.column(1))
             if end_id is not None:
                 ids = np.insert(ids, np.cumsum(counts), end_id)
@@ -106,7 +108,7 @@ def rank_ids(encoded: DataFrame) -> np.ndarray:
     """Ids by falling frequency, ties by id.  The result is as long as the vocabulary in use."""
     def count(batches):
         total = np.zeros(1, np.int64)
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
             found = np.bincount(_ids(batch.column(1), sum(batch.column(0).to_pylist())))
             longer, other = (total, found) if len(total) >= len(found) else (found, total)
             longer = longer.copy()
@@ -198,6 +200,7 @@ def token_file_index(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
                      folder: str | None = None) -> DataFrame:
     """Encode all documents, write the files to ``folder`` and list what the files hold per document."""
     folder = folder or fresh_dir(spark, "token-files")
-    encoded = checkpointed(encode_documents(docs, tokenizer_path, end_id))
-    write_token_files(encoded, folder)
+    held = fresh_dir(spark, "encoded")
+    encode_documents(docs, tokenizer_path, end_id).write.option("compression", "zstd").parquet(held)
+    write_token_files(spark.read.parquet(held), folder)
     return read_token_files(spark, folder).withColumnRenamed("key", "doc_id")
