@@ -159,7 +159,7 @@ def _named(tag: str, attributes: str) -> str:
             for word in value.split():
                 if COMMENTS.search(word):
                     return "comments"
-                if tag not in ARTICLE and ASIDE_NAMES.search(word):
+                if tag not in ARTICLE and ASIDE_NAMES.search(word) and not word.startswith(("with-", "has-", "no-")):
                     return "name"
     return ""
 

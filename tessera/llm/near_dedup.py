@@ -9,10 +9,11 @@ diagonal band, and the longest run of pairs in order, over all shingles of
 both, is their similarity.  The band is as wide as a pair above the threshold
 can need, so it loses nothing.
 
-Sketch groups may be huge.  All members are first compared with the group's
-first text only.  Groups that still hold unconnected texts go on with twice as
-many texts to compare against each time, until every group is one class or all
-its members have been compared.
+Sketch groups may be huge, so their pairs are never listed.  All members are first
+compared with the group's first text.  In groups that still hold unconnected
+texts each member is then compared with its next few neighbours, if they are of another
+class, in a new random order each turn, until a turn finds no link.  Every turn's work is
+linear in the groups' sizes, and similar texts meet in several groups.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ SIMILARITY = 0.8
 #: (sketches, shingles in each, largest number of shingles of a text): fewer shingles per sketch find
 #: more pairs and are needed for short texts only.  At similarity 0.8 a pair is missed about once in a thousand.
 PLANS = ((60, 10, None), (24, 3, 80))
+NEIGHBOURS = 4
 _SPREAD = 6.0
 
 
@@ -185,28 +187,30 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     candidates = checkpointed(groups.select("key").distinct())
     texts = checkpointed(map_batches(source.join(candidates, "key", "left_semi").dropDuplicates(["key"]), words,
                                      "key long, words binary"))
-    pairs = groups.where("key > first").select(F.col("key").alias("a"), F.col("first").alias("b")).distinct()
-    links, compared, width = checkpointed(_similar(pairs, texts, threshold)), 1, 1
-    labels = connected_components(links)
+    pairs = checkpointed(groups.where("key > first").select(F.col("key").alias("a"), F.col("first").alias("b")).distinct())
+    labels = connected_components(checkpointed(_similar(pairs, texts, threshold)))
+    tried, turn = pairs, 0
     while True:
         classed = groups.select("sketch", "key").join(labels.withColumnRenamed("node", "key"), "key", "left").select(
             "sketch", "key", F.coalesce("root", "key").alias("root"))
-        mixed = classed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                              F.count(F.lit(1)).alias("n")).where(F.col("low") < F.col("high"))
-        open_groups = checkpointed(classed.join(mixed.where(F.col("n") > compared + 1).select("sketch"), "sketch")
-                                   .withColumn("place", F.row_number().over(Window.partitionBy("sketch").orderBy("key"))))
-        if open_groups.isEmpty():
+        mixed = classed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        order = Window.partitionBy("sketch").orderBy(F.xxhash64("key", F.lit(turn)), "key")
+        me = F.struct("key", "root")
+        pairs = (classed.join(mixed.select("sketch"), "sketch")
+                 .select(me.alias("me"), F.array(*[F.lag(me, i + 1).over(order) for i in range(NEIGHBOURS)]).alias("others"))
+                 .select("me", F.explode(F.filter("others", lambda x: x["root"] != F.col("me.root"))).alias("other"))
+                 .select(F.greatest("me", "other").alias("x"), F.least("me", "other").alias("y"))
+                 .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b"))
+                 .distinct())
+        pairs = checkpointed(pairs.join(tried, ["a", "b"], "left_anti"))
+        more = checkpointed(_similar(pairs, texts, threshold).join(pairs, ["a", "b"])
+                            .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct())
+        if more.isEmpty():
             break
-        width *= 2
-        against = open_groups.where((F.col("place") > compared) & (F.col("place") <= compared + width)).select(
-            "sketch", F.col("key").alias("b"), F.col("root").alias("root_b"), F.col("place").alias("place_b"))
-        pairs = (open_groups.join(against, "sketch").where((F.col("place") > F.col("place_b")) & (F.col("root") != F.col("root_b")))
-                 .select(F.col("key").alias("a"), "b").distinct())
-        more = checkpointed(_similar(pairs, texts, threshold))
-        compared += width
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            labels = connected_components(links)
+        merged = connected_components(more)
+        labels = checkpointed(labels.join(merged.select(F.col("node").alias("root"), F.col("root").alias("new_root")), "root", "left")
+                              .select("node", F.coalesce("new_root", "root").alias("root")).unionByName(merged))
+        tried, turn = tried.unionByName(pairs.select("a", "b")), turn + 1
     classes = prints.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
         "print", F.coalesce("root", "leader").alias("class_id"))
     out = rows.select("key", "print", worded.alias("worded")).join(classes, "print", "left").select(

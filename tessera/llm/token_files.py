@@ -27,6 +27,7 @@ from tessera.llm.batches import map_batches
 from tessera.llm.encoding import encoder
 from tessera.session import fresh_dir
 from tessera.sources.files import write_files
+from tessera.sources.fs import exists
 
 MAGIC = b"TOK1"
 FILE_IDS = 4_000_000
@@ -175,9 +176,12 @@ def write_token_files(encoded: DataFrame, folder: str, file_ids: int = FILE_IDS)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``key, start, n_tokens, ids`` (array of long) would be large; this returns each document's
-    ``key``, its first position ``start`` in the whole corpus, ``n_tokens`` and ``ids_crc32``, the
-    unsigned CRC-32 of its ids as little-endian unsigned 32-bit integers, all computed from the files."""
+    """``key, start, n_tokens, ids_crc32`` of every document, computed from the files' contents.
+
+    ``start`` is the number of ids of all documents before it, and ``ids_crc32`` the unsigned
+    CRC-32 of its ids as little-endian unsigned 32-bit integers.  A missing folder, as an empty
+    corpus leaves it, has no documents.
+    """
     def run(batches):
         for batch in batches:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -187,6 +191,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 crc = [zlib.crc32(data[4 * (e - c):4 * e]) for e, c in zip(ends.tolist(), counts.tolist())]
                 yield {"file": [path] * len(keys), "key": keys, "before": ends - counts, "n_tokens": counts, "ids_crc32": crc}
 
+    if not exists(spark, folder):
+        return spark.createDataFrame([], "key long, start long, n_tokens long, ids_crc32 long")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.tok").load(folder)
     docs = checkpointed(map_batches(files.select(F.element_at(F.split("path", "/"), -1), "content"), run,
                                     "file string, key long, before long, n_tokens long, ids_crc32 long"))

@@ -24,6 +24,7 @@ from tessera.functions.ordering import checkpointed
 from tessera.llm.batches import map_batches
 from tessera.session import fresh_dir
 from tessera.sources.files import write_files
+from tessera.sources.fs import exists
 
 DICTIONARY_FRAME = 0x184D2A5D
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -152,9 +153,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 if rows:
                     yield dict(zip(names, zip(*rows)))
 
+    schema = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, "
+              "payload binary")
+    if not exists(spark, folder):
+        return spark.createDataFrame([], schema)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
-    return map_batches(files.select("content"), run, "page_id long, url string, payload_bytes long, payload_digest string, "
-                                                     "record_type string, refers_to long, payload binary")
+    return map_batches(files.select("content"), run, schema)
 
 
 def archive_pages(spark: SparkSession, pages: DataFrame, folder: str | None = None) -> DataFrame:
