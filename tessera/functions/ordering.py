@@ -88,8 +88,9 @@ def global_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Seque
     spark = df.sparkSession
     n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     keys = [*group_cols, *order_cols]
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_mid", F.monotonically_increasing_id())
+    # Written once: a second range partitioning would sample other bounds and number other rows.
+    ranged = (checkpointed(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                           .withColumn("_mid", F.monotonically_increasing_id()))
               .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
     counts = ranged.groupBy("_part", *group_cols).agg(

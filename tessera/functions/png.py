@@ -38,6 +38,8 @@ def _chunks(data: bytes):
 
 def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
     """Undo the per-row filters (None, Sub, Up, Average, Paeth)."""
+    if (rows[:, 0] > 2).any():
+        return _unfilter_diagonally(rows, bpp)
     h, stride = rows.shape[0], rows.shape[1] - 1
     out = np.zeros((h, stride), dtype=np.uint8)
     prev = np.zeros(stride, dtype=np.int32)
@@ -52,21 +54,6 @@ def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
             cur = cur.reshape(-1)[:stride] & 255
         elif kind == 2:
             cur = (line + prev) & 255
-        elif kind in (3, 4):
-            cur = np.zeros(stride, dtype=np.int32)
-            for i in range(0, stride, bpp):
-                a = cur[i - bpp:i] if i >= bpp else np.zeros(min(bpp, stride - i), np.int32)
-                j = slice(i, min(i + bpp, stride))
-                b = prev[j]
-                a = a[:b.size]
-                if kind == 3:
-                    cur[j] = (line[j] + ((a + b) >> 1)) & 255
-                else:
-                    c = prev[i - bpp:i][:b.size] if i >= bpp else np.zeros(b.size, np.int32)
-                    p = a + b - c
-                    pa, pb, pc = np.abs(p - a), np.abs(p - b), np.abs(p - c)
-                    pred = np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))
-                    cur[j] = (line[j] + pred) & 255
         else:
             raise ValueError("bad filter type")
         out[y] = cur
@@ -74,6 +61,26 @@ def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
     return out
 
 
+def _unfilter_diagonally(rows: np.ndarray, bpp: int) -> np.ndarray:
+    """Undo any filters along diagonals, whose pixels need only pixels of earlier diagonals."""
+    kinds, h = rows[:, 0], len(rows)
+    if (kinds > 4).any():
+        raise ValueError("bad filter type")
+    data = rows[:, 1:].reshape(h, -1, bpp).astype(np.int32)
+    w = data.shape[1]
+    out = np.zeros((h + 1, w + 1, bpp), np.int32)
+    for t in range(h + w - 1):
+        y = np.arange(max(0, t - w + 1), min(h, t + 1))
+        x = t - y
+        left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        p = left + up - corner
+        pa, pb, pc = np.abs(p - left), np.abs(p - up), np.abs(p - corner)
+        paeth = np.where((pa <= pb) & (pa <= pc), left, np.where(pb <= pc, up, corner))
+        guess = np.choose(kinds[y][:, None], [np.zeros_like(left), left, up, (left + up) >> 1, paeth])
+        out[y + 1, x + 1] = (data[y, x] + guess) & 255
+    return out[1:, 1:].reshape(h, -1).astype(np.uint8)
+
+
 def _samples(raw: np.ndarray, width: int, height: int, depth: int, channels: int, ctype: int):
     """Unfiltered samples (height, width, channels) of one image or interlace pass, and
     the number of bytes it used; ``(None, 0)`` when the data is short."""

@@ -10,7 +10,7 @@ from tessera.operators import images as im
 from tessera.operators import metrics as M
 from tessera.operators import splits
 from tessera.operators.features import FLOWER_CLASSES, SNIPPET_CLASSES, first_annotation
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, write_rejected
 from tessera.sources.catalog import table
 from tessera.sources.manifests import mask_annotation
 
@@ -29,7 +29,8 @@ def decoded_files(spark: SparkSession, tables_dir: str, prefix: str | None = Non
 
 def decode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every image file that decodes, as 8-bit RGB pixel rows."""
-    images, _rejected = im.split_decoded(decoded_files(spark, tables_dir))
+    images, rejected = im.split_decoded(decoded_files(spark, tables_dir))
+    write_rejected(rejected.select("path"), "decode_images")
     return images
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import features as feat
 from tessera.operators import splits
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, write_rejected
 from tessera.sources import manifests as mf
 from tessera.sources.catalog import table
 
@@ -32,7 +32,8 @@ SELECT manifest_file, line_no, coalesce(imageGcsUri, textContent) AS uri,
 
 def index_labels(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """0-based class index of each line's label in its class list; unknown labels are rejected."""
-    indexed, _rejected = feat.index_labels(_class_manifest(spark, tables_dir), strict)
+    indexed, rejected = feat.index_labels(_class_manifest(spark, tables_dir), strict)
+    write_rejected(rejected, "index_labels")
     return indexed.select("manifest_file", "line_no", "label", "label_index")
 
 
@@ -104,7 +105,8 @@ FROM class_manifest WHERE imageGcsUri IS NOT NULL"""
 
 def import_box_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One item per image with its sorted valid boxes and the count of rejected lines."""
-    items, _quarantine = mf.import_box_manifest(table(spark, tables_dir, "box_manifest"))
+    items, quarantine = mf.import_box_manifest(table(spark, tables_dir, "box_manifest"))
+    write_rejected(quarantine, "import_box_manifest")
     return items
 
 
@@ -158,8 +160,10 @@ LEFT JOIN text_files t ON c.imageGcsUri IS NULL AND t.path = c.textContent"""
 
 def assemble_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled flower lines paired with their image files."""
-    examples, _orphans, _unlabelled = feat.assemble_examples(
+    examples, orphans, unlabelled = feat.assemble_examples(
         _class_manifest(spark, tables_dir), table(spark, tables_dir, "image_files"))
+    write_rejected(orphans, "assemble_examples/lines_without_file")
+    write_rejected(unlabelled, "assemble_examples/files_without_line")
     return examples
 
 

@@ -7,6 +7,8 @@ store, and scoring with a fixed-weight session model.
 
 from __future__ import annotations
 
+import hashlib
+
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.operators import features as feat
 from tessera.operators import scoring
 from tessera.operators import splits
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, store_dir
 from tessera.sources import tables
 from tessera.sources.catalog import table
 
@@ -200,7 +202,7 @@ EXPORT_FORMATS_SQL = "SELECT * FROM predictions"
 def import_tabular(spark: SparkSession, tables_dir: str, reimport: bool = False) -> DataFrame:
     """Make the specimen dataset once; a second import reuses it."""
     src = _specimens(spark, tables_dir)
-    path = fresh_dir(spark, "datasets") + "/specimens"
+    path = f"{store_dir(spark)}/datasets/imported-specimens-{hashlib.md5(tables_dir.encode()).hexdigest()[:12]}"
     tables.import_dataset(spark, src, path, reimport)
     return tables.import_dataset(spark, src, path, reimport)
 

@@ -33,7 +33,7 @@ from tessera.operators import training as tr
 from tessera.operators.gates import compare_to_incumbent, meets_minimums
 from tessera.plans import images as image_plans
 from tessera.plans.tabular import EVALUATION, SCORING, TRAINING
-from tessera.session import fresh_dir, work_dir
+from tessera.session import fresh_dir, store_dir
 from tessera.sources import tables
 from tessera.sources.catalog import table
 
@@ -48,9 +48,9 @@ def new_run_id() -> str:
 
 
 def write_reports(spark: SparkSession, job: str, run_id: str, reports: dict[str, DataFrame]) -> str:
-    """Write each report to ``<work>/reports/<job>/<name>``, partitioned by run id;
+    """Write each report to ``<store>/reports/<job>/<name>``, partitioned by run id;
     other runs' partitions stay untouched."""
-    root = f"{work_dir(spark)}/reports/{job}"
+    root = f"{store_dir(spark)}/reports/{job}"
     for name, df in reports.items():
         tables.write_partitioned(df.withColumn("run_id", F.lit(run_id)), f"{root}/{name}", "run_id")
     return root
@@ -99,7 +99,7 @@ def session_purchase_model(spark: SparkSession, tables_dir: str, destination: st
     """
     run_id = "sessions-" + hashlib.md5(tables_dir.encode()).hexdigest()[:12]
     model = fit_session_model(spark, tables_dir)
-    scoring.save_model(spark, model, f"{work_dir(spark)}/models", "session-purchase", run_id, replace=True)
+    scoring.save_model(spark, model, f"{store_dir(spark)}/models", "session-purchase", run_id, replace=True)
     evaluated = _binary_scored(model, _sessions(spark, tables_dir, EVALUATION))
     write_reports(spark, "session_purchase_model", run_id, session_reports(evaluated))
     rows = _sessions(spark, tables_dir, SCORING)
@@ -115,7 +115,7 @@ def session_purchase_model(spark: SparkSession, tables_dir: str, destination: st
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the session logistic model and score every evaluation row."""
     model = fit_session_model(spark, tables_dir)
-    scoring.save_model(spark, model, f"{work_dir(spark)}/models", "session-logistic", new_run_id(), replace=True)
+    scoring.save_model(spark, model, f"{store_dir(spark)}/models", "session-logistic", new_run_id(), replace=True)
     return _binary_scored(model, _sessions(spark, tables_dir, EVALUATION))
 
 
@@ -144,7 +144,7 @@ def train_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                    F.concat(F.lit("fpr@"), F.col("threshold").cast("string")).alias("name"),
                    F.col("false_positive_rate").alias("value")))
     out = metric_rows.unionByName(confusion).unionByName(roc_rows)
-    scoring.save_model(spark, model, f"{work_dir(spark)}/models", "session-report", run_id, replace=True)
+    scoring.save_model(spark, model, f"{store_dir(spark)}/models", "session-report", run_id, replace=True)
     write_reports(spark, "train_and_report", run_id, {"report": out})
     return out
 
@@ -229,7 +229,7 @@ def auto_tabular(spark: SparkSession, tables_dir: str, task: str = "classificati
         test_metric = results[chosen][0].transform(rows.where(F.col("split") == "test")).agg(
             F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("value")).withColumn(
             "metric", F.lit("meanAbsoluteError"))
-    scoring.save_model(spark, results[chosen][0], f"{work_dir(spark)}/models", f"specimens-{task}", run_id, True)
+    scoring.save_model(spark, results[chosen][0], f"{store_dir(spark)}/models", f"specimens-{task}", run_id, True)
     write_reports(spark, "auto_tabular", run_id, {"test_metrics": test_metric})
     return spark.createDataFrame([(k, v[1], k == chosen) for k, v in results.items()],
                                  "model_kind string, validation_score double, chosen boolean")
@@ -241,7 +241,7 @@ def specimen_auto_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_id = new_run_id()
     src = table(spark, tables_dir, "specimens")
     digest = hashlib.md5(tables_dir.encode()).hexdigest()[:12]
-    dataset_path = f"{work_dir(spark)}/datasets/specimens-{digest}"
+    dataset_path = f"{store_dir(spark)}/datasets/specimens-{digest}"
     dataset = tables.import_dataset(spark, src, dataset_path, reimport=False)
     rows = specimen_rows(dataset).where(F.col("target").isNotNull())
     candidates = {
@@ -257,7 +257,7 @@ def specimen_auto_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = results[chosen][0]
     full = PipelineModel(stages=[*model.stages, IndexToString(inputCol="prediction", outputCol="predicted_species",
                                                               labels=labeler.labels)])
-    scoring.save_model(spark, full, f"{work_dir(spark)}/models", "specimens-species", run_id, True)
+    scoring.save_model(spark, full, f"{store_dir(spark)}/models", "specimens-species", run_id, True)
     write_reports(spark, "specimen_auto_model", run_id, {"candidates": spark.createDataFrame(
         [(k, v[1], k == chosen) for k, v in results.items()],
         "model_kind string, validation_accuracy double, chosen boolean")})
@@ -388,7 +388,7 @@ def train_image_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_id = new_run_id()
     items = flower_items(spark, tables_dir)
     model = fit_image_classifier(items.where(F.col("split") == "training"))
-    scoring.save_model(spark, model, f"{work_dir(spark)}/models", "flowers-softmax", run_id, True)
+    scoring.save_model(spark, model, f"{store_dir(spark)}/models", "flowers-softmax", run_id, True)
     write_reports(spark, "train_image_classifier", run_id,
                   {"history": tr.history_rows(spark, tr.objective_history(model))})
     scored = score_images(model, items.where(F.col("split") == "test"))
@@ -403,7 +403,7 @@ def flower_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                                                       F.col("line_no")))
     batched = splits.assign_batches(splits.seeded_shuffle(train, "_key", "42", 0), 16)
     model = fit_image_classifier(batched)
-    scoring.save_model(spark, model, f"{work_dir(spark)}/models", "flowers-classifier", run_id, True)
+    scoring.save_model(spark, model, f"{store_dir(spark)}/models", "flowers-classifier", run_id, True)
     scored = score_images(model, items.where(F.col("split") == "test"))
     reports = image_reports(spark, scored, model)
     write_reports(spark, "flower_classifier_job", run_id, {"test_metrics": reports["test_metrics"]})
@@ -480,7 +480,7 @@ def auto_image_classifier(spark: SparkSession, tables_dir: str, budget: int = 8,
             since += 1
         if early_stopping and since >= patience:
             break
-    models_root = f"{work_dir(spark)}/models"
+    models_root = f"{store_dir(spark)}/models"
     if multi_label:
         for name, model in zip(feat.FLOWER_CLASSES, best[3]):
             scoring.save_model(spark, model, f"{models_root}/flowers-auto-{run_id}", name, 1, True)
@@ -509,7 +509,7 @@ def threshold_promote(spark: SparkSession, tables_dir: str, minimums: dict | Non
                                                           minimums))
     passed = bool(decided.first()["passed"])
     if passed:
-        scoring.save_model(spark, model, f"{work_dir(spark)}/exported", "flowers-promoted", run_id, True)
+        scoring.save_model(spark, model, f"{store_dir(spark)}/exported", "flowers-promoted", run_id, True)
     return decided.withColumn("promoted", F.lit(passed))
 
 
@@ -534,7 +534,7 @@ def image_train_gate_export(spark: SparkSession, tables_dir: str, family: str =
     row = decided.first()
     passed = bool(row["passed"])
     if passed:
-        scoring.save_model(spark, model, f"{work_dir(spark)}/exported", family, run_id, True)
+        scoring.save_model(spark, model, f"{store_dir(spark)}/exported", family, run_id, True)
     return spark.createDataFrame([(row["challenger_metric"], row["incumbent_metric"], passed, passed)],
                                  "challenger_metric double, incumbent_metric double, passed boolean, "
                                  "exported boolean")
@@ -578,7 +578,7 @@ def predict_language(model: PipelineModel, texts: DataFrame) -> DataFrame:
 def train_text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the snippet language model and predict every non-training item."""
     model = fit_text_model(spark, tables_dir)
-    scoring.save_model(spark, model, f"{work_dir(spark)}/models", "snippets-language", new_run_id(), True)
+    scoring.save_model(spark, model, f"{store_dir(spark)}/models", "snippets-language", new_run_id(), True)
     items = snippet_items(spark, tables_dir).where(F.col("u") >= 0.8)
     return predict_language(model, items).select("path", "predicted")
 
@@ -725,20 +725,13 @@ def leaf_items(spark: SparkSession, tables_dir: str):
     return materialize(spark, items, "leaf-items"), vocab, rejected
 
 
-def fit_pixel_model(train_pixels: DataFrame, n_classes: int) -> PipelineModel:
-    """Multinomial logistic regression over pixel features."""
-    rows = tr.with_vector(train_pixels.select("features", "label")).select(
-        "features", tr.nominal_label("label", n_classes).alias("label"))
-    return Pipeline(stages=[tr.softmax_classifier(max_iter=100, reg_param=1e-4)]).fit(rows)
-
-
 def train_pixel_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-pixel classifier of leaf photos; a predicted class mask for every test item."""
     items, vocab, _ = leaf_items(spark, tables_dir)
     n_classes = vocab.agg(F.max("class_id")).first()[0] + 1
     weighted = materialize(spark, pixel_feature_counts(items.where(F.col("split") == "training")), "leaf-pixels")
     model = fit_pixel_model(weighted, n_classes)
-    scoring.save_model(spark, model, f"{work_dir(spark)}/models", "leaves-pixels", new_run_id(), True)
+    scoring.save_model(spark, model, f"{store_dir(spark)}/models", "leaves-pixels", new_run_id(), True)
     return segment_images(items.where(F.col("split") == "test"), model, ["image_uri", "height", "width"])
 
 
@@ -765,5 +758,5 @@ def leaf_segmentation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "history": tr.history_rows(spark, tr.objective_history(model)),
         "test_metrics": accuracy,
         "rejected": rejected})
-    scoring.save_model(spark, model, f"{work_dir(spark)}/models", "leaves-segmentation", run_id, True)
+    scoring.save_model(spark, model, f"{store_dir(spark)}/models", "leaves-segmentation", run_id, True)
     return per_class.select("class_name", "precision", "recall", "f1_score", "support")

@@ -49,6 +49,24 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def store_dir(spark: SparkSession) -> str:
+    """The folder for datasets, models and reports that later sessions use again.
+
+    It is the setting ``spark.tessera.storeDir`` or else a folder in the SQL
+    warehouse.  Unlike ``work_dir`` it is the same in every session.
+    """
+    default = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tessera"
+    return spark.conf.get("spark.tessera.storeDir", default).rstrip("/")
+
+
+def write_rejected(df, job: str) -> str:
+    """Store rows that a job left out, in a new folder of ``<store>/rejected/<job>``; reading that
+    folder gives all runs with their ``run_id``."""
+    path = f"{store_dir(df.sparkSession)}/rejected/{job}"
+    df.write.parquet(f"{path}/run_id={uuid.uuid4().hex[:16]}")
+    return path
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the working folder, for one run's outputs."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -17,6 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.checkpoint.dir": tempfile.mkdtemp(prefix="tessera-test-"),
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tessera-test-"),
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session
