@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -12,6 +13,14 @@ from pyspark.sql.types import StructType
 from tessera.session import ship_package
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system: Python workers live on and serve other stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]],
                 schema: str | StructType) -> DataFrame:
     """``fn`` gets the batches of one partition and yields dicts of columns (lists or arrays),
@@ -21,10 +30,13 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterable
     arrow = to_arrow_schema(schema)
 
     def run(batches):
-        for columns in fn(batches):
-            arrays = [columns[f.name] if isinstance(columns[f.name], pa.Array) else pa.array(columns[f.name], f.type)
-                      for f in arrow]
-            yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, arrow)], schema=arrow)
+        try:
+            for columns in fn(batches):
+                arrays = [columns[f.name] if isinstance(columns[f.name], pa.Array) else pa.array(columns[f.name], f.type)
+                          for f in arrow]
+                yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, arrow)], schema=arrow)
+        finally:
+            _release_memory()
 
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)

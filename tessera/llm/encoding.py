@@ -22,8 +22,8 @@ import pyarrow.compute as pc
 from tessera.llm.hashing import BASES, mix, span_hashes
 
 SPACE, LETTER, NUMBER, OTHER = 0, 1, 2, 3
-SLICE_BYTES = 1 << 20
-CACHE_ENTRIES = 2_000_000
+SLICE_BYTES = 1 << 19
+CACHE_ENTRIES = 1_200_000
 JOINED_PRETOKENS = 20_000
 _WORD_GAP = re.compile(r"[^\W\d_] [^\W\d_]")
 

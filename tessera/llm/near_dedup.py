@@ -119,8 +119,8 @@ def _sketch_rows(source: DataFrame) -> DataFrame:
         from hashlib import blake2b
         hashes = [_multipliers(i, plan[0]) for i, plan in enumerate(PLANS)]
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.slice(at, 2000)
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
                 words, counts = word_hashes(part.column(1))
                 ends, prints, values, sizes = np.cumsum(counts), [], [], []
                 for end, n in zip(ends.tolist(), counts.tolist()):
@@ -140,6 +140,11 @@ def _sketch_rows(source: DataFrame) -> DataFrame:
     return map_batches(source, run, "key long, print binary, sketches array<bigint>")
 
 
+def _words(stored: pa.Scalar) -> np.ndarray:
+    """Word hashes of one text; 32 bits of each are stored for the comparison."""
+    return np.frombuffer(stored.as_py(), np.uint32).astype(np.uint64)
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a, b`` whose texts are similar enough."""
     both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("words").alias("words_a")), "a")
@@ -150,8 +155,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
             keep, last, found_b = [], None, None
             for a, b in zip(batch.column(2), batch.column(3)):
                 if last is None or not b.equals(last):
-                    last, found_b = b, labelled_shingles(np.frombuffer(b.as_py(), np.uint64))
-                found_a = labelled_shingles(np.frombuffer(a.as_py(), np.uint64))
+                    last, found_b = b, labelled_shingles(_words(b))
+                found_a = labelled_shingles(_words(a))
                 keep.append(aligned_similarity(found_a, found_b, threshold) >= threshold)
             chosen = batch.filter(pa.array(keep, pa.bool_()))
             yield {"a": chosen.column(0), "b": chosen.column(1)}
@@ -180,9 +185,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def words(batches):
         for batch in batches:
             found, counts = word_hashes(batch.column(1))
-            offsets = np.concatenate([[0], np.cumsum(counts) * 8]).astype(np.int32)
+            offsets = np.concatenate([[0], np.cumsum(counts) * 4]).astype(np.int32)
             yield {"key": batch.column(0), "words": pa.Array.from_buffers(
-                pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(found)])}
+                pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(found.astype(np.uint32))])}
 
     candidates = checkpointed(groups.select("key").distinct())
     texts = checkpointed(map_batches(source.join(candidates, "key", "left_semi").dropDuplicates(["key"]), words,
