@@ -80,8 +80,11 @@ def read_archive(content: bytes) -> Iterator[tuple[dict, dict, bytes]]:
 def train_dictionary(pages: DataFrame, date: str) -> bytes:
     """A dictionary from a seeded, bounded sample of the records; empty when the records are too few."""
     import zstandard
-    rows = (pages.where(F.octet_length("html") <= SAMPLE_RECORD_BYTES)
-            .orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_RECORDS).collect())
+    # Keys are sampled first: sorting whole pages would send every task's best ones to the driver.
+    chosen = (pages.where(F.octet_length("html") <= SAMPLE_RECORD_BYTES).select("page_id")
+              .orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_RECORDS))
+    keys = [r.page_id for r in chosen.collect()]
+    rows = pages.where(F.col("page_id").isin(keys) & (F.octet_length("html") <= SAMPLE_RECORD_BYTES)).collect() if keys else []
     samples = [warc_record(r.page_id, r.url, r.html.encode(), date) for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=8).as_bytes()
