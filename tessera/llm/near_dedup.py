@@ -10,19 +10,21 @@ both, is their similarity.  The band is as wide as a pair above the threshold
 can need, so it loses nothing.
 
 Sketch groups may be huge, so their pairs are never listed.  All members are first
-compared with the group's first text.  In groups that still hold unconnected
-texts each member is then compared with its next few neighbours, if they are of another
-class, in a new random order each turn, until a turn finds no link.  Every turn's work is
-linear in the groups' sizes, and similar texts meet in several groups.
+compared with the group's first text.  Groups that still hold several classes are
+then dealt into random pieces of bounded size, and each member is compared with its
+neighbours of other classes there, in a new order each turn, until a turn finds no
+link.  Every turn's work is linear in the sizes of these groups, and similar texts
+meet in several of them.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import deque
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.ordering import checkpointed
@@ -36,7 +38,9 @@ SIMILARITY = 0.8
 #: (sketches, shingles in each, largest number of shingles of a text): fewer shingles per sketch find
 #: more pairs and are needed for short texts only.  At similarity 0.8 a pair is missed about once in a thousand.
 PLANS = ((60, 10, None), (24, 3, 80))
-NEIGHBOURS = 4
+#: Texts before it in its piece that each member is compared with, and the usual number of members of a piece.
+NEIGHBOURS = 48
+PIECE = 500
 _SPREAD = 6.0
 
 
@@ -164,6 +168,32 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return map_batches(both.select("a", "b", "words_a", "words_b"), run, "a long, b long")
 
 
+def _neighbour_links(members: DataFrame, texts: DataFrame, turn: int, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` of roots with similar texts among near members of ``members(sketch, key, root, size)``."""
+    place = F.xxhash64("key", F.lit(turn))
+    dealt = (members.withColumn("piece", F.pmod(place, F.ceil(F.col("size") / PIECE))).withColumn("place", place)
+             .join(texts, "key").select("sketch", "piece", "place", "key", "root", "words")
+             .repartition("sketch", "piece").sortWithinPartitions("sketch", "piece", "place", "key"))
+
+    def run(batches):
+        group, before = None, deque(maxlen=NEIGHBOURS)
+        for batch in batches:
+            links = set()
+            for sketch, piece, root, words in zip(*(batch.column(i).to_pylist() for i in (0, 1, 4)), batch.column(5)):
+                if (sketch, piece) != group:
+                    group = (sketch, piece)
+                    before.clear()
+                found = labelled_shingles(_words(words))
+                for other, others in before:
+                    link = (max(root, other), min(root, other))
+                    if root != other and link not in links and aligned_similarity(found, others, threshold) >= threshold:
+                        links.add(link)
+                before.append((root, found))
+            yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
+
+    return map_batches(dealt, run, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     threshold: float = SIMILARITY) -> DataFrame:
     """``key, class_id, class_size, kept`` of every row.
@@ -194,28 +224,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                      "key long, words binary"))
     pairs = checkpointed(groups.where("key > first").select(F.col("key").alias("a"), F.col("first").alias("b")).distinct())
     labels = connected_components(checkpointed(_similar(pairs, texts, threshold)))
-    tried, turn = pairs, 0
+    groups, turn = groups.select("sketch", "key"), 0
     while True:
-        classed = groups.select("sketch", "key").join(labels.withColumnRenamed("node", "key"), "key", "left").select(
+        classed = groups.join(labels.withColumnRenamed("node", "key"), "key", "left").select(
             "sketch", "key", F.coalesce("root", "key").alias("root"))
-        mixed = classed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        order = Window.partitionBy("sketch").orderBy(F.xxhash64("key", F.lit(turn)), "key")
-        me = F.struct("key", "root")
-        pairs = (classed.join(mixed.select("sketch"), "sketch")
-                 .select(me.alias("me"), F.array(*[F.lag(me, i + 1).over(order) for i in range(NEIGHBOURS)]).alias("others"))
-                 .select("me", F.explode(F.filter("others", lambda x: x["root"] != F.col("me.root"))).alias("other"))
-                 .select(F.greatest("me", "other").alias("x"), F.least("me", "other").alias("y"))
-                 .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b"))
-                 .distinct())
-        pairs = checkpointed(pairs.join(tried, ["a", "b"], "left_anti"))
-        more = checkpointed(_similar(pairs, texts, threshold).join(pairs, ["a", "b"])
-                            .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct())
-        if more.isEmpty():
+        mixed = classed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                              F.count(F.lit(1)).alias("size")).where("low < high")
+        # Classes only grow, so a group of one class needs no further turn.
+        members = checkpointed(classed.join(mixed.select("sketch", "size"), "sketch"))
+        links = checkpointed(_neighbour_links(members, texts, turn, threshold))
+        if links.isEmpty():
             break
-        merged = connected_components(more)
+        merged = connected_components(links)
         labels = checkpointed(labels.join(merged.select(F.col("node").alias("root"), F.col("root").alias("new_root")), "root", "left")
                               .select("node", F.coalesce("new_root", "root").alias("root")).unionByName(merged))
-        tried, turn = tried.unionByName(pairs.select("a", "b")), turn + 1
+        groups, turn = members.select("sketch", "key"), turn + 1
     classes = prints.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
         "print", F.coalesce("root", "leader").alias("class_id"))
     out = rows.select("key", "print", worded.alias("worded")).join(classes, "print", "left").select(
