@@ -21,6 +21,13 @@ def _release_memory() -> None:
         trim(0)
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, so that what is computed from whole texts stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]],
                 schema: str | StructType) -> DataFrame:
     """``fn`` gets the batches of one partition and yields dicts of columns (lists or arrays),

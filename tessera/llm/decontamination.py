@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import map_batches
+from tessera.llm.batches import map_batches, slices
 from tessera.llm.words import shingles, word_hashes
 
 MIN_WORDS = 5
@@ -121,7 +121,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
 
         def run(batches, shared=shared):
             items = _Items(*shared.value, min_words)
-            for batch in batches:
+            for batch in slices(batches):
                 words, counts = word_hashes(batch.column(1))
                 ends = np.cumsum(counts)
                 seeds = shingles(words, min_words)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.ordering import checkpointed
-from tessera.llm.batches import map_batches
+from tessera.llm.batches import map_batches, slices
 from tessera.llm.components import connected_components
 from tessera.llm.hashing import mix
 from tessera.llm.words import shingles, word_hashes
@@ -213,7 +213,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     groups = checkpointed(sketched.join(shared.select("sketch", "first"), "sketch"))
 
     def words(batches):
-        for batch in batches:
+        for batch in slices(batches):
             found, counts = word_hashes(batch.column(1))
             offsets = np.concatenate([[0], np.cumsum(counts) * 4]).astype(np.int32)
             yield {"key": batch.column(0), "words": pa.Array.from_buffers(

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.ordering import checkpointed
-from tessera.llm.batches import map_batches
+from tessera.llm.batches import map_batches, slices
 from tessera.llm.words import term_hashes
 
 #: At most about this many labelled rows are used, chosen by a hash of their keys.
@@ -178,7 +178,7 @@ def _vectors(docs: DataFrame, terms: np.ndarray) -> DataFrame:
         order = np.argsort(chosen)
         known = np.zeros(1 << _FILTER_BITS, bool)
         known[chosen >> np.uint64(64 - _FILTER_BITS)] = True
-        for batch in batches:
+        for batch in slices(batches):
             found, rows = term_hashes(batch.column(1), PREFIXES, known)
             if len(chosen):
                 at = np.minimum(np.searchsorted(chosen[order], found), len(chosen) - 1)
