@@ -12,15 +12,20 @@ can need, so it loses nothing.
 Sketch groups may be huge, so their pairs are never listed.  All members are first
 compared with the group's first text.  Groups that still hold several classes are
 then dealt into random pieces of bounded size, and each member is compared with its
-neighbours of other classes there, in a new order each turn, until a turn finds no
-link.  Every turn's work is linear in the sizes of these groups, and similar texts
-meet in several of them.
+neighbours of other classes there, in a new order each turn, until a turn finds few
+links.  Every turn's work is linear in the sizes of these groups.
+
+An exact join then finds every link that is left between texts of the groups that are
+still mixed.  Two similar texts share one of their rarest shingles, so only texts of
+different classes that do are compared, and only if their sizes and the shingle's place
+among the rarest allow the similarity.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import deque
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +46,11 @@ PLANS = ((60, 10, None), (24, 3, 80))
 #: Texts before it in its piece that each member is compared with, and the usual number of members of a piece.
 NEIGHBOURS = 48
 PIECE = 500
+#: A turn with at most so many links is the last one before the exact join.
+FEW_LINKS = 100
+#: Usual number of texts with one shingle that the exact join holds against as many others in one step.
+BLOCK = 2000
+_BUCKET_BITS = 18
 _SPREAD = 6.0
 
 
@@ -194,6 +204,95 @@ def _neighbour_links(members: DataFrame, texts: DataFrame, turn: int, threshold:
     return map_batches(dealt, run, "a long, b long").distinct()
 
 
+def _bucket_counts(texts: DataFrame) -> np.ndarray:
+    """Number of shingles of all texts in equal ranges of their hashes.  It only orders shingles, so rough counts do."""
+    def run(batches):
+        total = np.zeros(1 << _BUCKET_BITS, np.int64)
+        for batch in slices(batches):
+            found = np.concatenate([labelled_shingles(_words(words)) for words in batch.column(0)])
+            total += np.bincount((found >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64), minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield {"bucket": seen, "n": total[seen]}
+
+    rows = map_batches(texts.select("words"), run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << _BUCKET_BITS, np.int64)
+    counts[rows["bucket"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    return counts
+
+
+def _rarest_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """``shingle, key, root, size, place``: of each text so many of its rarest shingles that similar texts share one.
+
+    ``size`` is the text's number of shingles and ``place`` the number of rarer ones."""
+    shared = texts.sparkSession.sparkContext.broadcast(_bucket_counts(texts))
+
+    def run(batches):
+        counts = shared.value
+        for batch in slices(batches):
+            chosen, sizes = [], []
+            for words in batch.column(2):
+                found = labelled_shingles(_words(words))
+                order = np.lexsort((found, counts[found >> np.uint64(64 - _BUCKET_BITS)]))
+                chosen.append(found[order[:len(found) - ceil(threshold * len(found) - 1e-6) + 1]])
+                sizes.append(len(found))
+            n = [len(c) for c in chosen]
+            yield {"shingle": np.concatenate(chosen).view(np.int64), "key": np.repeat(batch.column(0).to_numpy(), n),
+                   "root": np.repeat(batch.column(1).to_numpy(), n), "size": np.repeat(sizes, n),
+                   "place": np.concatenate([np.arange(k) for k in n])}
+
+    return map_batches(texts.select("key", "root", "words"), run, "shingle long, key long, root long, size long, place long")
+
+
+def _possible_pairs(rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` of texts of different classes that share a rare shingle and may be similar.
+
+    Texts with one shingle are dealt into pieces, and every two pieces meet in a step of their own."""
+    mixed = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
+    pieces = mixed.where("low < high").select("shingle", F.ceil(F.col("n") / BLOCK).alias("pieces"))
+    dealt = (rare.join(pieces, "shingle").withColumn("piece", F.pmod(F.xxhash64("key"), "pieces"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
+             .select("shingle", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"),
+                     "piece", "key", "root", "size", "place")
+             .repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high"))
+
+    def pairs(groups):
+        found = [np.empty((0, 2), np.int64)]
+        for group in groups:
+            _, low, high, piece, key, root, size, place = group.T
+            left = size - place
+            for at in range(0, len(group), 256):
+                part = slice(at, at + 256)
+                fits = np.minimum(left[part, None], left) >= threshold / (1 + threshold) * (size[part, None] + size) - 1e-6
+                fits &= (root[part, None] != root) & (key[part, None] > key)
+                if low[0] < high[0]:
+                    fits &= piece[part, None] != piece
+                a, b = np.nonzero(fits)
+                found.append(np.column_stack([key[part][a], key[b]]))
+        a, b = np.unique(np.concatenate(found), axis=0).T
+        return {"a": a, "b": b}
+
+    def run(batches):
+        held = np.empty((0, 8), np.int64)
+        for batch in batches:
+            rows = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns])])
+            *groups, held = np.split(rows, np.flatnonzero((rows[1:, :3] != rows[:-1, :3]).any(1)) + 1)
+            yield pairs(groups)
+        if len(held):
+            yield pairs([held])
+
+    return map_batches(dealt, run, "a long, b long").distinct()
+
+
+def _remaining_links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``a, b`` of different roots in ``members(key, root)`` that have similar texts."""
+    roots = checkpointed(members.select("key", "root").distinct())
+    rare = checkpointed(_rarest_shingles(checkpointed(roots.join(texts, "key")), threshold))
+    links = _similar(checkpointed(_possible_pairs(rare, threshold)), texts, threshold)
+    for end in ("a", "b"):
+        links = links.join(roots.select(F.col("key").alias(end), F.col("root").alias(f"root_{end}")), end)
+    return links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     threshold: float = SIMILARITY) -> DataFrame:
     """``key, class_id, class_size, kept`` of every row.
@@ -224,7 +323,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                      "key long, words binary"))
     pairs = checkpointed(groups.where("key > first").select(F.col("key").alias("a"), F.col("first").alias("b")).distinct())
     labels = connected_components(checkpointed(_similar(pairs, texts, threshold)))
-    groups, turn = groups.select("sketch", "key"), 0
+    groups, turn, last = groups.select("sketch", "key"), 0, False
     while True:
         classed = groups.join(labels.withColumnRenamed("node", "key"), "key", "left").select(
             "sketch", "key", F.coalesce("root", "key").alias("root"))
@@ -232,13 +331,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                               F.count(F.lit(1)).alias("size")).where("low < high")
         # Classes only grow, so a group of one class needs no further turn.
         members = checkpointed(classed.join(mixed.select("sketch", "size"), "sketch"))
-        links = checkpointed(_neighbour_links(members, texts, turn, threshold))
-        if links.isEmpty():
+        if members.isEmpty():
+            break
+        links = checkpointed(_remaining_links(members, texts, threshold) if last else _neighbour_links(members, texts, turn, threshold))
+        found = links.count()
+        if found:
+            merged = connected_components(links)
+            labels = checkpointed(labels.join(merged.select(F.col("node").alias("root"), F.col("root").alias("new_root")), "root", "left")
+                                  .select("node", F.coalesce("new_root", "root").alias("root")).unionByName(merged))
+        if last:
             break
-        merged = connected_components(links)
-        labels = checkpointed(labels.join(merged.select(F.col("node").alias("root"), F.col("root").alias("new_root")), "root", "left")
-                              .select("node", F.coalesce("new_root", "root").alias("root")).unionByName(merged))
-        groups, turn = members.select("sketch", "key"), turn + 1
+        groups, turn, last = members.select("sketch", "key"), turn + 1, found <= FEW_LINKS
     classes = prints.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
         "print", F.coalesce("root", "leader").alias("class_id"))
     out = rows.select("key", "print", worded.alias("worded")).join(classes, "print", "left").select(

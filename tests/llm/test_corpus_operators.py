@@ -145,6 +145,25 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert near_duplicates(empty(spark)).isEmpty()
 
 
+def test_near_copies_among_texts_of_one_template(spark):
+    """Made-up texts that share a long passage but are no copies, with a few near copies among them."""
+    template, tails = prose(1, 100).split(), [prose(5000 + i, 17).split() for i in range(2100)]
+    for i in range(0, 120, 2):
+        tails[2099 - i][:5] = tails[i][:5]
+    rows = [(i, " ".join(template + tail)) for i, tail in enumerate(tails)]
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    shingles = [{tuple((template + tail)[i:i + 5]) for i in range(113)} for tail in tails]
+    common = set.intersection(*shingles)
+    own, want = [s - common for s in shingles], list(range(len(tails)))
+    for b in range(len(own)):
+        for a in range(b):
+            both = len(common) + len(own[a] & own[b])
+            if both >= 0.8 * (2 * len(common) + len(own[a]) + len(own[b]) - both):
+                want[b] = min(want[b], want[a])
+    assert sum(k != c for k, c in enumerate(want)) == 60
+    assert found == dict(enumerate(want))
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).where("a <> 100")
     assert {(r.node, r.root) for r in connected_components(edges).collect()} == {(i, 0 if i < 100 else 100) for i in range(1, 200) if i != 100}
