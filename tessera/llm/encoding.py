@@ -4,8 +4,8 @@ A byte-level BPE tokenizer first cuts a text into pre-tokens (a word with its
 leading space, a number, a run of signs or of white space) and then encodes
 each pre-token by itself.  ``TextEncoder`` finds the cuts of a whole Arrow
 batch with NumPy, sends only pre-tokens it has not met to the tokenizers
-library, and gathers the ids of the rest from its cache.  Other tokenizers go
-through the library text by text.
+library, and gathers the ids of the rest from its cache.  Texts that hold one of
+the file's added tokens, and other tokenizers, go through the library text by text.
 """
 
 from __future__ import annotations
@@ -86,8 +86,8 @@ def _gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
 class TextEncoder:
     """Token ids of Arrow string arrays by one tokenizer file of the tokenizers library.
 
-    Strings of special tokens inside a text count as ordinary text, and no
-    special tokens are added.
+    As in the library, the string of an added token inside a text (``<|endoftext|>``)
+    gives that token's id.  No special tokens are put around a text.
     """
 
     def __init__(self, path: str):
@@ -97,10 +97,14 @@ class TextEncoder:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.tokenizer = Tokenizer.from_str(json.dumps(spec))
-        self.tokenizer.encode_special_tokens = True
         split = spec.get("pre_tokenizer") or {}
         self.by_pretoken = (spec.get("normalizer") is None and split.get("type") == "ByteLevel"
                             and not split.get("add_prefix_space") and split.get("use_regex", True))
+        added = spec.get("added_tokens") or []
+        # Tokens that reach over white space could lie across the places where long texts are cut.
+        if any(t.get("lstrip") or t.get("rstrip") or t.get("single_word") or re.search(r"\s", t["content"]) for t in added):
+            self.by_pretoken = False
+        self.added = "|".join(re.escape(t["content"]) for t in added)
         self._forget()
 
     def _forget(self) -> None:
@@ -197,6 +201,14 @@ class TextEncoder:
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.by_pretoken:
             return self._plain(texts.to_pylist())
+        marked = pc.match_substring_regex(texts, self.added).to_numpy(zero_copy_only=False) if self.added else np.zeros(len(texts), bool)
+        if marked.any():
+            rows = np.concatenate([np.flatnonzero(~marked), np.flatnonzero(marked)])
+            parts = [self._encode(texts.filter(pa.array(~marked))), self._plain(texts.filter(pa.array(marked)).to_pylist())]
+            lengths = np.concatenate([n for _, n in parts]).astype(np.int64)
+            starts, counts = np.empty_like(lengths), np.empty_like(lengths)
+            starts[rows], counts[rows] = np.cumsum(lengths) - lengths, lengths
+            return _gather(np.concatenate([ids for ids, _ in parts]), starts, counts), counts
         try:
             _, entry, row = self.pretokens(texts)
         except ArithmeticError:

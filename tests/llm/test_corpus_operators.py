@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm.components import connected_components
 from tessera.llm.decontamination import benchmark_overlap, tiled_words
@@ -52,15 +53,17 @@ def test_encoder_equals_the_library():
     pieces = [*"ab '\n\t s19.!é中 🙂²_\r", "'s", "'re", "'ll", "  ", "<|endoftext|>", " ", "\x1c"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(5000)] + ["", None]
     ids, counts = enc.encode(pa.array(texts))
-    want = [e.ids for e in enc.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    want = [e.ids for e in Tokenizer.from_file(TOKENIZER).encode_batch([t or "" for t in texts], add_special_tokens=False)]
     assert counts.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+    assert enc.encode(pa.array(["<|endoftext|>"]))[0].tolist() == [50256]
 
 
 def test_token_files_round_trip(spark, docs):
-    for data in (docs, docs.union(docs.limit(3)), empty(spark)):
-        enc, start, want = TextEncoder(TOKENIZER), 0, []
+    marked = docs.withColumn("text", F.concat("text", F.lit(" <|endoftext|> x")))
+    for data in (docs, docs.union(docs.limit(3)), marked, empty(spark)):
+        library, start, want = Tokenizer.from_file(TOKENIZER), 0, []
         for r in sorted(data.collect(), key=lambda r: r.doc_id):
-            ids = [*enc.tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2]
+            ids = [*library.encode(r.text or "", add_special_tokens=False).ids, 2]
             want.append((r.doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
             start += len(ids)
         assert sorted(map(tuple, token_file_index(spark, data, TOKENIZER).collect())) == want
@@ -218,9 +221,9 @@ def test_archives_round_trip(spark):
 
 
 def test_edits_count_like_a_full_encoding(spark, docs):
-    rng, enc = random.Random(8), TextEncoder(TOKENIZER)
+    rng, library = random.Random(8), Tokenizer.from_file(TOKENIZER)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
-    edits = [(k, n, rng.randrange(0, len(t) + 3), rng.randrange(0, 600), rng.choice(["", " ", "'s", prose(n, 90), "\n\n x"]))
+    edits = [(k, n, rng.randrange(0, len(t) + 3), rng.randrange(0, 600), rng.choice(["", " ", "'s", prose(n, 90), "\n\n x", "<|endoftext|>"]))
              for k, t in texts.items() for n in range(4)]
     table = spark.createDataFrame(edits, "doc_id long, seq int, start int, length int, insert string")
     counted = recount_edits(attach_edits(count_tokens(docs, TOKENIZER), table), TOKENIZER)
@@ -229,7 +232,7 @@ def test_edits_count_like_a_full_encoding(spark, docs):
         texts[k] = texts[k][:start] + insert + texts[k][start + length:]
     for r in counted.collect():
         assert (r.text or "") == texts[r.doc_id]
-        assert r.n_tokens == len(enc.tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids)
+        assert r.n_tokens == len(library.encode(texts[r.doc_id], add_special_tokens=False).ids)
         assert r.encoded_chars <= 4 * 2000
 
 
