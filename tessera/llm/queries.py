@@ -64,16 +64,16 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return main_texts(table(spark, tables_dir, "pages"))
 
 
-HELD_OUT = F.expr("crc32(cast(doc_id as string)) % 3 = 1")
+HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
 
 
 def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labels that models may learn from; a third of all keys is held out for measuring them."""
-    return table(spark, tables_dir, "labels").where(~HELD_OUT)
+    return table(spark, tables_dir, "labels").where(~F.expr(HELD_OUT))
 
 
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, with the labelled examples behind it."""
     scores = toxicity_scores(table(spark, tables_dir, "documents"), training_labels(spark, tables_dir))
-    return scores.select("doc_id", HELD_OUT.alias("held_out"), "score",
+    return scores.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "evidence")
