@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.byte_pairs import decode_texts, encode_texts
 from tessera.llm.decontamination import benchmark_overlap
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.html_text import main_texts
@@ -15,6 +16,7 @@ from tessera.llm.mixing import mix_sources
 from tessera.llm.near_dedup import near_duplicates
 from tessera.llm.token_files import token_file_index
 from tessera.llm.toxicity import THRESHOLD, toxicity_scores
+from tessera.llm.vector_codes import compress_vectors
 from tessera.llm.warc import archive_pages
 
 END_ID = 2
@@ -64,6 +66,19 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return main_texts(table(spark, tables_dir, "pages"))
 
 
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as the numbers of its nearest codebook entries, with the error of that."""
+    return compress_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes decoded from them."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = decode_texts(encode_texts(table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
 
 
