@@ -14,7 +14,6 @@ def bytes_from_ints(values: Column) -> Column:
 
 def ints_from_bytes(data: Column) -> Column:
     """``binary`` -> ``array<int>`` of unsigned byte values."""
-    hexed = F.hex(data)
     idx = F.sequence(F.lit(0), F.length(data) - 1)
     return F.when(F.length(data) == 0, F.array().cast("array<int>")).otherwise(
-        F.transform(idx, lambda i: F.conv(F.substring(hexed, i * 2 + 1, 2), 16, 10).cast("int")))
+        F.transform(idx, lambda i: F.conv(F.hex(F.substring(data, i + 1, F.lit(1))), 16, 10).cast("int")))

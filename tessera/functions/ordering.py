@@ -40,22 +40,29 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
                    sum_cols: Sequence[str], descending: bool = True,
-                   buckets: int = 256, prefix: str = "cum_") -> DataFrame:
+                   buckets: int | None = None, prefix: str = "cum_", total_prefix: str | None = None) -> DataFrame:
     """Add ``prefix + c``: the sum of ``c`` over rows of the same group up to and
-    including this row in ``order_col`` order (descending by default).
+    including this row in ``order_col`` order (descending by default).  With
+    ``total_prefix`` the sum over the whole group is added as well.
 
     Rows should be unique per (group, order value), e.g. pre-aggregated counts;
-    equal order values are then a single point.
+    equal order values are then a single point.  Each group is cut into ``buckets``
+    (by default as many as there are shuffle partitions, at least 256), which tasks
+    handle apart.
     """
     group_cols = list(group_cols)
     if not group_cols:
         out = running_totals(df.withColumn("_g", F.lit(0)), ["_g"], order_col, sum_cols,
-                             descending, buckets, prefix)
+                             descending, buckets, prefix, total_prefix)
         return out.drop("_g")
+    buckets = buckets or max(256, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(order_col), probs, 1000).alias("_bounds"))
-    keyed = df.join(F.broadcast(bounds), group_cols, "inner")
+    # Written once: approximate quantiles computed a second time could cut elsewhere.  Spark then also
+    # knows the table's size, and broadcasts it only when it is small.
+    bounds = checkpointed(df.groupBy(*group_cols).agg(
+        F.percentile_approx(F.col(order_col), probs, 4 * buckets).alias("_bounds"),
+        *[F.sum(c).alias(f"_all_{c}") for c in sum_cols]))
+    keyed = df.join(bounds, group_cols, "inner")
     bucket = F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))
     if descending:
         bucket = F.lit(buckets) - bucket
@@ -69,9 +76,11 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
            .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*group_cols, "_b", *[
         F.coalesce(F.sum(f"_t_{c}").over(w_b), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
-    out = inner.join(F.broadcast(offsets), [*group_cols, "_b"], "inner")
+    # The rows already lie by group and bucket, so this join moves only the offsets.
+    out = inner.join(offsets, [*group_cols, "_b"], "inner")
     for c in sum_cols:
         out = out.withColumn(prefix + c, F.col(f"_o_{c}") + F.col(f"_in_{c}"))
+        out = out.withColumnRenamed(f"_all_{c}", total_prefix + c) if total_prefix else out.drop(f"_all_{c}")
     return out.drop("_b", *[f"_in_{c}" for c in sum_cols], *[f"_o_{c}" for c in sum_cols])
 
 
@@ -99,6 +108,6 @@ def global_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Seque
          .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("_part", *group_cols, "_first",
                             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    out = ranged.join(F.broadcast(offsets), ["_part", *group_cols], "inner")
+    out = ranged.join(checkpointed(offsets), ["_part", *group_cols], "inner")
     out = out.withColumn(position_col, F.col("_offset") + F.col("_local") - F.col("_first"))
     return out.drop("_mid", "_part", "_local", "_first", "_offset")

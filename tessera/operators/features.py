@@ -119,7 +119,7 @@ def assemble_examples(manifest: DataFrame, files: DataFrame,
     """Pair labelled image lines with their files by exact path.
 
     Returns ``(examples, lines_without_file, files_without_line)``; the last
-    lists files under ``file_prefix`` that no labelled line names.
+    lists files under ``file_prefix`` that no line names, labelled or not.
     """
     lines = labelled_image_lines(manifest, classes)
     listing = files.select("path", F.col("length").alias("n_bytes"))
@@ -128,5 +128,5 @@ def assemble_examples(manifest: DataFrame, files: DataFrame,
     orphans = lines.join(listing, lines.uri == listing.path, "left_anti").select(
         "manifest_file", "line_no", "uri", "label")
     unlabelled = listing.where(F.col("path").startswith(file_prefix)).join(
-        lines, listing.path == lines.uri, "left_anti").select("path", "n_bytes")
+        manifest.select(F.col("imageGcsUri").alias("path")), "path", "left_anti").select("path", "n_bytes")
     return examples, orphans, unlabelled

@@ -191,21 +191,19 @@ def flip_left_right(pixels: bytes, height: int, width: int) -> bytes:
 def paired_flip(pairs: DataFrame, seed="42", epoch=0, key_col: str = "image_uri") -> DataFrame:
     """Flip image and mask together when the item's seeded coin says so.
 
-    Input columns: ``key_col``, ``height, width, pixels`` (image) and
-    ``mask_height, mask_width, mask_pixels``.
+    Input columns: ``key_col`` and the encoded files ``image_content`` and ``mask_content``.  Both are
+    decoded and flipped in one pass; pairs with a file that does not decode are left out.
     """
     coined = pairs.withColumn("flipped", flip_coin(F.col(key_col), seed, epoch))
     schema = StructType.fromDDL(f"{key_col} string, flipped boolean, image binary, mask binary")
 
     def flip(row):
-        img, mask = row["pixels"], row["mask_pixels"]
-        if row["flipped"]:
-            img = flip_left_right(img, row["height"], row["width"])
-            mask = flip_left_right(mask, row["mask_height"], row["mask_width"])
-        yield {key_col: row[key_col], "flipped": row["flipped"], "image": img, "mask": mask}
+        images = [png.decode_rgb(row[c]) for c in ("image_content", "mask_content")]
+        if all(i is not None for i in images):
+            image, mask = (flip_left_right(i, *i.shape[:2]) if row["flipped"] else i.tobytes() for i in images)
+            yield {key_col: row[key_col], "flipped": row["flipped"], "image": image, "mask": mask}
 
-    return map_rows(coined, flip, schema, [key_col, "flipped", "height", "width", "pixels",
-                                           "mask_height", "mask_width", "mask_pixels"])
+    return map_rows(coined, flip, schema, [key_col, "flipped", "image_content", "mask_content"])
 
 
 # ---------------------------------------------------------------- raster patches
@@ -332,22 +330,37 @@ def legend_index(mask: np.ndarray, colors: Sequence[int]) -> np.ndarray:
     return out
 
 
-def classes_from_legend(masks: DataFrame, keep: Sequence[str], lut_col: str = "lut") -> DataFrame:
-    """Class mask (one byte per pixel) from a decoded colour mask, the line's
-    packed legend colours (``colors``) and a per-entry class table (``lut``):
-    the last legend entry matching a pixel's colour gives ``lut[entry]``;
-    unmatched pixels are 0."""
+def legend_classes(mask: np.ndarray, colors: Sequence[int], classes: Sequence[int]) -> np.ndarray:
+    """Class of every pixel of a colour mask: that of the last legend entry with its colour, 0 without one."""
+    table = np.array([0] + [int(v or 0) for v in (classes or [])], dtype=np.uint8)
+    return table[legend_index(mask, colors)]
+
+
+def classes_from_legend(masks: DataFrame, keep: Sequence[str], image_col: str | None = None) -> DataFrame:
+    """Class mask (one byte per pixel) of each encoded colour mask.
+
+    Input: ``mask_content``, the legend's packed ``colors`` and their classes (``lut``).  With ``image_col``, the
+    encoded photo in that column is decoded in the same pass: the mask's size is then ``mask_height,
+    mask_width``, and the photo is ``height, width, pixels``.  Files that do not decode give no row.
+    """
     keep = list(keep)
-    schema = StructType([masks.schema[k] for k in keep] + StructType.fromDDL(
-        "height int, width int, classes binary").fields)
+    ddl = ("height int, width int, classes binary" if image_col is None else
+           "mask_height int, mask_width int, classes binary, height int, width int, pixels binary")
+    schema = StructType([masks.schema[k] for k in keep] + StructType.fromDDL(ddl).fields)
 
     def convert(row):
-        idx = legend_index(_image(row), row["colors"])
-        table = np.array([0] + [int(v or 0) for v in (row[lut_col] or [])], dtype=np.uint8)
-        yield {**{k: row[k] for k in keep}, "height": row["height"], "width": row["width"],
-               "classes": table[idx].tobytes()}
+        mask = png.decode_rgb(row["mask_content"])
+        image = png.decode_rgb(row[image_col]) if image_col and mask is not None else None
+        if mask is None or image_col and image is None:
+            return
+        classes = {"classes": legend_classes(mask, row["colors"], row["lut"]).tobytes()}
+        sizes = dict(zip(("height", "width"), map(int, mask.shape)))
+        if image_col:
+            sizes = {"mask_height": sizes["height"], "mask_width": sizes["width"], "height": int(image.shape[0]),
+                     "width": int(image.shape[1]), "pixels": image.tobytes()}
+        yield {**{k: row[k] for k in keep}, **sizes, **classes}
 
-    return map_rows(masks, convert, schema, [*keep, "height", "width", "pixels", "colors", lut_col])
+    return map_rows(masks, convert, schema, [*keep, "mask_content", "colors", "lut", *([image_col] if image_col else [])])
 
 
 def distinct_colors(masks: DataFrame, encoded: bool = False) -> DataFrame:
@@ -365,28 +378,31 @@ def distinct_colors(masks: DataFrame, encoded: bool = False) -> DataFrame:
 
 # ---------------------------------------------------------------- comparing class masks
 
-def pixel_pair_counts(pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Per row, counts of (true, predicted) class pairs over all pixels.
+def compare_masks(pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Per prediction, how many pixels have each (true, predicted) pair of classes.
 
-    Input: ``truth`` and ``predicted`` (one byte per pixel, same size) and
-    ``n_classes``; pairs with a class outside ``0..n_classes-1`` are left out.
-    Output: ``keep`` columns, ``expected_index, predicted_index, n``.
+    Input: the predicted ``classes`` (one byte per pixel) of a ``height`` x ``width`` photo, the encoded colour
+    mask ``mask_content`` and its legend (``colors``, ``lut``).  The mask is decoded and compared in one
+    pass, so no pixels leave the task.  Masks that do not decode, or to another size, give no row.  Output: ``keep``
+    columns, ``n_pixels`` and ``cells(expected_index, predicted_index, n)``.
     """
     keep = list(keep)
     schema = StructType([pairs.schema[k] for k in keep] + StructType.fromDDL(
-        "expected_index int, predicted_index int, n bigint").fields)
+        "n_pixels bigint, cells array<struct<expected_index: int, predicted_index: int, n: bigint>>").fields)
 
     def count(row):
-        k = int(row["n_classes"])
-        t = np.frombuffer(row["truth"], dtype=np.uint8).astype(np.int64)
-        p = np.frombuffer(row["predicted"], dtype=np.uint8).astype(np.int64)
-        ok = (t < k) & (p < k)
-        cells = np.bincount(t[ok] * k + p[ok], minlength=k * k)
-        for cell in np.nonzero(cells)[0].tolist():
-            yield {**{c: row[c] for c in keep}, "expected_index": cell // k, "predicted_index": cell % k,
-                   "n": int(cells[cell])}
-
-    return map_rows(pairs, count, schema, [*keep, "truth", "predicted", "n_classes"], rows_per_batch=4096)
+        mask = png.decode_rgb(row["mask_content"])
+        if mask is None or mask.shape[:2] != (row["height"], row["width"]):
+            return
+        true = legend_classes(mask, row["colors"], row["lut"]).reshape(-1).astype(np.int64)
+        cells = np.bincount(true << 8 | np.frombuffer(row["classes"], np.uint8), minlength=1)
+        found = np.flatnonzero(cells)
+        yield {**{c: row[c] for c in keep}, "n_pixels": len(true), "cells": [
+            {"expected_index": i >> 8, "predicted_index": i & 255, "n": n}
+            for i, n in zip(found.tolist(), cells[found].tolist())]}
+
+    return map_rows(pairs, count, schema, [*keep, "height", "width", "classes", "mask_content", "colors", "lut"],
+                    rows_per_batch=4096)
 
 
 def argmax_mask(scores: Column) -> Column:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.ordering import checkpointed, running_totals
+from tessera.functions.ordering import checkpointed, global_positions, running_totals
 
 CLASSIFIER_TASKS = ("binary", "multiclass")
 EPS = 1e-15
@@ -93,28 +93,30 @@ def score_counts(rows: DataFrame, group_cols: Sequence[str], score_col: str = "p
         F.sum(F.lit(1) - F.col(label_col)).cast("bigint").alias("neg"))
 
 
-def cumulative_counts(rows: DataFrame, group_cols: Sequence[str], score_col: str = "p") -> DataFrame:
-    """Per distinct score ``t``: ``pos``, ``neg`` at ``t`` and ``cum_pos``, ``cum_neg`` with score >= t.
+def cumulative_counts(rows: DataFrame, group_cols: Sequence[str], score_col: str = "p",
+                      label_col: str = "label") -> DataFrame:
+    """Per distinct score ``t``: ``pos``, ``neg`` at ``t``, ``cum_pos``, ``cum_neg`` with score >= t, and
+    ``all_pos``, ``all_neg`` of the whole group.
 
     The per-score counts are checkpointed to the shared folder once: the
     running totals read them several times (bucket bounds, bucket sums,
     windows), and without the cut each read would rescan the scored rows.
     """
-    counts = checkpointed(score_counts(rows, group_cols, score_col))
-    return running_totals(counts, group_cols, score_col, ["pos", "neg"], descending=True)
-
+    counts = checkpointed(score_counts(rows, group_cols, score_col, label_col))
+    return running_totals(counts, group_cols, score_col, ["pos", "neg"], descending=True, total_prefix="all_")
 
 
 def roc_curve(rows: DataFrame, group_cols: Sequence[str] = ("model_id",)) -> DataFrame:
     """Recall and false-positive rate at every distinct score threshold."""
-    group_cols = list(group_cols)
-    cum = cumulative_counts(rows, group_cols)
-    totals = cum.groupBy(*group_cols).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
-    out = cum.join(F.broadcast(totals), group_cols)
-    return out.select(*group_cols, F.col("p").alias("threshold"),
+    return roc_points(cumulative_counts(rows, list(group_cols)), group_cols)
+
+
+def roc_points(cum: DataFrame, group_cols: Sequence[str] = ("model_id",)) -> DataFrame:
+    """``roc_curve`` from an existing table of ``cumulative_counts``."""
+    return cum.select(*group_cols, F.col("p").alias("threshold"),
                       F.col("cum_pos").alias("true_positives"), F.col("cum_neg").alias("false_positives"),
-                      F.try_divide(F.col("cum_pos"), F.col("_P")).cast("double").alias("recall"),
-                      F.try_divide(F.col("cum_neg"), F.col("_N")).cast("double").alias("false_positive_rate"))
+                      F.try_divide(F.col("cum_pos"), F.col("all_pos")).cast("double").alias("recall"),
+                      F.try_divide(F.col("cum_neg"), F.col("all_neg")).cast("double").alias("false_positive_rate"))
 
 
 def _auc_expr() -> Column:
@@ -141,33 +143,84 @@ def average_precision(rows: DataFrame, group_cols: Sequence[str] = ("model_id",)
     return cum.groupBy(*group_cols).agg(_ap_expr().alias("au_pr"))
 
 
+def curve_areas(rows: DataFrame, group_cols: Sequence[str] = ("model_id",)) -> DataFrame:
+    """``au_roc`` and ``au_pr`` from one pass over the scored rows."""
+    return cumulative_counts(rows, list(group_cols)).groupBy(*group_cols).agg(_auc_expr().alias("au_roc"), _ap_expr().alias("au_pr"))
+
+
 def area_under_pr(predictions: DataFrame, models: DataFrame) -> DataFrame:
     """Average precision per model and class, one-vs-rest."""
     ovr = one_vs_rest_rows(classifier_rows(predictions, models))
     return average_precision(ovr, ["model_id", "class_name"])
 
 
-def area_under_roc_binned(rows: DataFrame, bins: int = 1 << 20,
+def area_under_roc_binned(rows: DataFrame, bins: int = 4096,
                           group_cols: Sequence[str] = ("model_id",)) -> DataFrame:
     """Approximate ROC area from score histograms, for very large inputs.
 
-    Scores in [0, 1] fall into ``bins`` equal-width bins (others are clamped
-    to the edge bins); rows are counted per bin with a partial aggregate and
-    the area is computed over the bins, with ties inside a bin counted half.
-    The error is bounded by the share of positive-negative pairs with
-    different scores that share a bin; with 2^20 bins only scores closer than
-    about 1e-6 can merge, while equal scores are ties in the exact area too.
-    The bin table is bounded by ``bins`` rows per model whatever the input size.
+    A model's scores are cut at ``bins`` of its own quantiles, so the bins follow its scores
+    however closely these are packed.  Each cut value is a bin of its own, and the scores between
+    two cuts are another; a score that many rows share is always a cut.  Pairs inside a
+    bin count half.  As no bin between cuts holds more than about ``1 / bins`` of the rows, the area is
+    off by at most that much.  The bin table has at most ``2 * bins`` rows per model.
     """
-    b = F.least(F.greatest(F.floor(F.col("p") * F.lit(bins)), F.lit(0)), F.lit(bins - 1)).cast("double")
-    binned = rows.withColumn("p", F.when(F.isnan("p"), F.lit(float(bins))).otherwise(b))
-    counts = checkpointed(score_counts(binned, list(group_cols)))
-    cum = running_totals(counts, list(group_cols), "p", ["pos", "neg"], descending=True)
+    group_cols = list(group_cols)
+    side = round(bins ** 0.5)
+    probs = [i / (side * side) for i in range(1, side * side)]
+    cuts = F.sort_array(F.array_distinct(F.percentile_approx("p", probs, 8 * side * side)))
+    # Two levels of cuts, so that a score is compared with few of them.
+    levels = checkpointed(rows.groupBy(*group_cols).agg(cuts.alias("_cuts")).select(*group_cols, F.transform(
+        F.sequence(F.lit(0), F.floor((F.size("_cuts") - 1) / side).cast("int")),
+        lambda i: F.slice("_cuts", i * side + 1, side)).alias("_cuts")))
+    joined = rows.select(*group_cols, "label", "p").join(levels, group_cols)
+    block = F.size(F.filter("_cuts", lambda c: F.element_at(c, -1) < F.col("p")))
+    joined = joined.withColumn("_block", block).withColumn("_near", F.get("_cuts", F.col("_block")))
+    below = F.coalesce(F.size(F.filter("_near", lambda c: c < F.col("p"))), F.lit(0))
+    at_cut = F.coalesce(F.array_contains("_near", F.col("p")), F.lit(False)).cast("int")
+    place = (2 * (F.col("_block") * side + below) + at_cut).cast("double")
+    cum = cumulative_counts(joined.select(*group_cols, "label", place.alias("p")), group_cols)
     return cum.groupBy(*group_cols).agg(_auc_expr().alias("au_roc"))
 
 
+def roc_curve_per_class(predictions: DataFrame, models: DataFrame) -> DataFrame:
+    """ROC points of every class of every multi-class model, the class against all others.  A row without a
+    usable score for a class is left out of that class only."""
+    ovr = one_vs_rest_rows(classifier_rows(predictions, models, tasks=("multiclass",))).where(~F.isnan("p"))
+    return roc_curve(ovr, ["model_id", "class_name"])
+
+
+def choose_cutoffs(rows: DataFrame) -> DataFrame:
+    """Per model the score cut-off with the best F1 on its validation rows, and what it gives on its test rows.
+
+    Takes ``binary_rows``.  Among equal F1 the highest cut-off wins.  Test rows have no part in the choice; models without
+    validation rows have no cut-off."""
+    rows = rows.where(~F.isnan("p"))
+    valid = cumulative_counts(rows.where(F.col("split") == "validation"), ["model_id"])
+    f1 = 2 * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg") + F.col("all_pos"))
+    best = valid.groupBy("model_id").agg(F.max(F.struct(f1.alias("f1"), "p")).alias("best"))
+    chosen = checkpointed(best.select("model_id", F.col("best.p").alias("threshold"), F.col("best.f1").alias("validation_f1")))
+    hit = F.col("p") >= F.col("threshold")
+    counts = rows.where(F.col("split") == "test").join(chosen.select("model_id", "threshold"), "model_id").groupBy("model_id").agg(
+        F.count_if(hit & (F.col("label") == 1)).alias("tp"), F.count_if(hit & (F.col("label") == 0)).alias("fp"),
+        F.count_if(~hit & (F.col("label") == 1)).alias("fn"))
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return chosen.join(counts, "model_id", "left").select(
+        "model_id", "threshold", "validation_f1", F.try_divide(tp, tp + fp).alias("test_precision"),
+        F.try_divide(tp, tp + fn).alias("test_recall"), F.try_divide(2 * tp, 2 * tp + fp + fn).alias("test_f1"))
+
+
 # ---------------------------------------------------------------- scalar metrics
 
+def threshold_metrics(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """One row of counts and rates of all scored rows (``label, p``), without the curve; null where nothing is counted."""
+    hit, true = F.col("p") >= threshold, F.col("label") == 1
+    own = F.least(F.greatest(F.when(true, F.col("p")).otherwise(1 - F.col("p")), F.lit(EPS)), F.lit(1 - EPS))
+    sums = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(hit & true).alias("tp"), F.count_if(hit).alias("found"),
+                    F.count_if(true).alias("positives"), F.count_if(hit == true).alias("right"), F.avg(-F.log(own)).alias("log_loss"))
+    return sums.select("n", F.try_divide("tp", "found").alias("precision"), F.try_divide("tp", "positives").alias("recall"),
+                       F.try_divide("right", "n").alias("accuracy"), "log_loss")
+
+
 def evaluate_binary(rows: DataFrame, threshold: float = 0.5,
                     group_cols: Sequence[str] = ("model_id",)) -> DataFrame:
     """Precision, recall, accuracy, F1, log loss and ROC area per model.
@@ -176,8 +229,11 @@ def evaluate_binary(rows: DataFrame, threshold: float = 0.5,
     null.  Everything is computed from the per-score counts, so the scored
     rows are read once.
     """
-    group_cols = list(group_cols)
-    cum = cumulative_counts(rows, group_cols)
+    return binary_metrics(cumulative_counts(rows, list(group_cols)), threshold, group_cols)
+
+
+def binary_metrics(cum: DataFrame, threshold: float = 0.5, group_cols: Sequence[str] = ("model_id",)) -> DataFrame:
+    """``evaluate_binary`` from an existing table of ``cumulative_counts``."""
     pos_pred = F.col("p") >= F.lit(threshold)
     q = F.least(F.greatest(F.col("p"), F.lit(EPS)), F.lit(1 - EPS))
     loss = F.col("pos") * -F.log(q) + F.col("neg") * -F.log(F.lit(1.0) - q)
@@ -365,6 +421,24 @@ def metric_lookup(run_metrics: DataFrame, models: DataFrame, metric: str = "auPr
     return out
 
 
+def metric_trends(run_metrics: DataFrame, models: DataFrame) -> DataFrame:
+    """How each evaluation metric of a model family changes from run to run.
+
+    A run's value is that of its first evaluation with the metric (unnumbered ones last).  Runs without a value
+    are skipped, so the next one is compared with the run before them.  Runs are ordered by the time of the
+    value, then by id.  Neighbours are found by position, so that a series of any length is spread over tasks.
+    """
+    rows = run_metrics.where(F.col("epoch").isNull()).join(models.select("model_id", "family"), "model_id")
+    order = F.struct(F.col("evaluation_no").isNull(), "evaluation_no")
+    first = rows.groupBy("family", "metric", "run_id").agg(
+        F.min_by(F.struct("model_id", "recorded_at", "value"), order).alias("first")).select("family", "metric", "run_id", "first.*")
+    series = global_positions(first.where(F.col("value").isNotNull() & ~F.isnan("value")), ["recorded_at", "run_id"], ["family", "metric"])
+    before = series.select("family", "metric", (F.col("position") + 1).alias("position"), F.col("value").alias("previous_value"))
+    return series.join(before, ["family", "metric", "position"], "left").select(
+        "family", "metric", "run_id", "model_id", "recorded_at", "value", "previous_value",
+        (F.col("value") - F.col("previous_value")).alias("change"))
+
+
 # ---------------------------------------------------------------- leaderboard
 
 def model_metric_values(predictions: DataFrame, models: DataFrame) -> DataFrame:

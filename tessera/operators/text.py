@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 # ASCII letters to lower-case (other letters are left alone, unlike Unicode lower()).
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -18,6 +22,7 @@ UNKNOWN_ID = 1
 VOCABULARY_SLOTS = 10000
 SEQUENCE_LENGTH = 250
 
+
 def tokens_sql(col: str) -> str:
     """``tokens`` as Spark SQL text, for SQL transformers stored inside models."""
     punct = PUNCTUATION.replace("\\", "\\\\").replace("'", "\\'")
@@ -50,16 +55,23 @@ def encode_sequences(texts: DataFrame, vocabulary: DataFrame, key_col: str = "pa
                      text_col: str = "text", length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Map the first ``length`` tokens to ids (unknown = 1) and right-pad with 0.
 
-    Tokens are exploded with their positions, joined to the vocabulary
-    (broadcast: it has at most ``VOCABULARY_SLOTS`` rows), and re-assembled in
-    position order per text; each group holds at most ``length`` rows.
+    The vocabulary has at most ``VOCABULARY_SLOTS`` rows, so tasks hold it whole and look up all tokens of a batch at
+    once; no text is shuffled.
     """
-    cut = texts.select(key_col, F.slice(tokens(F.col(text_col)), 1, length).alias("_t"))
-    exploded = cut.select(key_col, F.posexplode_outer("_t").alias("_pos", "token"))
-    joined = exploded.join(F.broadcast(vocabulary.select("token", "token_id")), "token", "left")
-    entry = F.when(F.col("_pos").isNotNull(),
-                   F.struct(F.col("_pos"), F.coalesce(F.col("token_id"), F.lit(UNKNOWN_ID)).alias("id")))
-    grouped = joined.groupBy(key_col).agg(F.sort_array(F.collect_list(entry)).alias("_e"))
-    ids = F.transform(F.col("_e"), lambda e: e.getField("id"))
-    padded = F.concat(ids, F.array_repeat(F.lit(PAD_ID), F.lit(length) - F.size(ids)))
-    return grouped.select(key_col, padded.cast("array<int>").alias("ids"))
+    rows = vocabulary.select("token", "token_id").toPandas()
+    known, numbers = pa.array(rows["token"], pa.string()), rows["token_id"].to_numpy(np.int32)
+    cut = texts.select(F.col(key_col), F.coalesce(F.slice(tokens(F.col(text_col)), 1, length), F.array().cast("array<string>")).alias("ids"))
+    schema = StructType([cut.schema[key_col], StructField("ids", ArrayType(IntegerType()))])
+
+    def look_up(batches):
+        for batch in batches:
+            words = batch.column(1)
+            sizes = words.value_lengths().to_numpy()
+            found = pc.fill_null(pc.index_in(words.flatten(), value_set=known), -1).to_numpy()
+            ids = np.full((len(batch), length), PAD_ID, np.int32)
+            ids[np.arange(length) < sizes[:, None]] = np.append(numbers, UNKNOWN_ID)[found]
+            ends = np.arange(len(batch) + 1, dtype=np.int32) * length
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.reshape(-1)))],
+                                             names=[key_col, "ids"])
+
+    return cut.mapInArrow(look_up, schema)

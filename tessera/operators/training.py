@@ -139,14 +139,15 @@ def softmax_classifier(max_iter: int = 100, reg_param: float = 1e-3) -> Logistic
                               maxIter=max_iter, regParam=reg_param)
 
 
-def text_pipeline(vocabulary: Sequence[str], max_iter: int = 100, reg_param: float = 1e-2) -> Pipeline:
-    """Raw text -> all tokens -> token presence over the fixed vocabulary -> softmax.
+def text_pipeline(vocabulary: Sequence[str], max_iter: int = 100, reg_param: float = 1e-2,
+                  length: int | None = None) -> Pipeline:
+    """Raw text -> all tokens, or the first ``length`` -> token presence over the fixed vocabulary -> softmax.
 
     Presence (not counts) without standardisation keeps rare one-off tokens
     from dominating the weights.  The vocabulary is stored in the model, so
     the saved model scores raw strings.
     """
-    tokens = tokens_sql("text")
+    tokens = tokens_sql("text") if length is None else f"slice({tokens_sql('text')}, 1, {length})"
     tokenize = SQLTransformer(statement=f"SELECT *, {tokens} AS tokens FROM __THIS__")
     presence = CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="tokens", outputCol="features",
                                                     binary=True)

@@ -7,12 +7,17 @@ results in DuckDB SQL over views of the same names; the tests compare the two.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.ordering import checkpointed
 from tessera.operators import gates as G
 from tessera.operators import metrics as M
 from tessera.operators.features import decode_labels as _decode
+from tessera.session import store_dir
+from tessera.sources import tables
 from tessera.sources.catalog import table
 
 GATE_MINIMUMS = {"auPrc": 0.95, "auRoc": 0.9, "logLoss": 9}
@@ -92,6 +97,56 @@ SELECT cum.model_id, p AS threshold, CAST(cum_pos AS BIGINT) AS true_positives,
 FROM cum JOIN tot ON cum.model_id = tot.model_id"""
 
 
+def roc_curve_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC points of multi-class models, one class against the rest."""
+    return M.roc_curve_per_class(*_inputs(spark, tables_dir))
+
+
+ROC_CURVE_PER_CLASS_SQL = "WITH" + _CLASSIFIER_ROWS + """,
+ovr AS (SELECT model_id, class_names, truth_index, generate_subscripts(class_names, 1) - 1 AS k, scores
+        FROM clf WHERE task = 'multiclass'),
+rows AS (SELECT model_id, class_names[k + 1] AS class_name, CAST(truth_index = k AS INTEGER) AS label, scores[k + 1] AS p
+         FROM ovr WHERE scores[k + 1] IS NOT NULL AND NOT isnan(scores[k + 1])),
+counts AS (SELECT model_id, class_name, p, SUM(label) AS pos, SUM(1 - label) AS neg FROM rows GROUP BY 1, 2, 3)
+SELECT model_id, class_name, p AS threshold, CAST(SUM(pos) OVER w AS BIGINT) AS true_positives,
+       CAST(SUM(neg) OVER w AS BIGINT) AS false_positives,
+       SUM(pos) OVER w / nullif(SUM(pos) OVER g, 0) AS recall,
+       SUM(neg) OVER w / nullif(SUM(neg) OVER g, 0) AS false_positive_rate
+FROM counts WINDOW g AS (PARTITION BY model_id, class_name),
+                   w AS (PARTITION BY model_id, class_name ORDER BY p DESC ROWS UNBOUNDED PRECEDING)"""
+
+
+def choose_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each binary model's best score cut-off on the validation split, and how it does on the test split.
+
+    The scoring split's rows, with the class predicted at their model's cut-off, are stored as a new run of
+    ``<store>/scored/cutoff``."""
+    predictions, models = _inputs(spark, tables_dir)
+    chosen = checkpointed(M.choose_cutoffs(M.binary_rows(predictions, models)))
+    waiting = predictions.where(F.col("split") == "scoring").select(
+        "model_id", "item_ref", F.try_element_at("scores", F.lit(2)).alias("probability"))
+    scored = waiting.where(F.col("probability").isNotNull() & ~F.isnan("probability")).join(
+        chosen.select("model_id", "threshold"), "model_id")
+    scored = scored.withColumn("predicted", F.when(F.col("probability") >= F.col("threshold"), "1").otherwise("0"))
+    tables.write_partitioned(scored.withColumn("run_id", F.lit(uuid.uuid4().hex[:16])), f"{store_dir(spark)}/scored/cutoff", "run_id")
+    return chosen
+
+
+CHOOSE_CUTOFF_SQL = "WITH" + _BINARY_ROWS.replace("p.model_id,", "p.model_id, p.split,", 1) + """,
+usable AS (SELECT * FROM binary_rows WHERE NOT isnan(p)),
+counts AS (SELECT model_id, p, SUM(label) AS pos, SUM(1 - label) AS neg FROM usable WHERE split = 'validation' GROUP BY 1, 2),
+cum AS (SELECT model_id, p, SUM(pos) OVER w AS tp, SUM(neg) OVER w AS fp, SUM(pos) OVER (PARTITION BY model_id) AS positives
+        FROM counts WINDOW w AS (PARTITION BY model_id ORDER BY p DESC ROWS UNBOUNDED PRECEDING)),
+best AS (SELECT model_id, p AS threshold, 2 * tp / (tp + fp + positives) AS validation_f1,
+                row_number() OVER (PARTITION BY model_id ORDER BY 2 * tp / (tp + fp + positives) DESC, p DESC) AS rn FROM cum),
+t AS (SELECT b.model_id, COUNT(*) FILTER (WHERE p >= threshold AND label = 1) AS tp,
+             COUNT(*) FILTER (WHERE p >= threshold AND label = 0) AS fp, COUNT(*) FILTER (WHERE p < threshold AND label = 1) AS fn
+      FROM best b JOIN usable u ON u.model_id = b.model_id AND u.split = 'test' WHERE rn = 1 GROUP BY 1)
+SELECT b.model_id, threshold, validation_f1, tp / nullif(tp + fp, 0) AS test_precision, tp / nullif(tp + fn, 0) AS test_recall,
+       2 * tp / nullif(2 * tp + fp + fn, 0) AS test_f1
+FROM best b LEFT JOIN t ON t.model_id = b.model_id WHERE rn = 1"""
+
+
 def area_under_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area under the ROC curve of each binary model."""
     predictions, models = _inputs(spark, tables_dir)
@@ -310,6 +365,20 @@ SELECT m.model_id, f.value AS metric_value
 FROM models m LEFT JOIN firsts f ON f.model_id = m.model_id AND f.metric = 'auPrc'"""
 
 
+def run_metric_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model family, the change of each evaluation metric from one run to the next."""
+    return M.metric_trends(table(spark, tables_dir, "run_metrics"), table(spark, tables_dir, "models"))
+
+
+RUN_METRIC_TRENDS_SQL = """
+WITH e AS (SELECT m.family, r.*, row_number() OVER (PARTITION BY m.family, r.metric, r.run_id ORDER BY r.evaluation_no NULLS LAST) AS rn
+           FROM run_metrics r JOIN models m ON m.model_id = r.model_id WHERE r.epoch IS NULL),
+s AS (SELECT family, metric, run_id, model_id, recorded_at, value, lag(value) OVER (
+        PARTITION BY family, metric ORDER BY recorded_at, run_id) AS previous_value
+      FROM e WHERE rn = 1 AND value IS NOT NULL AND NOT isnan(value))
+SELECT *, value - previous_value AS change FROM s"""
+
+
 def challenger_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pass each candidate at least as good as its family's incumbent."""
     return G.challenger_gate(table(spark, tables_dir, "run_metrics"), table(spark, tables_dir, "models"))

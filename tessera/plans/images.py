@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.arrow import map_rows
+from tessera.functions.ordering import checkpointed
 from tessera.operators import images as im
 from tessera.operators import metrics as M
 from tessera.operators import splits
@@ -29,7 +29,8 @@ def decoded_files(spark: SparkSession, tables_dir: str, prefix: str | None = Non
 
 def decode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every image file that decodes, as 8-bit RGB pixel rows."""
-    images, rejected = im.split_decoded(decoded_files(spark, tables_dir))
+    # Written first: files are decoded once for both results.
+    images, rejected = im.split_decoded(checkpointed(decoded_files(spark, tables_dir)))
     write_rejected(rejected.select("path"), "decode_images")
     return images
 
@@ -73,12 +74,9 @@ def mask_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         im.legend_colors().alias("colors"))
 
 
-def _decoded_masks(spark: SparkSession, tables_dir: str, lines: DataFrame) -> DataFrame:
-    files = table(spark, tables_dir, "image_files")
-    files = files.join(lines.select(F.col("mask_uri").alias("path")).distinct(), "path", "left_semi")
-    masks, _ = im.split_decoded(im.decode_images(files))
-    return masks.select(F.col("path").alias("mask_uri"), F.col("height").alias("mask_height"),
-                        F.col("width").alias("mask_width"), F.col("pixels").alias("mask_pixels"))
+def with_content(lines: DataFrame, files: DataFrame, uri_col: str, content_col: str) -> DataFrame:
+    """The rows whose ``uri_col`` names a file, with its encoded bytes."""
+    return lines.join(files.select(F.col("path").alias(uri_col), F.col("content").alias(content_col)), uri_col)
 
 
 def colors_to_classes(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -86,13 +84,13 @@ def colors_to_classes(spark: SparkSession, tables_dir: str, strict: bool = False
     the training vocabulary; lines naming classes unseen in training are rejected."""
     vocab = im.mask_vocabulary(table(spark, tables_dir, "mask_manifest"))
     lines = mask_lines(spark, tables_dir)
-    converted, _rejected = classes_for_lines(spark, tables_dir, lines, vocab, strict)
-    return converted
+    known, _rejected = lines_with_classes(lines, vocab, strict)
+    masks = with_content(known, table(spark, tables_dir, "image_files"), "mask_uri", "mask_content")
+    return im.classes_from_legend(masks, ["manifest_file", "line_no", "image_uri"])
 
 
-def classes_for_lines(spark: SparkSession, tables_dir: str, lines: DataFrame, vocab: DataFrame,
-                      strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """``(class masks, rejected lines)`` for manifest lines given a class vocabulary."""
+def lines_with_classes(lines: DataFrame, vocab: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(lines with the classes of their legend entries as lut, rejected lines)`` given a class vocabulary."""
     entries = lines.select("manifest_file", "line_no", F.posexplode_outer("names").alias("_pos", "class_name"))
     entries = entries.join(F.broadcast(vocab), "class_name", "left")
     per_line = entries.groupBy("manifest_file", "line_no").agg(
@@ -103,75 +101,86 @@ def classes_for_lines(spark: SparkSession, tables_dir: str, lines: DataFrame, vo
         raise ValueError("legend names unseen in training")
     good = per_line.where(F.col("_unknown") == 0).select(
         "manifest_file", "line_no", F.transform("_e", lambda e: e["class_id"]).alias("lut"))
-    masks = _decoded_masks(spark, tables_dir, lines)
-    joined = lines.join(good, ["manifest_file", "line_no"]).join(masks, "mask_uri")
-    joined = joined.select("manifest_file", "line_no", "image_uri", "ml_use", "colors", "lut",
-                           F.col("mask_height").alias("height"), F.col("mask_width").alias("width"),
-                           F.col("mask_pixels").alias("pixels"))
-    out = im.classes_from_legend(joined, ["manifest_file", "line_no", "image_uri"])
-    return out, rejected
+    return lines.join(good, ["manifest_file", "line_no"]), rejected
 
 
 def paired_flip(spark: SparkSession, tables_dir: str, seed="42", epoch: int = 0) -> DataFrame:
     """Training items with image and colour mask flipped together by a seeded coin."""
-    lines = mask_lines(spark, tables_dir).where(F.col("ml_use") == "training")
-    images, _ = im.split_decoded(decoded_files(spark, tables_dir))
-    images = images.join(lines.select(F.col("image_uri").alias("path")), "path", "left_semi")
-    pairs = (lines.join(_decoded_masks(spark, tables_dir, lines), "mask_uri")
-             .join(images.select(F.col("path").alias("image_uri"), "height", "width", "pixels"), "image_uri"))
+    lines = mask_lines(spark, tables_dir).where(F.col("ml_use") == "training").select("image_uri", "mask_uri")
+    files = table(spark, tables_dir, "image_files")
+    pairs = with_content(with_content(lines, files, "mask_uri", "mask_content"), files, "image_uri", "image_content")
     return im.paired_flip(pairs, seed, epoch, "image_uri")
 
 
 # ---------------------------------------------------------------- predictions against masks
 
-def truth_for_predictions(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
-    """Each mask prediction joined to the true class mask of its item, in the model's labels.
+def compared_masks(spark: SparkSession, tables_dir: str, split: str | None = None,
+                   every_line: bool = False) -> DataFrame:
+    """Each mask prediction compared with the colour mask of its photo, in the model's labels.
 
     A pixel's true class is the position in the model's ``class_names`` of the
     legend name whose colour matches it (the later entry on a shared colour);
-    no match or an unknown name is 0.  Only items whose colour mask decodes
-    to the prediction's size are kept.
+    no match or an unknown name is 0.  Only masks that decode to the prediction's size count.
+    A photo's first manifest line gives its mask, or with ``every_line`` each of them.
     """
     lines = mask_lines(spark, tables_dir)
     if split is not None:
         lines = lines.where(F.col("ml_use") == split)
-    first = F.min(F.struct("manifest_file", "line_no", "mask_uri", "names", "colors")).alias("_l")
-    per_item = lines.groupBy("image_uri").agg(first).select("image_uri", "_l.*")
+    if not every_line:
+        first = F.min(F.struct("manifest_file", "line_no", "mask_uri", "names", "colors")).alias("_l")
+        lines = lines.groupBy("image_uri").agg(first).select("image_uri", "_l.*")
+    masks = with_content(lines, table(spark, tables_dir, "image_files"), "mask_uri", "mask_content")
     models = table(spark, tables_dir, "models").where(F.col("task") == "segmentation").select("model_id", "class_names")
-    preds = table(spark, tables_dir, "mask_predictions").join(models, "model_id")
-    masks = _decoded_masks(spark, tables_dir, per_item)
-    joined = (preds.join(per_item, preds.item_uri == per_item.image_uri).join(masks, "mask_uri")
-              .where((F.col("height") == F.col("mask_height")) & (F.col("width") == F.col("mask_width"))))
+    joined = (table(spark, tables_dir, "mask_predictions").join(models, "model_id")
+              .join(masks.withColumnRenamed("image_uri", "item_uri"), "item_uri"))
     lut = F.transform("names", lambda n: F.greatest(F.array_position("class_names", n) - 1, F.lit(0)))
-    joined = joined.select("model_id", "item_uri", "class_names", F.col("classes").alias("predicted"), "colors",
-                           lut.alias("lut"), "height", "width", F.col("mask_pixels").alias("pixels"))
-    truth = im.classes_from_legend(joined, ["model_id", "item_uri", "class_names", "predicted"])
-    return truth.withColumnRenamed("classes", "truth")
+    return im.compare_masks(joined.withColumn("lut", lut).withColumn("n_classes", F.size("class_names")),
+                            ["model_id", "item_uri", "n_classes"])
 
 
 def pair_masks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per mask prediction: pixels and pixels whose true and predicted classes agree."""
-    pairs = truth_for_predictions(spark, tables_dir)
-    schema = "model_id string, item_uri string, n_pixels bigint, n_agree bigint"
+    agree = F.filter("cells", lambda c: c["expected_index"] == c["predicted_index"])
+    return compared_masks(spark, tables_dir).select(
+        "model_id", "item_uri", "n_pixels",
+        F.aggregate(agree, F.lit(0).cast("bigint"), lambda total, c: total + c["n"]).alias("n_agree"))
 
-    def agree(row):
-        import numpy as np
-        t = np.frombuffer(row["truth"], dtype=np.uint8)
-        p = np.frombuffer(row["predicted"], dtype=np.uint8)
-        yield {"model_id": row["model_id"], "item_uri": row["item_uri"], "n_pixels": int(t.size),
-               "n_agree": int((t == p).sum())}
 
-    return map_rows(pairs, agree, schema, ["model_id", "item_uri", "truth", "predicted"])
+def pixel_counts(compared: DataFrame) -> DataFrame:
+    """Pixels per model and (true, predicted) pair over all photos, and the same with every photo weighing 1."""
+    cells = compared.select("model_id", "n_classes", "n_pixels", F.explode("cells").alias("cell")).select(
+        "model_id", "n_classes", "n_pixels", "cell.*").where("predicted_index < n_classes")
+    return cells.groupBy("model_id", "expected_index", "predicted_index").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") / F.col("n_pixels")).alias("weight"))
 
 
 def pixel_cells(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
     """Zero-filled pooled pixel confusion cells of every segmentation model."""
-    pairs = truth_for_predictions(spark, tables_dir, split).withColumn("n_classes", F.size("class_names"))
-    counts = im.pixel_pair_counts(pairs, ["model_id"]).groupBy(
-        "model_id", "expected_index", "predicted_index").agg(F.sum("n").alias("n"))
+    counts = pixel_counts(compared_masks(spark, tables_dir, split)).drop("weight")
     return M.confusion_cells(counts, table(spark, tables_dir, "models"), tasks=("segmentation",))
 
 
+def class_iou(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intersection over union of each class of every segmentation model, over all test pixels and with
+    every photo weighing the same."""
+    counts = checkpointed(pixel_counts(compared_masks(spark, tables_dir, "test", every_line=True)))
+    sides = counts.select("model_id", F.explode(F.array(
+        F.struct(F.col("expected_index").alias("k"), F.lit(1).alias("true")),
+        F.struct(F.col("predicted_index").alias("k"), F.lit(0).alias("true")))).alias("side"), "n", "weight",
+        (F.col("expected_index") == F.col("predicted_index")).cast("int").alias("same"))
+    # A pixel counts once in a class's union, also when it is both its true and its predicted class.
+    part = lambda c: F.sum(F.col(c) * F.col("same") * F.col("side.true"))
+    union = lambda c: F.sum(F.col(c) * (1 - F.col("same") * F.col("side.true")))
+    per = sides.groupBy("model_id", F.col("side.k").alias("k")).agg(
+        F.sum(F.col("n") * F.col("side.true")).alias("true_pixels"), F.sum(F.col("n") * (1 - F.col("side.true"))).alias("predicted_pixels"),
+        F.try_divide(part("n"), union("n")).cast("double").alias("iou"), F.try_divide(part("weight"), union("weight")).alias("weighted_iou"))
+    classes = table(spark, tables_dir, "models").join(counts.select("model_id").distinct(), "model_id", "left_semi").select(
+        "model_id", F.posexplode("class_names").alias("k", "class_name"))
+    return classes.join(per, ["model_id", "k"], "left").select(
+        "model_id", "class_name", F.coalesce("true_pixels", F.lit(0)).cast("bigint").alias("true_pixels"),
+        F.coalesce("predicted_pixels", F.lit(0)).cast("bigint").alias("predicted_pixels"), "iou", "weighted_iou")
+
+
 def pixel_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts over all test pixels of each segmentation model, in label order."""
     return pixel_cells(spark, tables_dir).select("model_id", "expected_label", "predicted_label", "n")

@@ -143,8 +143,9 @@ FROM (SELECT *, coalesce(maskAnnotation, segmentationAnnotation) AS a FROM mask_
 
 def load_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes or text behind every manifest line's URI."""
-    out, _missing = mf.load_content(_class_manifest(spark, tables_dir), table(spark, tables_dir, "image_files"),
-                                    table(spark, tables_dir, "text_files"))
+    out, missing = mf.load_content(_class_manifest(spark, tables_dir), table(spark, tables_dir, "image_files"),
+                                   table(spark, tables_dir, "text_files"))
+    write_rejected(missing, "load_content")
     return out
 
 

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import features as feat
+from tessera.operators import metrics as M
 from tessera.operators import scoring
 from tessera.operators import splits
 from tessera.session import fresh_dir, store_dir
 from tessera.sources import tables
-from tessera.sources.catalog import table
+from tessera.sources.catalog import relation, table
 
 TRAINING = ("20160801", "20170630")
 EVALUATION = ("20170701", "20170801")
@@ -220,3 +221,52 @@ def metrics_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 METRICS_STORE_SQL = "SELECT * FROM run_metrics"
+
+
+# ---------------------------------------------------------------- tables, queries and hold-outs as input
+
+def score_relation(spark: SparkSession, model, table_name: str | None = None, query: str | None = None,
+                   holdout: DataFrame | None = None) -> DataFrame:
+    """``label, probability`` of the sessions of a table or a query (not both), else of ``holdout``."""
+    rows = feat.session_features(relation(spark, table_name, query, holdout), keep=())
+    return scoring.positive_probability(model.transform(rows)).select("label", "probability")
+
+
+def predict_relation(spark: SparkSession, model, table_name: str | None = None, query: str | None = None,
+                     threshold: float = 0.5) -> DataFrame:
+    """Predicted sessions of a table or a query.  Exactly one of them must be given."""
+    rows = feat.session_features(relation(spark, table_name, query), with_label=False)
+    return scoring.predict_table(model, rows, ["session_id"], threshold)
+
+
+def evaluate_relation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed session model evaluated on a named table, on a query's rows and on its own hold-out."""
+    sessions = _sessions(spark, tables_dir)
+    view = f"web_sessions_{uuid.uuid4().hex[:8]}"
+    sessions.createOrReplaceTempView(view)
+    lo, hi = SCORING
+    inputs = {
+        "table": {"table_name": view},
+        "query": {"query": f"SELECT * FROM {view} WHERE table_suffix BETWEEN '{lo}' AND '{hi}'"},
+        "none": {},
+    }
+    out = None
+    for source, given in inputs.items():
+        scored = score_relation(spark, FIXED_SESSION_MODEL, holdout=sessions.where(_in_range(EVALUATION)), **given)
+        part = M.threshold_metrics(scored.withColumnRenamed("probability", "p")).select(F.lit(source).alias("source"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+EVALUATE_RELATION_SQL = """
+WITH r AS (SELECT table_suffix, CASE WHEN totals.transactions IS NULL THEN 0 ELSE 1 END AS label,
+                  """ + _FIXED_PROBABILITY_SQL + """ AS p FROM web_sessions),
+s AS (SELECT 'table' AS source, '00000000' AS lo, '99999999' AS hi UNION ALL SELECT 'query', '20170801', '20170901'
+      UNION ALL SELECT 'none', '20170701', '20170801'),
+j AS (SELECT s.source, r.* FROM s LEFT JOIN r ON r.table_suffix BETWEEN s.lo AND s.hi)
+SELECT source, CAST(COUNT(label) AS BIGINT) AS n,
+       COUNT(*) FILTER (WHERE p >= 0.5 AND label = 1) / nullif(COUNT(*) FILTER (WHERE p >= 0.5), 0) AS precision,
+       COUNT(*) FILTER (WHERE p >= 0.5 AND label = 1) / nullif(COUNT(*) FILTER (WHERE label = 1), 0) AS recall,
+       COUNT(*) FILTER (WHERE (p >= 0.5) = (label = 1)) / nullif(COUNT(label), 0) AS accuracy,
+       AVG(-ln(least(greatest(CASE WHEN label = 1 THEN p ELSE 1 - p END, 1e-15), 1 - 1e-15))) AS log_loss
+FROM j GROUP BY 1"""

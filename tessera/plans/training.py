@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tessera.functions.arrow import map_rows
 from tessera.functions.hashing import fraction_label, seeded_unit
+from tessera.functions.ordering import checkpointed
 from tessera.operators import features as feat
 from tessera.operators import images as im
 from tessera.operators import metrics as M
@@ -81,13 +82,15 @@ def fit_session_model(spark: SparkSession, tables_dir: str, max_iter: int = 100)
 
 
 def session_reports(scored: DataFrame) -> dict[str, DataFrame]:
-    """Metrics, confusion counts and ROC points of scored evaluation rows."""
+    """Metrics, confusion counts and ROC points of scored evaluation rows.
+
+    The rows are scored once: all reports come from one written table of counts per score."""
     rows = scored.select(F.lit("session-purchase").alias("model_id"), "label", F.col("probability").alias("p"))
-    metrics = M.evaluate_binary(rows, 0.5)
-    pred = (F.col("p") >= 0.5).cast("int")
-    confusion = rows.groupBy(F.col("label").alias("expected"), pred.alias("predicted")).agg(
-        F.count(F.lit(1)).alias("n"))
-    return {"metrics": metrics, "confusion": confusion, "roc": M.roc_curve(rows)}
+    cum = checkpointed(M.cumulative_counts(rows, ["model_id"]))
+    counts = cum.select((F.col("p") >= 0.5).cast("int").alias("predicted"), F.explode(F.array(
+        F.struct(F.lit(1).alias("expected"), F.col("pos").alias("n")), F.struct(F.lit(0).alias("expected"), F.col("neg").alias("n")))).alias("c"))
+    confusion = counts.groupBy("c.expected", "predicted").agg(F.sum("c.n").alias("n")).where("n > 0")
+    return {"metrics": M.binary_metrics(cum), "confusion": confusion, "roc": M.roc_points(cum)}
 
 
 def session_purchase_model(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
@@ -359,8 +362,7 @@ def image_curve_rows(scored: DataFrame, model_id: str = "challenger") -> DataFra
 
 def macro_areas(ovr: DataFrame) -> DataFrame:
     """Per model: macro auRoc over classes with positives and negatives, macro auPrc over classes with positives."""
-    per = M.area_under_roc(ovr, ["model_id", "class_name"]).join(
-        M.average_precision(ovr, ["model_id", "class_name"]), ["model_id", "class_name"])
+    per = M.curve_areas(ovr, ["model_id", "class_name"])
     return per.groupBy("model_id").agg(F.avg("au_roc").alias("au_roc"), F.avg("au_pr").alias("au_prc"))
 
 
@@ -404,7 +406,7 @@ def flower_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     batched = splits.assign_batches(splits.seeded_shuffle(train, "_key", "42", 0), 16)
     model = fit_image_classifier(batched)
     scoring.save_model(spark, model, f"{store_dir(spark)}/models", "flowers-classifier", run_id, True)
-    scored = score_images(model, items.where(F.col("split") == "test"))
+    scored = checkpointed(score_images(model, items.where(F.col("split") == "test")).drop("features", "rawPrediction", "probability"))
     reports = image_reports(spark, scored, model)
     write_reports(spark, "flower_classifier_job", run_id, {"test_metrics": reports["test_metrics"]})
     return scored.select("uri", "predicted", "probabilities")
@@ -424,8 +426,11 @@ def _trial_estimator(kind: str, param, seed: int = 42):
 
 
 def trial_schedule(budget: int):
-    """The first ``budget`` (kind, parameter) trials, cycling through the trial space."""
-    return [TRIAL_SPACE[i % len(TRIAL_SPACE)] for i in range(budget)]
+    """The first ``budget`` (kind, parameter) trials.  Beyond the trial space, each further pass through it halves
+    the penalties and adds seven trees to the forests, so no trial repeats."""
+    passes = [divmod(i, len(TRIAL_SPACE)) for i in range(budget)]
+    return [(kind, param / 2 ** again if kind == "softmax" else param + 7 * again)
+            for again, (kind, param) in ((again, TRIAL_SPACE[i]) for again, i in passes)]
 
 
 def multi_label_trial(train: DataFrame, valid: DataFrame, kind: str, param):
@@ -496,7 +501,7 @@ def threshold_promote(spark: SparkSession, tables_dir: str, minimums: dict | Non
     minimums = PROMOTION_MINIMUMS if minimums is None else minimums
     items = flower_items(spark, tables_dir)
     model = fit_image_classifier(items.where(F.col("split") == "training"))
-    scored = score_images(model, items.where(F.col("split") == "test"))
+    scored = checkpointed(score_images(model, items.where(F.col("split") == "test")).drop("features", "rawPrediction", "probability"))
     ovr = image_curve_rows(scored)
     areas = macro_areas(ovr)
     sweep = M.threshold_sweep(ovr, group_cols=["model_id", "class_name"])
@@ -521,7 +526,7 @@ def image_train_gate_export(spark: SparkSession, tables_dir: str, family: str =
     run_id = new_run_id()
     items = flower_items(spark, tables_dir, fallback="fractions")
     model = fit_image_classifier(items.where(F.col("split") == "training"))
-    scored = score_images(model, items.where(F.col("split") == "test"))
+    scored = checkpointed(score_images(model, items.where(F.col("split") == "test")).drop("features", "rawPrediction", "probability"))
     write_reports(spark, "image_train_gate_export", run_id, image_reports(spark, scored, model))
     challenger = macro_areas(image_curve_rows(scored)).select("au_prc")
     models = table(spark, tables_dir, "models")
@@ -557,15 +562,16 @@ def snippet_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return items.withColumn("u", seeded_unit("42", F.col("path")))
 
 
-def fit_text_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """Vocabulary from training texts, then a softmax over token counts; the vocabulary lives in the model."""
+def fit_text_model(spark: SparkSession, tables_dir: str, length: int | None = None) -> PipelineModel:
+    """Vocabulary from training texts, then a softmax over the tokens (all, or the first ``length``); the vocabulary
+    lives in the model."""
     from tessera.plans.text import training_texts
     vocab = tx.build_vocabulary(training_texts(spark, tables_dir))
     words = [r["token"] for r in vocab.orderBy("token_id").select("token").collect()]
     items = snippet_items(spark, tables_dir)
     train = items.where(F.col("u") < 0.8).select(
         "text", tr.nominal_label("label_index", len(feat.SNIPPET_CLASSES)).alias("label"))
-    return tr.text_pipeline(words).fit(train)
+    return tr.text_pipeline(words, length=length).fit(train)
 
 
 def predict_language(model: PipelineModel, texts: DataFrame) -> DataFrame:
@@ -591,12 +597,17 @@ def predict_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snippet_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train, save with the vocabulary, reload, and predict the test snippets with the reloaded model."""
-    model = fit_text_model(spark, tables_dir)
-    path = scoring.save_model(spark, model, fresh_dir(spark, "models"), "snippets-language", 1, True)
-    reloaded = scoring.load_model(path)
+    """Train on sequences of 250 tokens, save with the vocabulary, reload, and predict the test snippets with the
+    reloaded model; accuracy and loss on them are written as a report."""
+    run_id = new_run_id()
+    model = fit_text_model(spark, tables_dir, tx.SEQUENCE_LENGTH)
+    path = scoring.save_model(spark, model, f"{store_dir(spark)}/models", "snippets-sequences", run_id, True)
     test = snippet_items(spark, tables_dir).where(F.col("u") >= 0.9)
-    return predict_language(reloaded, test).select("path", "predicted")
+    scored = checkpointed(predict_language(scoring.load_model(path), test).select("path", "label", "label_index", "predicted", "probabilities"))
+    own = F.greatest(F.element_at("probabilities", F.col("label_index") + 1), F.lit(M.EPS))
+    write_reports(spark, "snippet_classifier_job", run_id, {"test_metrics": scored.agg(
+        F.count(F.lit(1)).alias("n"), F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"), F.avg(-F.log(own)).alias("loss"))})
+    return scored.select("path", "predicted")
 
 
 # ---------------------------------------------------------------- pixels
@@ -712,16 +723,12 @@ def leaf_items(spark: SparkSession, tables_dir: str):
     (untagged items train); returns ``(items, vocabulary, rejected lines)``."""
     manifest = table(spark, tables_dir, "mask_manifest")
     vocab = im.mask_vocabulary(manifest)
-    lines = image_plans.mask_lines(spark, tables_dir)
-    classes, rejected = image_plans.classes_for_lines(spark, tables_dir, lines, vocab)
-    classes = classes.select("manifest_file", "line_no", "image_uri", F.col("height").alias("mask_height"),
-                             F.col("width").alias("mask_width"), "classes")
-    tags = lines.select("manifest_file", "line_no", F.coalesce("ml_use", F.lit("training")).alias("split"))
-    files = table(spark, tables_dir, "image_files").join(
-        lines.select(F.col("image_uri").alias("path")).distinct(), "path", "left_semi")
-    images, _ = im.split_decoded(im.decode_images(files))
-    items = classes.join(tags, ["manifest_file", "line_no"]).join(
-        images.select(F.col("path").alias("image_uri"), "height", "width", "pixels"), "image_uri")
+    lines = image_plans.mask_lines(spark, tables_dir).withColumn("split", F.coalesce("ml_use", F.lit("training")))
+    known, rejected = image_plans.lines_with_classes(lines, vocab)
+    files = table(spark, tables_dir, "image_files")
+    encoded = image_plans.with_content(image_plans.with_content(known, files, "mask_uri", "mask_content"),
+                                       files, "image_uri", "image_content")
+    items = im.classes_from_legend(encoded, ["manifest_file", "line_no", "image_uri", "split"], "image_content")
     return materialize(spark, items, "leaf-items"), vocab, rejected
 
 

@@ -179,15 +179,14 @@ def load_content(manifest: DataFrame, images: DataFrame, texts: DataFrame) -> tu
     Returns ``(content, missing)``; ``missing`` lists lines whose file does
     not exist.
     """
-    lines = manifest.select("manifest_file", "line_no", "imageGcsUri", "textContent",
-                            F.coalesce("imageGcsUri", "textContent").alias("uri"))
-    img = images.select(F.col("path").alias("_ipath"), F.col("content"))
-    txt = texts.select(F.col("path").alias("_tpath"), F.col("content").alias("text"))
-    out = lines.join(img, lines.imageGcsUri == img._ipath, "left")
-    out = out.join(txt, (out.imageGcsUri.isNull()) & (out.textContent == txt._tpath), "left")
-    found = F.when(F.col("imageGcsUri").isNotNull(), F.col("_ipath").isNotNull()).otherwise(F.col("_tpath").isNotNull())
-    out = out.select("manifest_file", "line_no", "uri", found.alias("found"),
-                     F.when(F.col("imageGcsUri").isNotNull(), F.col("content")).alias("content"),
-                     F.when(F.col("imageGcsUri").isNull(), F.col("text")).alias("text"))
+    # Image and text lines are joined apart, so image bytes are moved once at most.
+    def attached(lines, uri_col, files, content, text):
+        named = lines.select("manifest_file", "line_no", F.col(uri_col).alias("uri"))
+        return named.join(files.select(F.col("path").alias("uri"), "content", F.lit(True).alias("found")), "uri", "left").select(
+            "manifest_file", "line_no", "uri", F.coalesce("found", F.lit(False)).alias("found"), content.alias("content"), text.alias("text"))
+
+    of_image = F.col("imageGcsUri").isNotNull()
+    out = attached(manifest.where(of_image), "imageGcsUri", images, F.col("content"), F.lit(None).cast("string")).unionByName(
+        attached(manifest.where(~of_image), "textContent", texts, F.lit(None).cast("binary"), F.col("content")))
     missing = out.where(~F.col("found")).select("manifest_file", "line_no", "uri")
     return out, missing

@@ -117,8 +117,9 @@ def import_files(spark: SparkSession, paths: str | list[str], schema: StructType
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Write with dynamic partition overwrite: only the partitions present in
-    ``df`` are replaced, atomically at job commit."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    ``df`` are replaced, atomically at job commit.  Rows are brought together by partition first, so
+    each one has few files; adaptive execution splits large ones."""
+    (df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 

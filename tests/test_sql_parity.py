@@ -15,6 +15,9 @@ from tessera.plans import text as txt
 CASES = [
     (ev.evaluate_binary, ev.EVALUATE_BINARY_SQL),
     (ev.roc_curve, ev.ROC_CURVE_SQL),
+    (ev.roc_curve_per_class, ev.ROC_CURVE_PER_CLASS_SQL),
+    (ev.choose_cutoff, ev.CHOOSE_CUTOFF_SQL),
+    (ev.run_metric_trends, ev.RUN_METRIC_TRENDS_SQL),
     (ev.area_under_roc, ev.AREA_UNDER_ROC_SQL),
     (ev.area_under_pr, ev.AREA_UNDER_PR_SQL),
     (ev.threshold_sweep, ev.THRESHOLD_SWEEP_SQL),
@@ -35,6 +38,7 @@ CASES = [
     (tab.query_to_table, tab.QUERY_TO_TABLE_SQL),
     (tab.predict_table, tab.PREDICT_TABLE_SQL),
     (tab.score_saved_model, tab.SCORE_SAVED_MODEL_SQL),
+    (tab.evaluate_relation, tab.EVALUATE_RELATION_SQL),
     (tab.fraction_split, tab.FRACTION_SPLIT_SQL),
     (tab.seeded_shuffle, tab.SEEDED_SHUFFLE_SQL),
     (tab.assign_batches, tab.ASSIGN_BATCHES_SQL),
