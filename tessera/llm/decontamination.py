@@ -9,14 +9,13 @@ words that end up marked catches passages that were cut up and reordered.
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import map_batches, slices
+from tessera.llm.hashing import span_hashes
 from tessera.llm.words import shingles, word_hashes
 
 MIN_WORDS = 5
@@ -26,40 +25,61 @@ BLOCK_WORDS = 2_000_000
 _FILTER_BITS = 22
 
 
+def _room(used: np.ndarray) -> np.ndarray:
+    """For each word, how many words from it on are unmarked."""
+    marked = np.append(np.flatnonzero(used), len(used))
+    return marked[np.searchsorted(marked, np.arange(len(used)))] - np.arange(len(used))
+
+
 def tiled_words(item: np.ndarray, doc: np.ndarray, min_words: int = MIN_WORDS) -> int:
-    """Words of ``item`` that greedy tiling covers with runs of at least ``min_words`` words of ``doc``."""
-    a, b = shingles(item, min_words), shingles(doc, min_words)
-    order = np.argsort(a, kind="stable")
-    low, high = np.searchsorted(a[order], b), np.searchsorted(a[order], b, side="right")
-    times = high - low
-    if not times.any():
-        return 0
-    in_doc = np.repeat(np.arange(len(b)), times)
-    nth = np.arange(len(in_doc)) - np.repeat(np.cumsum(times) - times, times)
-    in_item = order[np.repeat(low, times) + nth]
-    # Seeds that follow each other on one diagonal make one longer match.
-    diagonal = in_doc - in_item
-    by = np.lexsort((in_item, diagonal))
-    in_doc, in_item, diagonal = in_doc[by], in_item[by], diagonal[by]
-    first = np.flatnonzero(np.concatenate([[True], (np.diff(diagonal) != 0) | (np.diff(in_item) != 1)]))
-    lengths = np.diff(np.append(first, len(by))) + min_words - 1
-    heap = [(-n, i, d) for n, i, d in zip(lengths.tolist(), in_item[first].tolist(), in_doc[first].tolist())]
-    heapq.heapify(heap)
-    item_used, doc_used, total = np.zeros(len(item), bool), np.zeros(len(doc), bool), 0
-    while heap:
-        n, i, d = heapq.heappop(heap)
-        n = -n
-        used = item_used[i:i + n] | doc_used[d:d + n]
-        if not used.any():
-            item_used[i:i + n] = True
-            doc_used[d:d + n] = True
-            total += n
-            continue
-        edges = np.flatnonzero(np.diff(np.concatenate([[True], used, [True]]).astype(np.int8)))
-        for start, stop in edges.reshape(-1, 2).tolist():
-            if stop - start >= min_words:
-                heapq.heappush(heap, (start - stop, i + start, d + start))
-    return total
+    """Words of ``item`` that greedy tiling covers with runs of at least ``min_words`` words of ``doc``.
+
+    Each turn finds the greatest length at which unmarked words of both agree, by comparing the hashes of all runs
+    of a length, and marks the matches of that length from left to right.  Matches are never listed in pairs, so
+    memory stays in proportion to the texts, also where both repeat one word."""
+    # Only words of the document in runs that the item has can be marked.
+    near = np.isin(shingles(doc, min_words), shingles(item, min_words))
+    inside = np.cumsum(np.bincount(np.flatnonzero(near), minlength=len(doc) + 1)[:len(doc)]
+                       - np.bincount(np.flatnonzero(near) + min_words, minlength=len(doc) + 1)[:len(doc)]) > 0
+    used, total = [np.zeros(len(item), bool), ~inside], 0
+    # One unmarked word stays beside each run, or runs that do not touch would.
+    kept = inside | np.append(inside[1:], False)
+    texts, used[1] = [item, doc[kept]], used[1][kept]
+
+    def runs(length):
+        """Starts and hashes of the unmarked runs of a length in both texts."""
+        found = []
+        for words, free in zip(texts, room):
+            starts = np.flatnonzero(free >= length)
+            found.append((starts, span_hashes(words, starts, starts + length)))
+        return found
+
+    while True:
+        room = [_room(u) for u in used]
+        low, high = min_words - 1, int(min(r.max(initial=0) for r in room))
+        while low < high:
+            length = (low + high + 1) // 2
+            (_, a), (_, b) = runs(length)
+            low, high = (length, high) if np.isin(a, b).any() else (low, length - 1)
+        if low < min_words:
+            return total
+        (in_item, a), (in_doc, b) = runs(low)
+        places = {}
+        order = np.argsort(b, kind="stable")
+        hashes, first = np.unique(b[order], return_index=True)
+        for i, h in zip(in_item[np.isin(a, b)].tolist(), a[np.isin(a, b)]):
+            if used[0][i:i + low].any():
+                continue
+            spot = int(np.searchsorted(hashes, h))
+            stop = first[spot + 1] if spot + 1 < len(first) else len(order)
+            at = places.get(spot, first[spot])
+            while at < stop and used[1][in_doc[order[at]]:in_doc[order[at]] + low].any():
+                at += 1
+            places[spot] = at
+            if at < stop:
+                d = in_doc[order[at]]
+                used[0][i:i + low] = used[1][d:d + low] = True
+                total += low
 
 
 class _Items:

@@ -15,6 +15,8 @@ same article count once, so copies of an article do not make it a template.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import cached_property
 from hashlib import blake2b
 from html import unescape
 
@@ -43,7 +45,6 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 DROPPED = frozenset("nav aside footer form head button select menu dialog object canvas".split())
 ARTICLE = frozenset(("article", "main"))
 CONTAINERS = frozenset("div section aside nav header footer form ul ol table figure details center".split())
-ARTICLE_CONTAINERS = frozenset("div section aside nav header footer form".split())
 #: A start tag closes an open element of these kinds, up to the nearest boundary.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
@@ -63,6 +64,8 @@ class Page:
         self.html = html
         self.tags, self.parents, self.starts, self.ends = ["#root"], [-1], [0], [len(html)]
         self.dropped: list[str] = [""]
+        self.inside = [False]  # whether the element is or lies in an article or main element
+        self.open_tags: Counter = Counter()
         self.runs: list[tuple[int, str]] = []
         stack, at = [0], 0
         for m in _MARKUP.finditer(html):
@@ -87,11 +90,14 @@ class Page:
         self.runs.append((stack[-1], html[at:]))
 
     def _close(self, stack, tags, end, boundaries) -> None:
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             tag = self.tags[stack[depth]]
             if tag in tags:
                 for node in stack[depth:]:
                     self.ends[node] = end
+                    self.open_tags[self.tags[node]] -= 1
                 del stack[depth:]
                 return
             if tag in boundaries:
@@ -99,11 +105,11 @@ class Page:
 
     def _open(self, stack, tag, attributes, start) -> None:
         why = "tag" if tag in DROPPED else ""
-        in_article = any(self.tags[n] in ARTICLE for n in stack)
+        in_article = self.inside[stack[-1]]
         if tag == "header" and not in_article:
             why = "tag"
         if attributes and not why:
-            why = _named(tag, attributes)
+            why = _named(tag, attributes, in_article)
         if tag in ARTICLE and not why:
             for node in stack:
                 # A frame around the article may be named after what else it holds, as in "with-sidebar".
@@ -111,6 +117,8 @@ class Page:
                     self.dropped[node] = ""
         stack.append(len(self.tags))
         self.tags.append(tag)
+        self.open_tags[tag] += 1
+        self.inside.append(in_article or tag in ARTICLE)
         self.parents.append(stack[-2])
         self.starts.append(start)
         self.ends.append(len(self.html))
@@ -123,34 +131,40 @@ class Page:
             up, tag = self.parents[n], self.tags[n]
             gone[n] = gone[up] or bool(self.dropped[n])
             scope[n] = tag if tag in ARTICLE and scope[up] != "article" else scope[up]
-            if not gone[n] and templates and self._is_container(tag, scope[n]):
-                gone[n] = self.hash(n) in templates
+            if not gone[n] and templates and tag in CONTAINERS and not self.inside[n]:
+                gone[n] = self.hashes[n] in templates
         for wanted in ("article", "main", None):
             text = unescape("".join(t for n, t in self.runs if not gone[n] and (wanted is None or scope[n] == wanted)))
             if text and not text.isspace():
                 return " ".join(text.split())
         return ""
 
-    @staticmethod
-    def _is_container(tag: str, scope: str) -> bool:
-        return tag in (ARTICLE_CONTAINERS if scope else CONTAINERS)
-
-    def hash(self, node: int) -> int:
-        body = " ".join(self.html[self.starts[node]:self.ends[node]].split()).encode("utf-8", "replace")
-        return int.from_bytes(blake2b(body, digest_size=8).digest(), "little", signed=True)
+    @cached_property
+    def hashes(self) -> list[int]:
+        """A hash of every element with all that it holds, put together from those of its children."""
+        parts: list[list[bytes]] = [[] for _ in self.tags]
+        at, found = list(self.ends), [0] * len(self.tags)
+        for n in range(len(self.tags) - 1, -1, -1):
+            # All children stand behind their parent and are done; they come last to first.
+            own = parts[n]
+            own.append(" ".join(self.html[self.starts[n]:max(at[n], self.starts[n])].split()).encode("utf-8", "replace"))
+            digest = blake2b(b"\0".join(own), digest_size=8).digest()
+            found[n] = int.from_bytes(digest, "little", signed=True)
+            up = self.parents[n]
+            if up >= 0:
+                behind = self.html[min(self.ends[n], at[up]):at[up]]
+                parts[up] += [" ".join(behind.split()).encode("utf-8", "replace"), digest]
+                at[up] = self.starts[n]
+        return found
 
     def containers(self) -> list[int]:
-        """Distinct hashes of the page's containers."""
-        scope, found = [""] * len(self.tags), set()
-        for n in range(1, len(self.tags)):
-            scope[n] = self.tags[n] if self.tags[n] in ARTICLE else scope[self.parents[n]]
-            if self._is_container(self.tags[n], scope[n]):
-                found.add(self.hash(n))
-        return sorted(found)
+        """Distinct hashes of the page's containers outside its article."""
+        return sorted({self.hashes[n] for n, tag in enumerate(self.tags) if tag in CONTAINERS and not self.inside[n]})
 
 
-def _named(tag: str, attributes: str) -> str:
-    """Why an element's class, id, role or style tells that it is no part of an article, if it does."""
+def _named(tag: str, attributes: str, in_article: bool) -> str:
+    """Why an element's class, id, role or style tells that it is no part of an article, if it does.
+    Inside an article only hidden elements and comments are known by their names."""
     for name, value in _NAMES.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
@@ -159,7 +173,7 @@ def _named(tag: str, attributes: str) -> str:
             for word in value.split():
                 if COMMENTS.search(word):
                     return "comments"
-                if tag not in ARTICLE and ASIDE_NAMES.search(word) and not word.startswith(("with-", "has-", "no-")):
+                if tag not in ARTICLE and not in_article and ASIDE_NAMES.search(word) and not word.startswith(("with-", "has-", "no-")):
                     return "name"
     return ""
 

@@ -5,8 +5,8 @@ words (a shingle) with its occurrence number, takes the several smallest hashes
 of a random function and keeps them in text order, so two texts get the same
 sketch only when they share these shingles in the same order.  Texts with equal
 sketches are then aligned: shingles that both have may pair up only inside a
-diagonal band, and the longest run of pairs in order, over all shingles of
-both, is their similarity.  The band is as wide as a pair above the threshold
+diagonal band, and the words in the longest run of pairs in order, over all words of
+both, are their similarity.  The band is as wide as a pair above the threshold
 can need, so it loses nothing.
 
 Sketch groups may be huge, so their pairs are never listed.  All members are first
@@ -16,7 +16,7 @@ neighbours of other classes there, in a new order each turn, until a turn finds
 links.  Every turn's work is linear in the sizes of these groups.
 
 An exact join then finds every link that is left between texts of the groups that are
-still mixed.  Two similar texts share one of their rarest shingles, so only texts of
+still mixed and have the wanted share of their shingles in common.  Two such texts share one of their rarest shingles, so only texts of
 different classes that do are compared, and only if their sizes and the shingle's place
 among the rarest allow the similarity.
 """
@@ -41,8 +41,9 @@ from tessera.llm.words import shingles, word_hashes
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: (sketches, shingles in each, largest number of shingles of a text): fewer shingles per sketch find
-#: more pairs and are needed for short texts only.  At similarity 0.8 a pair is missed about once in a thousand.
-PLANS = ((60, 10, None), (24, 3, 80))
+#: more pairs and are needed for short texts only.  A text with 3 % of its words replaced keeps about three quarters of
+#: its shingles in common with the original; such a pair is missed about once in ten thousand.
+PLANS = ((40, 5, None), (24, 3, 80))
 #: Texts before it in its piece that each member is compared with, and the usual number of members of a piece.
 NEIGHBOURS = 48
 PIECE = 500
@@ -99,28 +100,44 @@ def sketches(found: np.ndarray, multipliers: np.ndarray, keep: int) -> np.ndarra
     return total
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> float:
-    """Shingles paired in order, over all shingles of both texts (0 when below the threshold for sure)."""
+def _longest_chain(j: np.ndarray) -> np.ndarray:
+    """Places of a longest rising run of values, in order."""
+    if (np.diff(j) > 0).all():
+        return np.arange(len(j))
+    tails: list[int] = []
+    ends, before = [], np.empty(len(j), np.int64)
+    for at, x in enumerate(j.tolist()):
+        spot = bisect_left(tails, x)
+        tails[spot:spot + 1] = [x]
+        ends[spot:spot + 1] = [at]
+        before[at] = ends[spot - 1] if spot else -1
+    chain = [ends[-1]]
+    while before[chain[-1]] >= 0:
+        chain.append(int(before[chain[-1]]))
+    return np.array(chain[::-1])
+
+
+def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY, size: int = SHINGLE_WORDS) -> float:
+    """Words in runs of ``size`` or more that both texts have in the same order, over all words of both (0 when
+    below the threshold for sure).  Takes the texts' labelled shingles.
+
+    One changed word breaks up to ``size`` shingles but costs one word here."""
     if len(a) == len(b) and np.array_equal(a, b):
         return 1.0
-    if min(len(a), len(b)) < threshold * max(len(a), len(b)):
+    n, m = len(a) + size - 1, len(b) + size - 1
+    if min(n, m) < threshold * max(n, m) or not min(len(a), len(b)):
         return 0.0
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = (1 - threshold) / (1 + threshold) * (len(a) + len(b)) + 1
-    near = np.abs(i - j) <= band
+    least = threshold / (1 + threshold) * (n + m)
+    near = np.abs(i - j) <= n + m - 2 * least + 1
     i, j = i[near], j[near]
-    if len(i) < threshold * (len(a) + len(b) - len(i)):
+    if size * len(i) < least:
         return 0.0
-    j = j[np.argsort(i)]
-    if (np.diff(j) > 0).all():
-        pairs = len(j)
-    else:
-        tails: list[int] = []
-        for x in j.tolist():
-            at = bisect_left(tails, x)
-            tails[at:at + 1] = [x]
-        pairs = len(tails)
-    return pairs / (len(a) + len(b) - pairs)
+    order = np.argsort(i)
+    i, j = i[order], j[order]
+    chain = _longest_chain(j)
+    shared = min(int(np.minimum(np.diff(p[chain]), size).sum()) + size for p in (i, j))
+    return shared / (n + m - shared)
 
 
 def _multipliers(seed: int, n: int) -> np.ndarray:

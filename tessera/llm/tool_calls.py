@@ -22,18 +22,40 @@ from tessera.functions.ordering import checkpointed
 from tessera.llm.batches import map_batches
 
 RESULT = "$result"
+_SURROGATE = re.compile("[\ud800-\udfff]")
 _KINDS = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
 
 
 def canonical_json(value) -> str:
-    """One text for equal JSON values.  Whole floats are written as integers; NaN and infinities are refused."""
+    """One text for equal JSON values.  Whole floats are written as integers; NaN and infinities are refused.
+    Halves of surrogate pairs, which no text encoding has, stay escaped."""
     def plain(v):
         if isinstance(v, float) and v.is_integer():
             return int(v)
         if isinstance(v, dict):
             return {k: plain(x) for k, x in v.items()}
         return [plain(x) for x in v] if isinstance(v, list) else v
-    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    text = json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return _SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def checked_arguments(arguments: str | None, schema: str | None, parsed=json.loads):
+    """The value behind a call's arguments, and why they are invalid, if they are.
+
+    Arguments that are no JSON, hold numbers out of range or are nested too deeply stay text."""
+    try:
+        value = json.loads(arguments or "{}")
+        canonical_json(value)
+    except ValueError:
+        return arguments, "arguments are not JSON"
+    except RecursionError:
+        return arguments, "arguments are nested too deeply"
+    if schema is None:
+        return value, "unknown tool"
+    try:
+        return value, schema_problem(value, parsed(schema))
+    except (ValueError, TypeError, AttributeError, RecursionError, re.error):
+        return value, "the tool's schema can't be used"
 
 
 def schema_problem(value, schema, path: str = "$") -> str | None:
@@ -44,7 +66,7 @@ def schema_problem(value, schema, path: str = "$") -> str | None:
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
     number = isinstance(value, (int, float)) and not isinstance(value, bool)
-    fits = {"number": number, "integer": number and float(value).is_integer()}
+    fits = {"number": number, "integer": number and value == value // 1}
     if kinds and not any(fits.get(k, isinstance(value, _KINDS.get(k, ()))) for k in kinds):
         return f"{path}: not of type {' or '.join(kinds)}"
     if "enum" in schema and canonical_json(value) not in {canonical_json(v) for v in schema["enum"]}:
@@ -142,12 +164,7 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
                     *(data[c] for c in ("call_id", "name", "status", "arguments", "result", "schema"))):
                 record, problem = {"id": call_id, "result": result}, None
                 if status != "no call":
-                    try:
-                        value = json.loads(arguments or "{}")
-                        canonical_json(value)
-                        problem = "unknown tool" if schema is None else schema_problem(value, parsed(schema))
-                    except ValueError:
-                        value, problem = arguments, "arguments are not JSON"
+                    value, problem = checked_arguments(arguments, schema, parsed)
                     record |= {"name": name, "arguments": value}
                 problems.append(problem)
                 records.append(canonical_json(record))

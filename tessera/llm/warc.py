@@ -46,7 +46,9 @@ def warc_record(page_id, url: str | None, payload: bytes, date: str, refers_to=N
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     head = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", record_id(page_id)),
             ("WARC-Date", date), ("WARC-Target-URI", quote(url or f"urn:page:{page_id}", safe="%/:=&?~#+!$,;'@()*[]")),
-            ("Page-ID", page_id), ("WARC-Payload-Digest", f"sha1:{digest}")]
+            ("WARC-Payload-Digest", f"sha1:{digest}")]
+    if page_id is not None:
+        head.append(("Page-ID", page_id))
     block = http + payload
     if refers_to is not None:
         head += [("WARC-Profile", REVISIT_PROFILE), ("WARC-Refers-To", record_id(refers_to)), ("Refers-To-Page-ID", refers_to)]
@@ -93,18 +95,19 @@ def train_dictionary(pages: DataFrame, date: str) -> bytes:
 
 
 def revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """``page_id, refers_to`` of pages whose payload another page with a larger id has too."""
+    """``page_id, digest, refers_to`` of pages whose payload another page with a larger id has too."""
     keyed = (pages.where(F.octet_length("html") >= min_bytes)
              .select("page_id", F.sha2("html", 256).alias("digest")))
     groups = (keyed.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").drop("n"))
-    return keyed.join(groups, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return keyed.join(groups, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, date: str | None = None, level: int = 3) -> DataFrame:
     """Write a record per row of ``pages`` (``page_id, url, html``) to new files in ``folder``; one row per file.
 
-    A null html is an empty payload, and a missing url becomes ``urn:page:<id>``.
+    A null html is an empty payload, and a missing url becomes ``urn:page:<id>``.  Rows that repeat an id have a
+    record each, and pages without an id are never revisits.
     """
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
@@ -128,27 +131,29 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None, level
         if size:
             yield {"file_name": [f"{part:08d}-{number:06d}.warc.zst"], "content": [b"".join(held)]}
 
-    records = pages.join(known, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    # One id can have several payloads, so the payload is part of the key.
+    records = pages.withColumn("digest", F.sha2("html", 256)).join(known, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
     return checkpointed(write_files(map_batches(records, run, "file_name string, content binary"), folder))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``page_id, url, payload_bytes, payload_digest, record_type, refers_to, payload`` of every record.
+    """``page_id, payload_bytes, payload_digest, record_type, refers_to, url, payload`` of every record.
 
     Length and digest of a response come from its payload, those of a revisit from its heads.
     """
     def run(batches):
-        names = ("page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
+        names = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "payload")
         for batch in batches:
             for content in batch.column(0):
                 rows, size = [], 0
                 for head, http, payload in read_archive(content.as_py()):
                     revisit = head["WARC-Type"] == "revisit"
                     stated = base64.b32decode(head["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-                    rows.append((int(head["Page-ID"]), head["WARC-Target-URI"],
+                    rows.append((int(head["Page-ID"]) if "Page-ID" in head else None,
                                  int(http["Content-Length"]) if revisit else len(payload),
                                  stated if revisit else hashlib.sha1(payload).hexdigest(), head["WARC-Type"],
-                                 int(head["Refers-To-Page-ID"]) if revisit else None, None if revisit else payload))
+                                 int(head["Refers-To-Page-ID"]) if revisit else None, head["WARC-Target-URI"],
+                                 None if revisit else payload))
                     size += len(payload)
                     if size > 16 << 20 or len(rows) == 5000:
                         yield dict(zip(names, zip(*rows)))
@@ -156,7 +161,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 if rows:
                     yield dict(zip(names, zip(*rows)))
 
-    schema = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, "
+    schema = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, "
               "payload binary")
     if not exists(spark, folder):
         return spark.createDataFrame([], schema)
@@ -165,7 +170,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, pages: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write all pages to archives and read the records back."""
+    """Write all pages to archives and read the records back: one row per page, also for null, empty and repeated ones."""
     folder = folder or fresh_dir(spark, "warc")
     write_archives(pages, folder)
     return read_archives(spark, folder)

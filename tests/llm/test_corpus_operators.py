@@ -119,6 +119,37 @@ def test_mix_meets_its_targets(spark, docs):
     assert mix_sources(empty(spark)).isEmpty()
 
 
+def plain_similarity(a: list[str], b: list[str]) -> float:
+    """Words in the longest common subsequence of two texts over all words of both."""
+    if not set(a) & set(b):
+        return 0.0
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], before + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1] / (len(a) + len(b) - row[-1])
+
+
+def test_lightly_edited_copies_are_found(spark):
+    """Made-up pairs of texts, one with 3 % of its words replaced, and pairs with too many replaced."""
+    rng, rows = random.Random(4), []
+    for n, changes in ((60, 2), (100, 3), (300, 10), (100, 35)):
+        for _ in range(40):
+            words = rng.choices(WORDS, k=n)
+            edited = list(words)
+            for i in rng.sample(range(n), changes):
+                edited[i] = rng.choice(WORDS)
+            rows += [(len(rows), n, changes, " ".join(words)), (len(rows) + 1, n, changes, " ".join(edited))]
+            assert (plain_similarity(words, edited) >= 0.8) == (changes < 35)
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, n int, changes int, text string")).collect()}
+    for n, changes in ((60, 2), (100, 3), (300, 10), (100, 35)):
+        pairs = [k for k, size, c, _ in rows[::2] if (size, c) == (n, changes)]
+        joined = sum(found[k] == found[k + 1] for k in pairs)
+        assert joined >= 0.9 * len(pairs) if changes < 35 else joined == 0
+    assert all(c in (k, k - 1) for k, c in found.items())
+
+
 def test_near_duplicates_equal_brute_force(spark, docs):
     rng, rows = random.Random(9), [(r.doc_id, r.text) for r in docs.collect()]
     for i in range(150):
@@ -127,20 +158,18 @@ def test_near_duplicates_equal_brute_force(spark, docs):
             words[rng.randrange(len(words))] = rng.choice(WORDS)
         rows.append((1000 + i, " ".join(words)))
     found = {r.doc_id: r for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    shingles = {}
-    for k, t in rows:
-        w = re.findall(r"[^\W_]+", (t or "").lower())
-        shingles[k] = {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else {k}
-    root = {k: k for k in shingles}
+    texts = {k: re.findall(r"[^\W_]+", (t or "").lower()) for k, t in rows}
+    root = {k: k for k in texts}
 
     def find(k):
         while root[k] != k:
             k = root[k]
         return k
 
-    for a in shingles:
-        for b in shingles:
-            if b < a and len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+    for a in texts:
+        for b in texts:
+            if b < a and texts[a] and min(len(texts[a]), len(texts[b])) >= 0.8 * max(len(texts[a]), len(texts[b])) and (
+                    texts[a] == texts[b] or find(a) != find(b) and plain_similarity(texts[a], texts[b]) >= 0.8):
                 x, y = find(a), find(b)
                 root[max(x, y)] = min(x, y)
     assert {k: r.class_id for k, r in found.items()} == {k: find(k) for k in root}
@@ -185,6 +214,11 @@ def test_benchmark_passages_are_found_even_reordered(spark, docs):
     assert benchmark_overlap(empty(spark), benchmark).isEmpty() and benchmark_overlap(texts, benchmark.limit(0)).where("contaminated").isEmpty()
 
 
+def test_tiles_of_texts_that_repeat_one_word():
+    words = np.full(100_000, 7, np.uint64)
+    assert tiled_words(words[:1000], words) == 1000 and tiled_words(words[:1000], words[:600]) == 600
+
+
 def test_tiles_do_not_overlap():
     words = np.arange(1, 13, dtype=np.uint64)
     assert tiled_words(words, np.concatenate([words[:7], words[5:]])) == 12
@@ -202,6 +236,33 @@ def test_main_text_of_a_made_up_site(spark):
     assert Page('<main><p>a</p><article><p>b<br>c&nbsp;d</p><form>e</form></article></main>').text() == "b c d"
 
 
+def test_article_text_does_not_depend_on_other_pages(spark):
+    """A made-up site that quotes one block in some articles, under names that elsewhere mean adverts."""
+    quote = '<div class="related-work alert-level"><p>A quoted block</p></div>'
+    page = lambda i: f'<body><div><p>Site notice</p></div><article><p>Text {i}</p>{quote if i % 6 == 0 else ""}</article></body>'
+    for n in (3, 40):
+        rows = [(i % n, f"http://a.example/{i}", page(i % n), "x") for i in range(n + 1)]
+        found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string, key string")).collect()
+        assert sorted((r.page_id, r.text) for r in found) == sorted((i % n, f"Text {i % n}" + " A quoted block" * (i % n % 6 == 0)) for i in range(n + 1))
+    assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+
+
+def test_very_nested_and_long_pages():
+    nested = "<div>" * 4000 + "deep" + "</div>" * 4000
+    page = Page(nested + "<p>" + "word " * 200_000)
+    assert len(page.containers()) == 4000 and page.text().startswith("deep word word")
+
+
+def test_archives_of_repeated_and_missing_ids(spark):
+    rows = [(1, "a" * 1500), (1, "b" * 1500), (2, "b" * 1500), (None, "b" * 1500), (None, None), (3, "c" * 3_000_000), (4, "c" * 3_000_000)]
+    pages = spark.createDataFrame([(i, None, html, "x") for i, html in rows], "page_id long, url string, html string, digest string")
+    read = archive_pages(spark, pages)
+    assert read.columns[:5] == ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    found = sorted(((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in read.collect()), key=str)
+    assert found == sorted([(1, 1500, "response", None), (1, 1500, "revisit", 2), (2, 1500, "response", None), (None, 1500, "response", None),
+                            (None, 0, "response", None), (3, 3_000_000, "revisit", 4), (4, 3_000_000, "response", None)], key=str)
+
+
 def test_archives_round_trip(spark):
     bodies = [None, "", "é" * 700, "é" * 700, "short", "short", *(f"<p>{prose(i % 40, 200)}</p>" for i in range(60))]
     pages = spark.createDataFrame([(i, None if i % 7 == 0 else f"http://h/{i} ü\n", b) for i, b in enumerate(bodies)], "page_id long, url string, html string")
@@ -257,6 +318,21 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert link_tool_calls(messages.limit(0), schemas).isEmpty()
 
 
+def test_odd_arguments_never_end_the_job(spark):
+    """Made-up calls with arguments that break simple readers, twice each."""
+    odd = {"huge": '{"x": 1' + "0" * 400 + "}", "half": '{"x": "\\ud800"}', "deep": "[" * 100_000 + "]" * 100_000, "long": '{"x": "' + "y" * 2_000_000 + '"}',
+           "none": None, "infinite": '{"x": 1e999}'}
+    calls = [(i, 1, "assistant", None, [(k, "f", v)], None, "x") for i in (1, 2) for k, v in odd.items()]
+    messages = spark.createDataFrame(calls + calls[:1], "conv_id long, turn long, role string, text string, "
+                                     "tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string, status string")
+    schemas = spark.createDataFrame([("f", '{"properties":{"x":{"type":"integer"}}}')], "name string, schema string")
+    found = {(r.conv_id, r.call_id): r for r in link_tool_calls(messages, schemas).collect()}
+    assert {k[1]: found[k].problem for k in found if k[0] == 2} == {
+        "huge": None, "half": "$.x: not of type integer", "deep": "arguments are nested too deeply", "long": "$.x: not of type integer",
+        "none": None, "infinite": "arguments are not JSON"}
+    assert found[2, "half"].record == '{"arguments":{"x":"\\ud800"},"id":"half","name":"f","result":null}'
+
+
 def test_canonical_json_and_schemas():
     assert canonical_json({"b": 1.0, "a": ["é", None]}) == '{"a":["é",null],"b":1}'
     assert schema_problem([1, "x"], {"type": "array", "items": {"type": "integer"}}) == "$[1]: not of type integer"
