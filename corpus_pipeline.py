@@ -6,7 +6,7 @@ and read again, so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.ordering import checkpointed
@@ -24,26 +24,42 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(checkpointed(rejected.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` without repetitions of a ``doc_id``; rows without an id stay.  Only repeated rows are shuffled."""
+    repeated = checkpointed(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"))
+    packed = docs.select("doc_id", F.struct("*").alias("row"), F.xxhash64("text").alias("order"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("order"))
+    first = packed.join(repeated, "doc_id", "left_semi").withColumn("place", place).where("place = 1")
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(first.select("row.*"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below the threshold."""
+    """Documents whose toxicity score stays below the threshold.  Null and empty texts are not toxic."""
     return _without(docs, toxicity_scores(docs, training_labels(spark, sf_dir)).where(F.col("score") >= THRESHOLD))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    """One document of each class of near-duplicates.
+
+    Rows that repeat an id are one document.  Texts without words and rows without an id are copies of nothing."""
+    docs = _one_row_per_id(docs)
+    return _without(docs, near_duplicates(docs.where("doc_id is not null")).where(~F.col("kept")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
+    """Documents without passages of the benchmark.  Null and empty texts hold none."""
     return _without(docs, benchmark_overlap(docs, table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the source mix takes them."""
-    taken = checkpointed(mix_sources(docs).where("copies > 0").select("doc_id", "copies"))
-    return (docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(*docs.columns))
+    """Documents as often as the source mix takes them.
+
+    Rows that repeat an id are one document; texts without words and rows without an id are never taken."""
+    docs = _one_row_per_id(docs)
+    taken = checkpointed(mix_sources(docs).where("copies > 0 and doc_id is not null").select("doc_id", "copies"))
+    # The row travels as one value, so columns of any name are safe.
+    packed = docs.select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
+    return packed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
