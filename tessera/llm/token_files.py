@@ -56,6 +56,42 @@ def unpack(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
     return out.reshape(-1).view(np.uint32)
 
 
+def _control_places(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which bytes of documents packed one by one are control bytes: the first ones of each."""
+    starts = np.cumsum(sizes) - sizes
+    return np.arange(int(sizes.sum())) < np.repeat(starts + -(-counts // 4), sizes)
+
+
+def pack_each(ranks: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The ranks of every document (laid end to end) as control bytes, then data bytes."""
+    quarters = -(-counts // 4)
+    code = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
+    padded = np.zeros(4 * int(quarters.sum()), np.uint8)
+    padded[np.arange(len(ranks)) + np.repeat(4 * (np.cumsum(quarters) - quarters) - (np.cumsum(counts) - counts), counts)] = code
+    used = np.concatenate([[0], np.cumsum(code.astype(np.int64) + 1)])
+    ends = np.cumsum(counts)
+    sizes = quarters + used[ends] - used[ends - counts]
+    control = _control_places(counts, sizes)
+    out = np.empty(len(control), np.uint8)
+    out[control] = padded.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
+    out[~control] = np.ascontiguousarray(ranks, np.uint32).view(np.uint8).reshape(-1, 4)[np.arange(4) <= code[:, None]]
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
+
+
+def unpack_each(packed: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """The ranks behind ``pack_each``, end to end."""
+    documents = packed.to_pylist()
+    flat = np.frombuffer(b"".join(documents), np.uint8)
+    control = _control_places(counts, np.fromiter(map(len, documents), np.int64, len(documents)))
+    quarters = -(-counts // 4)
+    place = np.arange(4 * int(quarters.sum())) - np.repeat(4 * (np.cumsum(quarters) - quarters), 4 * quarters)
+    lengths = LENGTHS[flat[control]].reshape(-1)[place < np.repeat(counts, 4 * quarters)]
+    out = np.zeros((len(lengths), 4), np.uint8)
+    out[np.arange(4) < lengths[:, None]] = flat[~control]
+    return out.reshape(-1).view(np.uint32)
+
+
 def file_bytes(keys: np.ndarray, counts: np.ndarray, ranks: np.ndarray, id_of_rank: np.ndarray) -> bytes:
     """One file of documents; ``ranks`` are the ids' ranks end to end."""
     control, data = pack(ranks)
@@ -136,18 +172,22 @@ def write_token_files(encoded: DataFrame, folder: str, file_ids: int = FILE_IDS)
     total = encoded.agg(F.sum("n_tokens")).first()[0] or 0
     parts = max(1, -(-total // file_ids))
 
+    def shrink(batches):
+        rank = np.zeros(int(shared.value.max(initial=0)) + 1, np.uint32)
+        rank[shared.value] = np.arange(len(shared.value))
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
+            counts = batch.column(1).to_numpy()
+            yield {"key": batch.column(0), "n_tokens": counts, "packed": pack_each(rank[_ids(batch.column(2), int(counts.sum()))], counts)}
+
     def run(batches):
         from pyspark import TaskContext
         part, names = TaskContext.get().partitionId(), 0
-        ids_by_rank = shared.value
-        rank = np.zeros(int(ids_by_rank.max(initial=0)) + 1, np.uint32)
-        rank[ids_by_rank] = np.arange(len(ids_by_rank))
         held: list[tuple] = []
 
         def flush():
             nonlocal names
             keys, counts = (np.concatenate([h[i] for h in held]) for i in (0, 1))
-            body = file_bytes(keys, counts, rank[np.concatenate([h[2] for h in held])], ids_by_rank)
+            body = file_bytes(keys, counts, np.concatenate([h[2] for h in held]), shared.value)
             held.clear()
             names += 1
             return {"file_name": [f"{part:08d}-{names:06d}.tok"], "content": [body]}
@@ -155,13 +195,13 @@ def write_token_files(encoded: DataFrame, folder: str, file_ids: int = FILE_IDS)
         size = 0
         for batch in batches:
             counts = batch.column(1).to_numpy()
-            ids = _ids(batch.column(2), int(counts.sum()))
+            ranks = unpack_each(batch.column(2), counts)
             ends = np.cumsum(counts)
             at = 0
             while at < len(counts):
                 before = int(ends[at - 1]) if at else 0
                 to = max(at + 1, int(np.searchsorted(ends, before + file_ids - size, side="right")))
-                held.append((batch.column(0).to_numpy()[at:to], counts[at:to], ids[before:ends[to - 1]]))
+                held.append((batch.column(0).to_numpy()[at:to], counts[at:to], ranks[before:ends[to - 1]]))
                 size += int(ends[to - 1]) - before
                 at = to
                 if size >= file_ids or at < len(counts):
@@ -170,7 +210,9 @@ def write_token_files(encoded: DataFrame, folder: str, file_ids: int = FILE_IDS)
         if held:
             yield flush()
 
-    ordered = encoded.repartitionByRange(int(parts), "key").sortWithinPartitions("key")
+    # Ids travel as packed ranks, the smallest form they have.
+    small = map_batches(encoded.select("key", "n_tokens", "ids"), shrink, "key long, n_tokens long, packed binary")
+    ordered = small.repartitionByRange(int(parts), "key").sortWithinPartitions("key")
     files = write_files(map_batches(ordered, run, "file_name string, content binary"), folder)
     return checkpointed(files)
 

@@ -22,7 +22,7 @@ from tessera.llm.html_text import Page, main_texts
 from tessera.llm.mixing import documents_by_length, knapsack, mix_sources
 from tessera.llm.near_dedup import near_duplicates
 from tessera.llm.token_counts import attach_edits, count_tokens, recount_edits
-from tessera.llm.token_files import pack, token_file_index, unpack
+from tessera.llm.token_files import pack, pack_each, token_file_index, unpack, unpack_each
 from tessera.llm.tool_calls import canonical_json, link_tool_calls, schema_problem
 from tessera.llm.toxicity import BlockMaxIndex, toxicity_scores
 from tessera.llm.warc import archive_pages
@@ -76,6 +76,16 @@ def test_packing_round_trip():
         assert unpack(np.frombuffer(control, np.uint8), np.frombuffer(data, np.uint8), n).tolist() == ranks[:n].tolist()
 
 
+def test_packing_each_document_round_trip():
+    rng = np.random.default_rng(4)
+    counts = rng.integers(0, 9, 500)
+    ranks = (2 ** (rng.random(int(counts.sum())) * 32)).astype(np.uint32)
+    packed = pack_each(ranks, counts)
+    assert unpack_each(packed, counts).tolist() == ranks.tolist()
+    assert unpack_each(packed.slice(100, 50), counts[100:150]).tolist() == ranks[counts[:100].sum():counts[:150].sum()].tolist()
+    assert len(unpack_each(pack_each(ranks[:0], counts[:0]), counts[:0])) == 0
+
+
 def test_exact_duplicates_with_and_without_spilling(spark, docs):
     groups, lower = defaultdict(list), str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     for r in docs.collect():
