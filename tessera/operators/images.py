@@ -21,6 +21,7 @@ from tessera.functions import png
 from tessera.functions.arrow import map_rows
 from tessera.functions.binary import bytes_from_ints
 from tessera.functions.hashing import seeded_unit
+from tessera.operators.splits import attach_row
 from tessera.sources.manifests import channel_byte, mask_annotation
 
 RASTER_CLASSES = 14
@@ -295,6 +296,34 @@ def duplicate_masks(examples: DataFrame, mode: str = "report", mask_col: str = "
     return out
 
 
+RASTER_CLASS_NAMES = ["nodata", "water", "opaqueclouds", "treesandshrubs", "builtsurface", "bridgesanddams", "grass",
+                      "plantgroundmix", "crops", "palmplantations", "floodedvegetation", "baregroundandsand", "snowandice", "unknown"]
+
+
+def annotator_agreement(patches: DataFrame) -> DataFrame:
+    """How far ``label_1`` and ``label_2`` agree on each class: pixels, overlap and Cohen's kappa.
+
+    Pixels where either label is no whole number from 0 to 13 are left out.  Tasks add up pixels by pair of classes, so
+    at most 196 rows a task are shuffled."""
+    usable = lambda v: v.between(0, RASTER_CLASSES - 1) & (v == F.floor(v))
+    pairs = F.filter(F.arrays_zip("label_1", "label_2"), lambda z: usable(z["label_1"]) & usable(z["label_2"]))
+    cells = (patches.select(F.explode(pairs).alias("z")).groupBy(F.col("z.label_1").cast("int").alias("a"), F.col("z.label_2").cast("int").alias("b"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    names = patches.sparkSession.range(1).select(F.posexplode(F.lit(RASTER_CLASS_NAMES)).alias("class_id", "class_name"))
+    # The whole matrix lies beside every class: it has at most 196 entries.
+    matrix = cells.agg(F.collect_list(F.struct("a", "b", "n")).alias("cells"))
+    total = lambda keep: F.aggregate(F.filter("cells", keep), F.lit(0).cast("bigint"), lambda s, c: s + c["n"])
+    k = F.col("class_id")
+    counts = attach_row(names, matrix).select(
+        "class_id", "class_name", total(lambda c: c["a"] == k).alias("pixels_1"), total(lambda c: c["b"] == k).alias("pixels_2"),
+        total(lambda c: (c["a"] == k) & (c["b"] == k)).alias("pixels_both"), total(lambda c: c["n"] > 0).alias("n"))
+    one, two, both, n = (F.col(c) for c in ("pixels_1", "pixels_2", "pixels_both", "n"))
+    chance = one / n * (two / n) + (1 - one / n) * (1 - two / n)
+    kappa = ((n - one - two + 2 * both) / n - chance) / (1 - chance)
+    return counts.select("class_id", "class_name", one, two, both, F.try_divide(both, one + two - both).alias("agreement"),
+                         F.when((n == 0) | (one + two == 0) | (one + two == 2 * n), None).when(one * two == 0, 0.0).otherwise(kappa).alias("kappa"))
+
+
 # ---------------------------------------------------------------- colour masks and legends
 
 def mask_vocabulary(manifest: DataFrame) -> DataFrame:

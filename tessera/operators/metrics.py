@@ -255,6 +255,23 @@ def binary_metrics(cum: DataFrame, threshold: float = 0.5, group_cols: Sequence[
                       "f1_score", "log_loss", "roc_auc")
 
 
+def evaluate_segments(rows: DataFrame, segments: DataFrame, key: str = "item_ref") -> DataFrame:
+    """Binary metrics of each model overall and for every segment of its items.
+
+    ``rows`` are ``binary_rows``; ``segments`` has one row per item: ``key`` and text columns, each a dimension.  A null
+    value is the segment ''.  The dimension ``all`` holds every row."""
+    dimensions = [F.struct(F.lit(c).alias("dimension"), F.coalesce(F.col(c), F.lit("")).alias("segment"))
+                  for c in segments.columns if c != key]
+    places = segments.select(key, F.array(F.struct(F.lit("all").alias("dimension"), F.lit("").alias("segment")), *dimensions).alias("places"))
+    spread = rows.where(~F.isnan("p")).join(places, key).select("model_id", "label", "p", F.explode("places").alias("place")).select(
+        "model_id", "place.*", "label", "p")
+    group = ["model_id", "dimension", "segment"]
+    cum = checkpointed(cumulative_counts(spread, group))
+    positives = cum.groupBy(*group).agg(F.sum("pos").alias("positives"))
+    return binary_metrics(cum, 0.5, group).join(positives, group).select(
+        *group, "n", "positives", "precision", "recall", "log_loss", "roc_auc")
+
+
 def evaluate_multiclass(rows: DataFrame, group_cols: Sequence[str] = ("model_id",)) -> DataFrame:
     """Accuracy and mean cross-entropy ``-ln(max(p_truth, 1e-15))`` per model."""
     p_truth = F.try_element_at(F.col("scores"), F.col("truth_index") + 1)

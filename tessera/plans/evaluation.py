@@ -82,6 +82,32 @@ SELECT r.model_id, CAST(n AS BIGINT) AS n, precision, recall, (tp + tn) / n AS a
 FROM r LEFT JOIN auc ON r.model_id = auc.model_id"""
 
 
+def evaluate_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test metrics of purchase models per operating system, device type and country, to see for whom they do worse."""
+    rows = M.binary_rows(*_inputs(spark, tables_dir)).where(F.col("split") == "test")
+    sessions = table(spark, tables_dir, "web_sessions").select(
+        F.col("session_id").cast("string").alias("item_ref"), F.col("device.operatingSystem").alias("os"),
+        F.col("device.isMobile").cast("string").alias("is_mobile"), F.col("geo_network.country").alias("country"))
+    return M.evaluate_segments(rows, sessions.dropDuplicates(["item_ref"]))
+
+
+EVALUATE_SEGMENTS_SQL = "WITH" + _BINARY_ROWS.replace("p.model_id,", "p.model_id, p.split, p.item_ref,", 1) + """,
+s AS (SELECT DISTINCT ON (session_id) CAST(session_id AS VARCHAR) AS item_ref, coalesce(device.operatingSystem, '') AS os,
+             coalesce(CAST(device.isMobile AS VARCHAR), '') AS is_mobile, coalesce(geo_network.country, '') AS country FROM web_sessions),
+j AS (SELECT b.model_id, b.label, b.p, s.* FROM binary_rows b JOIN s ON s.item_ref = b.item_ref WHERE b.split = 'test' AND NOT isnan(b.p)),
+d AS (SELECT model_id, 'all' AS dimension, '' AS segment, label, p FROM j UNION ALL SELECT model_id, 'os', os, label, p FROM j
+      UNION ALL SELECT model_id, 'is_mobile', is_mobile, label, p FROM j UNION ALL SELECT model_id, 'country', country, label, p FROM j),
+c AS (SELECT *, rank() OVER (PARTITION BY model_id, dimension, segment ORDER BY p)
+               + (COUNT(*) OVER (PARTITION BY model_id, dimension, segment, p) - 1) / 2 AS place FROM d)
+SELECT model_id, dimension, segment, CAST(COUNT(*) AS BIGINT) AS n, CAST(SUM(label) AS BIGINT) AS positives,
+       COUNT(*) FILTER (WHERE p >= 0.5 AND label = 1) / nullif(COUNT(*) FILTER (WHERE p >= 0.5), 0) AS precision,
+       COUNT(*) FILTER (WHERE p >= 0.5 AND label = 1) / nullif(SUM(label), 0) AS recall,
+       AVG(-ln(CASE WHEN label = 1 THEN least(greatest(p, 1e-15), 1 - 1e-15) ELSE 1 - least(greatest(p, 1e-15), 1 - 1e-15) END)) AS log_loss,
+       (SUM(CASE WHEN label = 1 THEN place ELSE 0 END) - SUM(label) * (SUM(label) + 1) / 2)
+         / nullif(SUM(label) * SUM(1 - label), 0) AS roc_auc
+FROM c GROUP BY 1, 2, 3"""
+
+
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recall and false-positive rate at every distinct score of each binary model."""
     predictions, models = _inputs(spark, tables_dir)

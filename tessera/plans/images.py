@@ -236,6 +236,24 @@ SELECT shard, record_index, CAST(a AS INTEGER) AS annotator,
 FROM raster_patches, range(1, 3) t(a)"""
 
 
+def annotator_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the two annotators of the raster patches agree on each land-cover class."""
+    return im.annotator_agreement(_patches(spark, tables_dir))
+
+
+ANNOTATOR_AGREEMENT_SQL = """
+WITH px AS (SELECT unnest(label_1) AS a, unnest(label_2) AS b FROM raster_patches),
+v AS (SELECT * FROM px WHERE a BETWEEN 0 AND 13 AND b BETWEEN 0 AND 13 AND a = floor(a) AND b = floor(b)),
+k AS (SELECT i - 1 AS class_id, (['""" + "', '".join(im.RASTER_CLASS_NAMES) + """'])[i] AS class_name FROM range(1, 15) t(i)),
+c AS (SELECT class_id, class_name, COUNT(*) FILTER (WHERE a = class_id) AS p1, COUNT(*) FILTER (WHERE b = class_id) AS p2,
+             COUNT(*) FILTER (WHERE a = class_id AND b = class_id) AS pb, COUNT(a) AS n FROM k LEFT JOIN v ON TRUE GROUP BY 1, 2),
+e AS (SELECT *, p1 / n * (p2 / n) + (1 - p1 / n) * (1 - p2 / n) AS e FROM c)
+SELECT CAST(class_id AS INTEGER) AS class_id, class_name, CAST(p1 AS BIGINT) AS pixels_1, CAST(p2 AS BIGINT) AS pixels_2,
+       CAST(pb AS BIGINT) AS pixels_both, pb / nullif(p1 + p2 - pb, 0) AS agreement,
+       CASE WHEN n = 0 OR p1 + p2 IN (0, 2 * n) THEN NULL WHEN p1 * p2 = 0 THEN 0
+            ELSE ((n - p1 - p2 + 2 * pb) / n - e) / (1 - e) END AS kappa FROM e"""
+
+
 def stretch_to_uint8(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raster records min-max stretched to 8-bit RGB bytes."""
     return im.stretch_to_uint8(_patches(spark, tables_dir)).select("shard", "record_index", "pixels")

@@ -64,6 +64,8 @@ CASES = [
     (txt.tokenize_text, txt.TOKENIZE_TEXT_SQL),
     (txt.build_vocabulary, txt.BUILD_VOCABULARY_SQL),
     (txt.encode_sequences, txt.ENCODE_SEQUENCES_SQL),
+    (ev.evaluate_segments, ev.EVALUATE_SEGMENTS_SQL),
+    (img.annotator_agreement, img.ANNOTATOR_AGREEMENT_SQL),
     (img.file_split, img.FILE_SPLIT_SQL),
     (img.explode_annotators, img.EXPLODE_ANNOTATORS_SQL),
     (img.stretch_to_uint8, img.STRETCH_TO_UINT8_SQL),
