@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FLOWER_CLASSES = ["daisy", "dandelion", "roses", "sunflowers", "tulips"]
@@ -30,6 +30,31 @@ def session_features(sessions: DataFrame, keep: Sequence[str] = ("session_id",),
     return sessions.select(*cols)
 
 
+def visit_history(sessions: DataFrame) -> DataFrame:
+    """Add what was known of each session's visitor before it began: ``prior_visits``, ``prior_purchases`` and
+    ``days_since_last_visit`` (null on a first visit).
+
+    ``sessions`` has one row per session with ``visitor_id``, ``visit_start`` and the purchase ``label``.  Only
+    sessions with a strictly smaller start count; a session without a visitor has no history.  Sessions are added
+    up inside each hour of a visitor and then over the hours before it, so a visitor id that many people share is
+    spread over as many tasks as it has hours.
+    """
+    rows = sessions.withColumn("_at", F.unix_micros("visit_start")).withColumn("_hour", F.expr("_at div 3600000000"))
+    sums = {"visits": F.count(F.lit(1)), "bought": F.sum("label"), "last": F.max("_at")}
+    earlier = Window.partitionBy("visitor_id", "_hour").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    inside = rows.select("*", *[v.over(earlier).alias(f"_in_{c}") for c, v in sums.items()])
+    hours = rows.groupBy("visitor_id", "_hour").agg(*[v.alias(c) for c, v in sums.items()])
+    before = Window.partitionBy("visitor_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = hours.select("visitor_id", "_hour", F.sum("visits").over(before).alias("_b_visits"),
+                           F.sum("bought").over(before).alias("_b_bought"), F.max("last").over(before).alias("_b_last"))
+    both = inside.join(offsets, ["visitor_id", "_hour"], "left")
+    known = F.col("visitor_id").isNotNull()
+    total = lambda c: F.when(known, F.coalesce(f"_in_{c}", F.lit(0)) + F.coalesce(f"_b_{c}", F.lit(0))).otherwise(0).cast("bigint")
+    last = F.when(known, F.coalesce("_in_last", "_b_last"))
+    return both.select(*sessions.columns, total("visits").alias("prior_visits"), total("bought").alias("prior_purchases"),
+                       ((F.col("_at") - last) / F.lit(86_400_000_000.0)).alias("days_since_last_visit"))
+
+
 def manifest_uri() -> Column:
     """The item a manifest line names: the image URI, else the text path."""
     return F.coalesce(F.col("imageGcsUri"), F.col("textContent"))

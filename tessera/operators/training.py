@@ -9,7 +9,7 @@ vocabulary list or per-iteration losses.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, OneVsRest,
@@ -33,20 +33,23 @@ SELECT *, concat('v:', os) AS os_cat, concat('v:', country) AS country_cat,
 FROM __THIS__"""
 
 
-def session_pipeline(max_iter: int = 100, reg_param: float = 1e-4) -> Pipeline:
+def session_pipeline(max_iter: int = 100, reg_param: float = 1e-4, extra: Mapping[str, str] | None = None) -> Pipeline:
     """Logistic regression on the session features.
 
     Text categories (including '' and values unseen in training) are indexed
     with an extra slot for unknowns and one-hot encoded; a null ``is_mobile``
-    is its own category; page views enter raw and as ``log1p``.
+    is its own category; page views enter raw and as ``log1p``.  ``extra`` maps
+    names of further numeric features to SQL expressions that are never null.
     """
-    cats = ["os_cat", "country_cat", "mobile_cat"]
+    cats, extra = ["os_cat", "country_cat", "mobile_cat"], dict(extra or {})
+    more = [SQLTransformer(statement="SELECT *, " + ", ".join(
+        f"CAST({sql} AS DOUBLE) AS {name}" for name, sql in extra.items()) + " FROM __THIS__")] if extra else []
     return Pipeline(stages=[
-        SQLTransformer(statement=SESSION_PREP_SQL),
+        SQLTransformer(statement=SESSION_PREP_SQL), *more,
         StringIndexer(inputCols=cats, outputCols=[c + "_idx" for c in cats], handleInvalid="keep"),
         OneHotEncoder(inputCols=[c + "_idx" for c in cats], outputCols=[c + "_vec" for c in cats],
                       handleInvalid="keep"),
-        VectorAssembler(inputCols=[c + "_vec" for c in cats] + ["pageviews_num", "pageviews_log"],
+        VectorAssembler(inputCols=[c + "_vec" for c in cats] + ["pageviews_num", "pageviews_log", *extra],
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param),
     ])

@@ -1,4 +1,5 @@
-"""Models that are trained again as data arrives: the weekly session model and the classifier of new photos."""
+"""Models that are trained again as data arrives: the weekly session model, the classifier of new photos and the
+review of photo labels."""
 
 from __future__ import annotations
 
@@ -106,3 +107,38 @@ def classify_new_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = checkpointed(new.select("path"))
     write_rejected(names.join(photos.select("path"), "path", "left_anti"), "classify_new_photos")
     return training.score_images(model, photos.join(names, "path", "left_semi")).select("path", "predicted", "probabilities")
+
+
+REVIEW_FOLDS = 5
+
+
+def photo_label_review(spark: SparkSession, tables_dir: str, folds: int = REVIEW_FOLDS) -> DataFrame:
+    """Every listed photo and label, with the class given by a model that never saw the photo; where they differ,
+    the label is suspect.
+
+    Photos are dealt into ``folds`` parts by a hash of their path, whatever the split tags of their lines, and each part
+    is classified by a model trained on the others.  Labels outside the five flower classes are never learned
+    and so always suspect.  If no other photo has a known label, all classes are equally likely.
+    """
+    labels = table(spark, tables_dir, "class_manifest").select(
+        F.col("imageGcsUri").alias("path"), feat.first_annotation().alias("label")).where(
+        "path IS NOT NULL AND label IS NOT NULL").distinct()
+    labels = checkpointed(labels.withColumn("fold", F.pmod(F.xxhash64("path"), F.lit(folds)).cast("int")))
+    files = table(spark, tables_dir, "image_files").join(labels, "path", "left_semi")
+    photos = checkpointed(im.to_feature_array(files, training.IMAGE_SIZE, training.IMAGE_SIZE, ["path"], encoded=True))
+    names = F.lit(feat.FLOWER_CLASSES)
+    position = F.array_position(names, F.col("label"))
+    known = labels.where(position > 0).select("path", "fold", (position - 1).cast("int").alias("label_index")).join(photos, "path")
+    sizes = {r["fold"]: r["count"] for r in known.groupBy("fold").count().collect()}
+    items, scored = photos.join(labels.select("path", "fold").distinct(), "path"), None
+    for fold in range(folds):
+        part = items.where(F.col("fold") == fold)
+        if sum(sizes.values()) > sizes.get(fold, 0):
+            part = training.score_images(training.fit_image_classifier(known.where(F.col("fold") != fold)), part)
+        else:
+            part = part.withColumn("predicted", names[0]).withColumn("probabilities", F.array_repeat(F.lit(1 / len(feat.FLOWER_CLASSES)), len(feat.FLOWER_CLASSES)))
+        part = part.select("path", "predicted", "probabilities")
+        scored = part if scored is None else scored.unionByName(part)
+    return labels.join(scored, "path").select(
+        "path", "label", "predicted", F.when(position > 0, F.get("probabilities", (position - 1).cast("int"))).otherwise(0.0).alias("label_probability"),
+        (F.col("label") != F.col("predicted")).alias("suspect"))
