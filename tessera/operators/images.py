@@ -122,7 +122,7 @@ def per_image(df: DataFrame, fn, schema: StructType, keep: Sequence[str], encode
     return map_rows(df, run, schema, cols, **kwargs)
 
 
-def _schema(df: DataFrame, keep: Sequence[str], ddl: str) -> StructType:
+def output_schema(df: DataFrame, keep: Sequence[str], ddl: str) -> StructType:
     return StructType([df.schema[k] for k in keep] + StructType.fromDDL(ddl).fields)
 
 
@@ -135,7 +135,7 @@ def resize_images(images: DataFrame, height: int = 32, width: int = 32, keep: Se
         out = bilinear(img, height, width).astype(np.float32)
         yield {**{k: row[k] for k in keep}, "pixels": out.reshape(-1).tolist()}
 
-    return per_image(images, resize, _schema(images, keep, "pixels array<float>"), keep, encoded)
+    return per_image(images, resize, output_schema(images, keep, "pixels array<float>"), keep, encoded)
 
 
 def resize_masks(masks: DataFrame, height: int = 128, width: int = 128, keep: Sequence[str] = ("path",),
@@ -148,7 +148,7 @@ def resize_masks(masks: DataFrame, height: int = 128, width: int = 128, keep: Se
         yield {**{k: row[k] for k in keep}, "height": height, "width": width,
                "pixels": np.ascontiguousarray(out).tobytes()}
 
-    return per_image(masks, resize, _schema(masks, keep, "height int, width int, pixels binary"), keep, encoded)
+    return per_image(masks, resize, output_schema(masks, keep, "height int, width int, pixels binary"), keep, encoded)
 
 
 def scale_pixels(images: DataFrame, keep: Sequence[str] = ("path",), encoded: bool = False) -> DataFrame:
@@ -160,7 +160,7 @@ def scale_pixels(images: DataFrame, keep: Sequence[str] = ("path",), encoded: bo
         yield {**{k: row[k] for k in keep}, "height": int(img.shape[0]), "width": int(img.shape[1]),
                "pixels": v.astype(np.float32).tolist()}
 
-    return per_image(images, scale, _schema(images, keep, "height int, width int, pixels array<float>"), keep,
+    return per_image(images, scale, output_schema(images, keep, "height int, width int, pixels array<float>"), keep,
                      encoded)
 
 
@@ -173,7 +173,7 @@ def to_feature_array(images: DataFrame, height: int, width: int, keep: Sequence[
         out = bilinear(img, height, width).astype(np.float32).astype(np.float64) / 255.0
         yield {**{k: row[k] for k in keep}, "features": out.reshape(-1).tolist()}
 
-    return per_image(images, prep, _schema(images, keep, "features array<double>"), keep, encoded)
+    return per_image(images, prep, output_schema(images, keep, "features array<double>"), keep, encoded)
 
 
 # ---------------------------------------------------------------- augmentation

@@ -616,7 +616,7 @@ PIXEL_FEATURES = 12
 FEATURE_STEP = 16
 
 
-def _box_mean(channel: np.ndarray, radius: int) -> np.ndarray:
+def box_mean(channel: np.ndarray, radius: int) -> np.ndarray:
     padded = np.pad(channel, radius, mode="edge").astype(np.float64)
     integral = np.pad(padded.cumsum(0).cumsum(1), ((1, 0), (1, 0)))
     size = 2 * radius + 1
@@ -636,8 +636,8 @@ def pixel_features(img: np.ndarray) -> np.ndarray:
     """
     v = img.astype(np.float64) / 255.0
     h, w = v.shape[:2]
-    near = np.stack([_box_mean(v[:, :, c], 1) for c in range(3)], axis=2)
-    wide = np.stack([_box_mean(v[:, :, c], 3) for c in range(3)], axis=2)
+    near = np.stack([box_mean(v[:, :, c], 1) for c in range(3)], axis=2)
+    wide = np.stack([box_mean(v[:, :, c], 3) for c in range(3)], axis=2)
     chroma = v / (v.sum(axis=2, keepdims=True) + 1e-6)
     feats = np.concatenate([v, near, wide, chroma], axis=2).reshape(h * w, -1)
     return np.round(feats * FEATURE_STEP) / FEATURE_STEP
@@ -680,7 +680,7 @@ def fit_pixel_model(weighted: DataFrame, n_classes: int) -> PipelineModel:
     return Pipeline(stages=[lr]).fit(rows)
 
 
-def _linear_parts(model: PipelineModel):
+def linear_parts(model: PipelineModel):
     lr = model.stages[-1]
     return lr.coefficientMatrix.toArray(), lr.interceptVector.toArray()
 
@@ -688,7 +688,7 @@ def _linear_parts(model: PipelineModel):
 def segment_images(items: DataFrame, model: PipelineModel, keep) -> DataFrame:
     """Predicted class mask per image, computed in the image's task from the model's
     coefficients (a classes x features matrix), without one row per pixel."""
-    weights, bias = _linear_parts(model)
+    weights, bias = linear_parts(model)
     keep = list(keep)
     schema = StructType([items.schema[k] for k in keep] + StructType.fromDDL("classes binary").fields)
 
@@ -702,7 +702,7 @@ def segment_images(items: DataFrame, model: PipelineModel, keep) -> DataFrame:
 
 def segmentation_counts(items: DataFrame, model: PipelineModel, n_classes: int) -> DataFrame:
     """Pooled (true class, predicted class) pixel counts over the items, per image in the task."""
-    weights, bias = _linear_parts(model)
+    weights, bias = linear_parts(model)
     schema = StructType.fromDDL("expected_index int, predicted_index int, n bigint")
 
     def count(row):
