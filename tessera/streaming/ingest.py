@@ -15,10 +15,13 @@ on large inputs use the RocksDB state store, which keeps it on disk.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.sources import fs
 
+#: Tasks that share the sessions of one day, and so the files that a run adds to a day.
+WRITERS_PER_DAY = 2
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -41,6 +44,8 @@ def ingest_session_shards(spark: SparkSession, source_dir: str, table_dir: str,
     if not fs.exists(spark, checkpoint_dir):
         # A new checkpoint keeps its dedup state in RocksDB; restarts reuse the provider recorded there.
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    # Deduplication spreads each day over all tasks, and every task would write a file for every day.
+    stream = stream.repartition("table_suffix", F.pmod(F.hash("session_id"), F.lit(WRITERS_PER_DAY)))
     query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
              .partitionBy("table_suffix").outputMode("append").trigger(availableNow=True).start(table_dir))
     if previous is None:
