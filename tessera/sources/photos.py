@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tessera.functions.arrow import map_rows
 from tessera.functions.ordering import checkpointed
 
+PARTITIONS_PER_TASK = 16
+
 
 def read_photos(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """``(photos, rejected)`` of all files under ``folder``, each decoded once.
@@ -18,6 +20,8 @@ def read_photos(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     files that do not decode.
     """
     files = spark.read.format("image").option("recursiveFileLookup", "true").load(folder).select("image.*")
+    # Spark puts at most about 32 files into a partition, however small; starting a task for these takes longer than reading them.
+    files = files.coalesce(max(2 * spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // PARTITIONS_PER_TASK))
 
     def to_rgb(row):
         out = {"path": row["origin"], "height": None, "width": None, "pixels": None}
