@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.ordering import checkpointed
 from tessera.llm.decontamination import benchmark_overlap
-from tessera.llm.mixing import mix_sources
+from tessera.llm.mixing import mixed_documents
 from tessera.llm.near_dedup import near_duplicates
 from tessera.llm.queries import END_ID, table, tokenizer_file, training_labels
 from tessera.llm.token_files import token_file_index
@@ -55,11 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the source mix takes them.
 
     Rows that repeat an id are one document; texts without words and rows without an id are never taken."""
-    docs = _one_row_per_id(docs)
-    taken = checkpointed(mix_sources(docs).where("copies > 0 and doc_id is not null").select("doc_id", "copies"))
-    # The row travels as one value, so columns of any name are safe.
-    packed = docs.select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
-    return packed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
+    return mixed_documents(_one_row_per_id(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

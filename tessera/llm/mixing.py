@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.ordering import checkpointed
@@ -28,6 +28,7 @@ from tessera.session import ship_package
 MAX_REPEATS = 3
 KNAPSACK_WORDS = 1 << 16
 RANGE_DOCUMENTS = 20_000
+BROADCAST_RULES = 500_000
 
 
 def knapsack(lengths, counts, budget: int) -> np.ndarray:
@@ -121,23 +122,16 @@ def cycling_weights(sizes: DataFrame, cycle=(1, 2, 3)) -> DataFrame:
             .withColumn("weight", F.get(weights, (F.col("rank") % len(cycle)).cast("int"))))
 
 
-def mix_sources(docs: DataFrame, weigh=cycling_weights, max_repeats: int = MAX_REPEATS, seed: int = 7,
-                key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """``key, size, source_size, target, taken`` of every row.
-
-    ``size`` counts the runs of characters other than space, tab and line breaks
-    (null text: 0).  ``weigh`` adds ``rank`` and ``weight`` to one row per source
-    (``source_key, source, source_size``).  ``taken`` is the number of words that the mix
-    takes from the row, a multiple of its size, at most ``max_repeats`` times.  A
-    null source is a source of its own, and empty documents take nothing.
-    Equal rows and reruns get the same result whatever the partitioning, up to
-    which of several identical rows is taken.
-    """
+def _measures(key: str, text: str, source: str, seed: int) -> list[Column]:
+    """What the mix knows of a document: its key, source, size in words and place in the seeded order."""
     words = F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    slim = checkpointed(docs.select(
-        F.col(key).alias("key"), F.col(source).cast("string").alias("source"),
-        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("source_key"), words.cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col(key)).alias("draw")))
+    return [F.col(key).alias("key"), F.col(source).cast("string").alias("source"),
+            F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("source_key"), words.cast("long").alias("size"),
+            F.xxhash64(F.lit(seed), F.col(key)).alias("draw")]
+
+
+def _plans(slim: DataFrame, weigh, max_repeats: int) -> DataFrame:
+    """For each source and length how often all its documents are taken (``whole``), and how many once more (``extra``)."""
     counts = checkpointed(slim.groupBy("source_key", "source", "size").agg(F.count(F.lit(1)).alias("n")))
     sizes = counts.groupBy("source_key", "source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = water_levels(weigh(sizes), max_repeats)
@@ -149,19 +143,64 @@ def mix_sources(docs: DataFrame, weigh=cycling_weights, max_repeats: int = MAX_R
         extra = documents_by_length(group["size"].to_numpy(), group["n"].to_numpy(), rest)
         return group.assign(whole=whole, extra=extra)
 
-    ship_package(docs.sparkSession)
-    plans = checkpointed(counts.drop("source").join(targets, "source_key").groupBy("source_key").applyInPandas(
+    ship_package(slim.sparkSession)
+    return checkpointed(counts.drop("source").join(targets, "source_key").groupBy("source_key").applyInPandas(
         plan, "source_key string, size long, n long, source_size long, target double, whole long, extra long"))
 
+
+GROUP = ["source_key", "size"]
+
+
+def _hash_range() -> Column:
+    return F.pmod("draw", F.greatest(F.lit(1), F.ceil(F.col("n") / RANGE_DOCUMENTS)))
+
+
+def _ranked(slim: DataFrame, plans: DataFrame) -> DataFrame:
+    """Add ``position``: the place of each document among those of its source and length, from 1, by hash range and draw."""
     # Rank documents of one length by their draw: hash ranges first, then rows inside a range.
-    group = ["source_key", "size"]
-    ranges = F.greatest(F.lit(1), F.ceil(F.col("n") / RANGE_DOCUMENTS))
-    drawn = slim.join(plans, group).withColumn("range", F.pmod("draw", ranges))
-    before = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (drawn.groupBy(*group, "range").agg(F.count(F.lit(1)).alias("range_n"))
-               .select(*group, "range", F.coalesce(F.sum("range_n").over(before), F.lit(0)).alias("offset")))
-    place = F.row_number().over(Window.partitionBy(*group, "range").orderBy("draw", "key"))
-    ranked = drawn.withColumn("place", place).join(offsets, [*group, "range"])
-    copies = F.col("whole") + (F.col("place") + F.col("offset") <= F.col("extra")).cast("long")
-    return ranked.select(F.col("key").alias(key), "size", "source_size", "target", (F.col("size") * copies).alias("taken"),
-                         copies.alias("copies"))
+    drawn = slim.join(plans, GROUP).withColumn("range", _hash_range())
+    before = Window.partitionBy(*GROUP).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (drawn.groupBy(*GROUP, "range").agg(F.count(F.lit(1)).alias("range_n"))
+               .select(*GROUP, "range", F.coalesce(F.sum("range_n").over(before), F.lit(0)).alias("offset")))
+    place = F.row_number().over(Window.partitionBy(*GROUP, "range").orderBy("draw", "key"))
+    return drawn.withColumn("place", place).join(offsets, [*GROUP, "range"]).withColumn("position", F.col("place") + F.col("offset"))
+
+
+def mix_sources(docs: DataFrame, weigh=cycling_weights, max_repeats: int = MAX_REPEATS, seed: int = 7,
+                key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """``key, size, source_size, target, taken`` of every row.
+
+    ``size`` counts the runs of characters other than space, tab and line breaks
+    (null text: 0).  ``weigh`` adds ``rank`` and ``weight`` to one row per source
+    (``source_key, source, source_size``).  ``taken`` is the number of words that the mix
+    takes from the row, a multiple of its size, at most ``max_repeats`` times.  A
+    null source is a source of its own, and empty documents take nothing.
+    Equal rows and reruns get the same result whatever the partitioning, up to
+    which of several identical rows is taken.
+    """
+    slim = checkpointed(docs.select(*_measures(key, text, source, seed)))
+    copies = F.col("whole") + (F.col("position") <= F.col("extra")).cast("long")
+    return _ranked(slim, _plans(slim, weigh, max_repeats)).select(
+        F.col("key").alias(key), "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"))
+
+
+def mixed_documents(docs: DataFrame, weigh=cycling_weights, max_repeats: int = MAX_REPEATS, seed: int = 7,
+                    key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """Every row of ``docs`` as often as ``mix_sources`` takes it.  Keys are unique; rows without a key are never taken.
+
+    Of each source and length, the last document taken once more is looked up.  Every row then tells from its own
+    place in the order how often it is taken, so no text is shuffled.
+    """
+    measures = _measures(key, text, source, seed)
+    slim = checkpointed(docs.select(*measures))
+    plans = _plans(slim, weigh, max_repeats)
+    place = F.struct(_hash_range().alias("range"), "draw", "key")
+    last = _ranked(slim, plans).where("position = extra").select(*GROUP, place.alias("last"))
+    rules = checkpointed(plans.select(*GROUP, "n", "whole").join(last, GROUP, "left"))
+    # One row for each source and length, which is little unless there are very many sources.
+    rules = F.broadcast(rules) if rules.count() <= BROADCAST_RULES else rules
+    copies = F.col("whole") + F.coalesce(place <= F.col("last"), F.lit(False)).cast("long")
+    # The row travels as one value, so columns of any name are safe.
+    taken = docs.select(F.struct("*").alias("row"), *measures).join(rules, GROUP).select("row", "key", copies.alias("copies"))
+    taken = taken.where("copies > 0 and key is not null")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

@@ -69,6 +69,17 @@ def test_repeated_rows_are_mixed_once(spark, tables_dir):
     assert {(r.copies, r.copy, r.row) for r in once.collect()} == {("c", "d", "e")}
 
 
+def test_texts_are_not_shuffled_for_the_mix(spark, tables_dir):
+    docs = frame(spark, [(i, words(i, 20 + i % 7), "abc"[i % 3]) for i in range(6000)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        plan = STAGES["source_mix"](spark, docs, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_stages_follow_each_other(spark, tables_dir):
     small = os.path.join(os.path.dirname(tables_dir), "sf0.001")
     found = corpus_pipeline.run(spark, small)
