@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tessera.session import ship_package
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Give freed memory back to the system: Python workers live on and serve other stages."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
@@ -43,7 +43,7 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterable
                           for f in arrow]
                 yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, arrow)], schema=arrow)
         finally:
-            _release_memory()
+            release_memory()
 
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)

@@ -23,16 +23,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.ordering import checkpointed
-from tessera.llm.batches import map_batches
+from tessera.llm.batches import map_batches, release_memory, slices
 from tessera.llm.encoding import encoder
 from tessera.session import fresh_dir
-from tessera.sources.files import write_files
+from tessera.sources.files import write_file
 from tessera.sources.fs import exists
 
 MAGIC = b"TOK1"
 FILE_IDS = 4_000_000
 #: Documents encoded at a time, which bounds a task's memory for ids.
-ROWS = 1000
+ROWS = 250
 #: Lengths in bytes of the four ranks behind every control byte.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
@@ -121,8 +121,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int | None =
     def run(batches):
         enc = encoder(tokenizer_path)
         width = "<u2" if max(enc.tokenizer.get_vocab_size(), end_id or 0) <= 1 << 16 else "<u4"
-        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
+        for i, batch in enumerate(slices(batches, ROWS), 1):
             ids, counts = enc.encode(batch.column(1))
+            if i % 8 == 0:
+                release_memory()
             if end_id is not None:
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 counts = counts + 1
@@ -144,8 +146,10 @@ def _ids(column: pa.Array, n_tokens: int) -> np.ndarray:
 def rank_ids(encoded: DataFrame) -> np.ndarray:
     """Ids by falling frequency, ties by id.  The result is as long as the vocabulary in use."""
     def count(batches):
+        # Python workers outlive the encoding; its tables are not needed any more.
+        encoder.cache_clear()
         total = np.zeros(1, np.int64)
-        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
+        for batch in slices(batches, ROWS):
             found = np.bincount(_ids(batch.column(1), sum(batch.column(0).to_pylist())))
             longer, other = (total, found) if len(total) >= len(found) else (found, total)
             longer = longer.copy()
@@ -173,9 +177,10 @@ def write_token_files(encoded: DataFrame, folder: str, file_ids: int = FILE_IDS)
     parts = max(1, -(-total // file_ids))
 
     def shrink(batches):
+        encoder.cache_clear()
         rank = np.zeros(int(shared.value.max(initial=0)) + 1, np.uint32)
         rank[shared.value] = np.arange(len(shared.value))
-        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
+        for batch in slices(batches, ROWS):
             counts = batch.column(1).to_numpy()
             yield {"key": batch.column(0), "n_tokens": counts, "packed": pack_each(rank[_ids(batch.column(2), int(counts.sum()))], counts)}
 
@@ -190,31 +195,31 @@ def write_token_files(encoded: DataFrame, folder: str, file_ids: int = FILE_IDS)
             body = file_bytes(keys, counts, np.concatenate([h[2] for h in held]), shared.value)
             held.clear()
             names += 1
-            return {"file_name": [f"{part:08d}-{names:06d}.tok"], "content": [body]}
+            return {name: [value] for name, value in write_file(folder, f"{part:08d}-{names:06d}.tok", body).items()}
 
         size = 0
-        for batch in batches:
+        for batch in slices(batches, ROWS):
             counts = batch.column(1).to_numpy()
             ranks = unpack_each(batch.column(2), counts)
             ends = np.cumsum(counts)
             at = 0
             while at < len(counts):
                 before = int(ends[at - 1]) if at else 0
+                if size and size + int(counts[at]) > file_ids:
+                    yield flush()
+                    size = 0
                 to = max(at + 1, int(np.searchsorted(ends, before + file_ids - size, side="right")))
                 held.append((batch.column(0).to_numpy()[at:to], counts[at:to], ranks[before:ends[to - 1]]))
                 size += int(ends[to - 1]) - before
                 at = to
-                if size >= file_ids or at < len(counts):
-                    yield flush()
-                    size = 0
         if held:
             yield flush()
 
     # Ids travel as packed ranks, the smallest form they have.
     small = map_batches(encoded.select("key", "n_tokens", "ids"), shrink, "key long, n_tokens long, packed binary")
     ordered = small.repartitionByRange(int(parts), "key").sortWithinPartitions("key")
-    files = write_files(map_batches(ordered, run, "file_name string, content binary"), folder)
-    return checkpointed(files)
+    # Files are written where they are made: a second Python step in the task would need a second process for every core.
+    return checkpointed(map_batches(ordered, run, "file_name string, length long, md5 string"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

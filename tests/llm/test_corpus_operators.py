@@ -14,6 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tessera.functions.ordering import checkpointed
+from tessera.llm import token_files
 from tessera.llm.components import connected_components
 from tessera.llm.decontamination import benchmark_overlap, tiled_words
 from tessera.llm.encoding import TextEncoder
@@ -69,6 +71,24 @@ def test_token_files_round_trip(spark, docs):
         assert sorted(map(tuple, token_file_index(spark, data, TOKENIZER).collect())) == want
 
 
+def test_token_files_are_written_in_one_python_step_and_keep_their_size(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(token_files, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().toString()) or checkpointed(df))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        texts = spark.range(0, 300, 1, 3).selectExpr("id AS doc_id", "repeat('word ', int(1 + id % 13)) AS text")
+        encoded = token_files.encode_documents(texts, TOKENIZER, 2)
+        files = token_files.write_token_files(encoded, str(tmp_path), file_ids=40).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    held = [token_files.parse_file((tmp_path / f.file_name).read_bytes()) for f in sorted(files, key=lambda f: f.file_name)]
+    assert [k for keys, _, _ in held for k in keys.tolist()] == list(range(300))
+    assert max(len(ids) for _, _, ids in held) <= 40
+    # One step encodes, one packs and, behind the shuffle, one writes.
+    physical = plans[-1].split("== Physical Plan ==")[1]
+    assert physical.count("MapInArrow") == 3
+
+
 def test_packing_round_trip():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1], np.uint32)
     for n in range(len(ranks) + 1):
