@@ -16,6 +16,7 @@ from tessera.operators import images as im
 from tessera.operators import metrics as M
 from tessera.operators import scoring
 from tessera.operators import training as tr
+from tessera.operators.softmax import fit_softmax
 from tessera.plans import training
 from tessera.plans.images import FLOWERS_PREFIX
 from tessera.session import store_dir, write_rejected
@@ -123,18 +124,21 @@ def photo_label_review(spark: SparkSession, tables_dir: str, folds: int = REVIEW
     labels = table(spark, tables_dir, "class_manifest").select(
         F.col("imageGcsUri").alias("path"), feat.first_annotation().alias("label")).where(
         "path IS NOT NULL AND label IS NOT NULL").distinct()
-    labels = checkpointed(labels.withColumn("fold", F.pmod(F.xxhash64("path"), F.lit(folds)).cast("int")))
+    labels = checkpointed(labels)
     files = table(spark, tables_dir, "image_files").join(labels, "path", "left_semi")
     photos = checkpointed(im.to_feature_array(files, training.IMAGE_SIZE, training.IMAGE_SIZE, ["path"], encoded=True))
+    photos = photos.withColumn("part", F.pmod(F.xxhash64("path"), F.lit(folds)).cast("int"))
     names = F.lit(feat.FLOWER_CLASSES)
     position = F.array_position(names, F.col("label"))
-    known = labels.where(position > 0).select("path", "fold", (position - 1).cast("int").alias("label_index")).join(photos, "path")
-    sizes = {r["fold"]: r["count"] for r in known.groupBy("fold").count().collect()}
-    items, scored = photos.join(labels.select("path", "fold").distinct(), "path"), None
+    known = labels.where(position > 0).select("path", (position - 1).cast("int").alias("label_index")).join(photos, "path")
+    sizes = {r["part"]: r["count"] for r in known.groupBy("part").count().collect()}
+    judged = [fold for fold in range(folds) if sum(sizes.values()) > sizes.get(fold, 0)]
+    models = dict(zip(judged, fit_softmax(known, len(feat.FLOWER_CLASSES), [1e-2] * len(judged), judged) if judged else []))
+    scored = None
     for fold in range(folds):
-        part = items.where(F.col("fold") == fold)
-        if sum(sizes.values()) > sizes.get(fold, 0):
-            part = training.score_images(training.fit_image_classifier(known.where(F.col("fold") != fold)), part)
+        part = photos.where(F.col("part") == fold)
+        if fold in models:
+            part = training.score_images(models[fold], part)
         else:
             part = part.withColumn("predicted", names[0]).withColumn("probabilities", F.array_repeat(F.lit(1 / len(feat.FLOWER_CLASSES)), len(feat.FLOWER_CLASSES)))
         part = part.select("path", "predicted", "probabilities")

@@ -4,12 +4,15 @@ import datetime as dt
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from support import duck_for
 from tessera.functions import png
 from tessera.operators import features as feat
+from tessera.operators import training as tr
+from tessera.operators.softmax import fit_softmax
 from tessera.plans import retraining, visitors
 from tessera.session import store_dir
 from tessera.sources.catalog import table
@@ -63,3 +66,17 @@ def test_a_photo_never_judges_itself(spark, tables_dir, tmp_path):
     manifest.withColumn("imageGcsUri", F.lit(path)).write.parquet(f"{tmp_path}/class_manifest.parquet")
     row = retraining.photo_label_review(spark, str(tmp_path)).first()
     assert (row.label, row.predicted, row.suspect) == ("tulips", "daisy", True) and row.label_probability == pytest.approx(0.2)
+
+
+def test_review_models_equal_models_fitted_one_by_one(spark):
+    """Classifiers that are fitted together, each without one part of the rows, are those that MLlib fits alone."""
+    rng, rows = random.Random(5), []
+    for i in range(300):
+        x = [rng.gauss(0, 1) for _ in range(4)] + [1.0]
+        rows.append((x, int(x[0] + rng.gauss(0, 1) > 0) + int(x[1] > 1), i % 4))
+    examples = spark.createDataFrame(rows, "features array<double>, label_index int, part int")
+    for part, model in zip((3, 1), fit_softmax(examples, 3, [1e-2, 1e-2], [3, 1], tol=1e-12)):
+        kept = tr.with_vector(examples.where(F.col("part") != part)).withColumn("label", F.col("label_index"))
+        want = tr.softmax_classifier(reg_param=1e-2).setTol(1e-12).fit(kept)
+        assert np.allclose(model.stages[-1].coefficientMatrix.toArray(), want.coefficientMatrix.toArray(), atol=1e-3)
+        assert np.allclose(model.stages[-1].interceptVector, want.interceptVector, atol=1e-3)
