@@ -24,7 +24,9 @@ from tessera.llm.hashing import BASES, mix, span_hashes
 SPACE, LETTER, NUMBER, OTHER = 0, 1, 2, 3
 SLICE_BYTES = 1 << 19
 CACHE_ENTRIES = 1_200_000
-JOINED_PRETOKENS = 20_000
+_SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+#: The letter that byte-level vocabularies write for each byte.  0xFF, which UTF-8 never uses, becomes a line end.
+BYTE_LETTERS = {b: b for b in _SHOWN} | {b: 0x100 + i for i, b in enumerate(sorted({*range(0x100)} - {*_SHOWN}))} | {0xFF: "\n"}
 _WORD_GAP = re.compile(r"[^\W\d_] [^\W\d_]")
 
 
@@ -113,29 +115,22 @@ class TextEncoder:
         self.flat = np.empty(0, np.uint32)
 
     def _learn(self, keys, checks, pretokens) -> None:
-        """Encode new pre-tokens (keys ascending) with the library and merge them into the sorted cache."""
-        spaced = np.array([p[0] == " " and not p.isspace() for p in pretokens])
-        order = np.concatenate([np.flatnonzero(spaced), np.flatnonzero(~spaced)])
-        parts = [self._joined([pretokens[i] for i in order[at:min(at + JOINED_PRETOKENS, int(spaced.sum()))]])
-                 for at in range(0, int(spaced.sum()), JOINED_PRETOKENS)]
-        parts.append(self._plain([pretokens[i] for i in order[int(spaced.sum()):]]))
-        lengths, starts = np.empty(len(order), np.int32), np.empty(len(order), np.int32)
-        lengths[order] = np.concatenate([n for _, n in parts])
-        starts[order] = len(self.flat) + np.cumsum(lengths[order]) - lengths[order]
-        self.flat = np.concatenate([self.flat, *(ids for ids, _ in parts)])
-        at = np.searchsorted(self.keys, keys)
-        self.keys = np.insert(self.keys, at, keys)
-        self.checks = np.insert(self.checks, at, checks)
-        self.starts = np.insert(self.starts, at, starts)
-        self.lengths = np.insert(self.lengths, at, lengths)
-
-    def _joined(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and lengths of pre-tokens that begin with a space, encoded as one text: that space keeps them apart."""
-        found = self.tokenizer.encode("".join(pretokens), add_special_tokens=False)
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(pretokens))
-        if len(counts) != len(pretokens) or not counts.all():
-            return self._plain(pretokens)
-        return np.array(found.ids, np.uint32), counts
+        """Encode new pre-tokens (keys ascending) with the library's model and merge them into the sorted cache.
+
+        The model takes them one by one, which saves the library cutting them out of a text again."""
+        joined = b"\xff".join([p.encode() for p in pretokens]).decode("latin-1").translate(BYTE_LETTERS)
+        tokens = list(map(self.tokenizer.model.tokenize, joined.split("\n")))
+        lengths = np.fromiter(map(len, tokens), np.int32, len(tokens))
+        starts = (len(self.flat) + np.cumsum(lengths) - lengths).astype(np.int32)
+        self.flat = np.concatenate([self.flat, np.fromiter((t.id for found in tokens for t in found), np.uint32, int(lengths.sum()))])
+        new = np.searchsorted(self.keys, keys) + np.arange(len(keys))
+        old = np.ones(len(self.keys) + len(keys), bool)
+        old[new] = False
+        old = np.flatnonzero(old)
+        for name, values in (("keys", keys), ("checks", checks), ("starts", starts), ("lengths", lengths)):
+            merged = np.empty(len(old) + len(new), values.dtype)
+            merged[old], merged[new] = getattr(self, name), values
+            setattr(self, name, merged)
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]

@@ -31,8 +31,8 @@ from tessera.sources.fs import exists
 
 MAGIC = b"TOK1"
 FILE_IDS = 4_000_000
-#: Documents encoded at a time, which bounds a task's memory for ids.
-ROWS = 250
+#: Documents encoded at a time, which bounds a task's memory for ids.  Short ones so fit into one slice of the encoder.
+ROWS = 180
 #: Lengths in bytes of the four ranks behind every control byte.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
@@ -123,7 +123,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int | None =
         width = "<u2" if max(enc.tokenizer.get_vocab_size(), end_id or 0) <= 1 << 16 else "<u4"
         for i, batch in enumerate(slices(batches, ROWS), 1):
             ids, counts = enc.encode(batch.column(1))
-            if i % 8 == 0:
+            if i % 12 == 0:
                 release_memory()
             if end_id is not None:
                 ids = np.insert(ids, np.cumsum(counts), end_id)
@@ -174,7 +174,10 @@ def write_token_files(encoded: DataFrame, folder: str, file_ids: int = FILE_IDS)
     spark = encoded.sparkSession
     shared = spark.sparkContext.broadcast(id_of_rank)
     total = encoded.agg(F.sum("n_tokens")).first()[0] or 0
-    parts = max(1, -(-total // file_ids))
+    parts = int(max(1, -(-total // file_ids)))
+    # Taken from the keys alone: Spark's own range partitioning would pack all ids once more to sample their keys.
+    bounds = np.array(encoded.agg(F.percentile_approx("key", [i / parts for i in range(1, parts)], max(10_000, 20 * parts))).first()[0]
+                      if parts > 1 else [], np.int64)
 
     def shrink(batches):
         encoder.cache_clear()
@@ -182,7 +185,8 @@ def write_token_files(encoded: DataFrame, folder: str, file_ids: int = FILE_IDS)
         rank[shared.value] = np.arange(len(shared.value))
         for batch in slices(batches, ROWS):
             counts = batch.column(1).to_numpy()
-            yield {"key": batch.column(0), "n_tokens": counts, "packed": pack_each(rank[_ids(batch.column(2), int(counts.sum()))], counts)}
+            yield {"part": np.searchsorted(bounds, batch.column(0).to_numpy()), "key": batch.column(0), "n_tokens": counts,
+                   "packed": pack_each(rank[_ids(batch.column(2), int(counts.sum()))], counts)}
 
     def run(batches):
         from pyspark import TaskContext
@@ -216,8 +220,8 @@ def write_token_files(encoded: DataFrame, folder: str, file_ids: int = FILE_IDS)
             yield flush()
 
     # Ids travel as packed ranks, the smallest form they have.
-    small = map_batches(encoded.select("key", "n_tokens", "ids"), shrink, "key long, n_tokens long, packed binary")
-    ordered = small.repartitionByRange(int(parts), "key").sortWithinPartitions("key")
+    small = map_batches(encoded.select("key", "n_tokens", "ids"), shrink, "part int, key long, n_tokens long, packed binary")
+    ordered = small.repartitionById(parts, "part").drop("part").sortWithinPartitions("key")
     # Files are written where they are made: a second Python step in the task would need a second process for every core.
     return checkpointed(map_batches(ordered, run, "file_name string, length long, md5 string"))
 

@@ -60,6 +60,16 @@ def test_encoder_equals_the_library():
     assert enc.encode(pa.array(["<|endoftext|>"]))[0].tolist() == [50256]
 
 
+def test_new_words_go_to_the_model_without_being_cut_out_again(monkeypatch):
+    text = "Été's  first\tword, 12 \x00\x7f\xad ones\n\n 猫🙂 "
+    enc = TextEncoder(TOKENIZER)
+    want = enc.tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(enc, "_plain", None)
+    ids, counts = enc.encode(pa.array([text, None, text]))
+    assert ids.tolist() == want + want and counts.tolist() == [len(want), 0, len(want)]
+
+
+
 def test_token_files_round_trip(spark, docs):
     marked = docs.withColumn("text", F.concat("text", F.lit(" <|endoftext|> x")))
     for data in (docs, docs.union(docs.limit(3)), marked, empty(spark)):
